@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinrank.operators.friends import EMPTY_IDS, friend_edges, listed_users
+from kinrank.operators.friends import empty_ids, friend_edges, listed_users
 from kinrank.operators.ratings import distinct_business_rows
 
 
@@ -40,7 +40,7 @@ def sets_from_edges(users: DataFrame, edges: DataFrame) -> DataFrame:
     """``(user_id, friends)`` for every user in ``users``; empty arrays where nothing is listed."""
     sets = edges.groupBy("user_id").agg(F.array_sort(F.collect_list("friend_id")).alias("friends"))
     return users.join(sets, "user_id", "left").select(
-        "user_id", F.coalesce(F.col("friends"), EMPTY_IDS).alias("friends"))
+        "user_id", F.coalesce(F.col("friends"), empty_ids()).alias("friends"))
 
 
 def apply_friend_changes(friend_lists: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -25,7 +25,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-EMPTY_IDS = F.array().cast("array<bigint>")
+def empty_ids():
+    """An empty ``array<bigint>`` literal."""
+    return F.array().cast("array<bigint>")
 
 
 def friend_edges(friend_lists: DataFrame) -> DataFrame:
@@ -172,7 +174,7 @@ def mutual_friends_of_pairs(edges: DataFrame, requests: DataFrame) -> DataFrame:
         backward, ["user_a", "user_b"], "left_semi")
     found = mutual_friend_lists(friends, near)
     return pairs.join(found, ["user_a", "user_b"], "left").select(
-        "user_a", "user_b", F.coalesce(F.col("mutual_friends"), EMPTY_IDS).alias("mutual_friends"))
+        "user_a", "user_b", F.coalesce(F.col("mutual_friends"), empty_ids()).alias("mutual_friends"))
 
 
 def friend_pair_edges(friend_lists: DataFrame, min_degree: int = 2) -> DataFrame:
