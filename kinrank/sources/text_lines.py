@@ -33,7 +33,7 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     never spans two. A final newline ends the last line rather than starting
     an empty one.
     """
-    files = spark.read.option("wholetext", "true").schema("value string").text(path)
+    files = spark.read.schema("value string").text(path, wholetext=True)
     parts = F.split(F.col("value"), "\n", -1)
     lines = files.select(
         F.input_file_name().alias("source_file"),
