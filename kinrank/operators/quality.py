@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "reviewed_at", "received_at"]
 
 
+def micros(col: str) -> Column:
+    """Microseconds since the epoch of a timestamp column (with or without time zone)."""
+    return F.unix_micros(F.col(col).cast("timestamp"))
+
+
 def _asc_nulls_last(col: str) -> list[Column]:
     """Sort-key fields ordering ``col`` ascending with nulls last, for ``min_by``."""
     return [F.col(col).isNull().alias(f"{col}_null"), F.col(col).alias(col)]
@@ -19,7 +24,7 @@ def review_version_key(newest_first: bool) -> Column:
     Received time first (newest or oldest first), then stars descending, then
     user, business and written time ascending, nulls last in each.
     """
-    received = F.col("received_at").cast("long")
+    received = micros("received_at")
     return F.struct(
         (-received if newest_first else received).alias("received"),
         F.col("stars").isNull().alias("stars_null"), (-F.col("stars")).alias("neg_stars"),
@@ -91,8 +96,8 @@ def conflicting_review_ids(reviews: DataFrame) -> DataFrame:
 
 def late_arrivals_per_day(reviews: DataFrame, max_delay_hours: int = 48) -> DataFrame:
     """``(received_date, n_rows, n_late, n_unknown)`` per UTC arrival day."""
-    delay = F.col("received_at").cast("long") - F.col("reviewed_at").cast("long")
-    late = F.col("reviewed_at").isNotNull() & (delay > max_delay_hours * 3600)
+    delay = micros("received_at") - micros("reviewed_at")
+    late = F.col("reviewed_at").isNotNull() & (delay > F.lit(max_delay_hours * 3600 * 1_000_000))
     return reviews.groupBy(F.to_date("received_at").alias("received_date")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(late, 1)).alias("n_late"),

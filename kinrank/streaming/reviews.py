@@ -9,6 +9,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kinrank.functions.rating import STAR_DECIMAL, half_up_mean
 from kinrank.operators import ratings as rt
+from kinrank.operators.quality import micros
 from kinrank.sources import text_lines as tl
 from kinrank.sources.tables import LINE_FILE, REVIEWS
 from kinrank.streaming.common import (
@@ -120,9 +121,9 @@ def daily_review_counts_stream(spark: SparkSession, source: str, out: str, check
     appended to ``out/final`` exactly once. All writes are keyed by batch id.
     """
     r = stream_of(spark, source, REVIEWS, max_files_per_trigger)
-    delay = F.col("received_at").cast("long") - F.col("reviewed_at").cast("long")
+    delay = micros("received_at") - micros("reviewed_at")
     flagged = r.select("reviewed_at", "stars", "received_at",
-                       (F.col("reviewed_at").isNotNull() & (delay <= max_delay_hours * 3600)).alias("counted"))
+                       (F.col("reviewed_at").isNotNull() & (delay <= F.lit(max_delay_hours * 3600 * 1_000_000))).alias("counted"))
     base = out.rstrip("/")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
