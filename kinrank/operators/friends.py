@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from kinrank.session import materialize
 
 def empty_ids():
     """An empty ``array<bigint>`` literal."""
@@ -82,7 +83,7 @@ def friendships(edges: DataFrame) -> DataFrame:
 
 def one_sided_listings(friend_lists: DataFrame) -> DataFrame:
     """Listings not returned: ``(user_id, friend_id, friend_known)``."""
-    edges = friend_edges(friend_lists)
+    edges = materialize(friend_edges(friend_lists))
     back = edges.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
     one_sided = edges.join(back, ["user_id", "friend_id"], "left_anti")
     known = listed_users(friend_lists).select(F.col("user_id").alias("friend_id"), F.lit(True).alias("known"))
@@ -159,22 +160,25 @@ def normalize_pairs(requests: DataFrame) -> DataFrame:
 def mutual_friends_of_pairs(edges: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per distinct requested pair with its mutual friends.
 
-    The listings are first narrowed to the users named in a request (a
-    semi-join; adaptive execution broadcasts the request side when it is
-    small), so a handful of requests never shuffles the whole graph. A pair
-    that is not a friendship, or shares nobody, gets an empty array.
+    One pass over the listings: every listing of a requested user is tagged
+    with the pairs that user belongs to (a join adaptive execution turns into
+    a broadcast when the requests are few), then counted per (pair, id). An
+    id counted twice is listed by both users; the pair's own ids show whether
+    each lists the other. A pair that is not a friendship, or shares nobody,
+    gets an empty array.
     """
     pairs = normalize_pairs(requests)
-    users = pairs.select(F.col("user_a").alias("user_id")).union(
-        pairs.select(F.col("user_b").alias("user_id"))).distinct()
-    near = edges.join(users, "user_id", "left_semi")
-    forward = near.select(F.col("user_id").alias("user_a"), F.col("friend_id").alias("user_b"))
-    backward = near.select(F.col("user_id").alias("user_b"), F.col("friend_id").alias("user_a"))
-    friends = pairs.join(forward, ["user_a", "user_b"], "left_semi").join(
-        backward, ["user_a", "user_b"], "left_semi")
-    found = mutual_friend_lists(friends, near)
+    sides = pairs.select("user_a", "user_b",
+                         F.explode(F.array_distinct(F.array("user_a", "user_b"))).alias("user_id"))
+    listed = sides.join(edges, "user_id")
+    per_id = listed.groupBy("user_a", "user_b", "friend_id").agg(F.count(F.lit(1)).alias("k"))
+    found = per_id.groupBy("user_a", "user_b").agg(
+        F.array_sort(F.collect_list(F.when(F.col("k") == 2, F.col("friend_id")))).alias("shared"),
+        F.max(F.col("friend_id") == F.col("user_b")).alias("a_lists_b"),
+        F.max(F.col("friend_id") == F.col("user_a")).alias("b_lists_a"))
+    mutual = F.when(F.col("a_lists_b") & F.col("b_lists_a"), F.col("shared")).otherwise(empty_ids())
     return pairs.join(found, ["user_a", "user_b"], "left").select(
-        "user_a", "user_b", F.coalesce(F.col("mutual_friends"), empty_ids()).alias("mutual_friends"))
+        "user_a", "user_b", F.coalesce(mutual, empty_ids()).alias("mutual_friends"))
 
 
 def friend_pair_edges(friend_lists: DataFrame, min_degree: int = 2) -> DataFrame:
@@ -197,7 +201,7 @@ def friend_pair_edges(friend_lists: DataFrame, min_degree: int = 2) -> DataFrame
 def reciprocal_pairs_with_lists(friend_lists: DataFrame) -> DataFrame:
     """Every friendship with both friend sets: ``(user_a, user_b, friends_a, friends_b)``."""
     sets = friend_sets(friend_lists).select("user_id", "friends")
-    pairs = friendships(friend_edges(friend_lists))
+    pairs = friendships(materialize(friend_edges(friend_lists)))
     sa = sets.select(F.col("user_id").alias("user_a"), F.col("friends").alias("friends_a"))
     sb = sets.select(F.col("user_id").alias("user_b"), F.col("friends").alias("friends_b"))
     return pairs.join(sa, "user_a").join(sb, "user_b").select("user_a", "user_b", "friends_a", "friends_b")
@@ -255,7 +259,7 @@ def friend_recommendations(friend_lists: DataFrame, k: int = 10, max_common_degr
     counted with a partial aggregation, and the per-user top k is a window
     limit that Spark applies before the shuffle as well as after it.
     """
-    edges = friend_edges(friend_lists)
+    edges = materialize(friend_edges(friend_lists))
     degrees = out_degrees(edges)
     ordinary = edges.select(F.col("friend_id").alias("w"), F.col("user_id").alias("lister")).join(
         degrees.where(F.col("n_friends") > max_common_degree).select(F.col("user_id").alias("w")),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.operators.friends import friend_edges, friendships, listed_users, out_degrees
+from kinrank.session import materialize
 
 
 def two_hop_reach(friend_lists: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def two_hop_reach(friend_lists: DataFrame) -> DataFrame:
     two-hop paths, which a very popular middle id dominates; see
     :func:`approx_two_hop_reach` for the bounded-size alternative.
     """
-    edges = friend_edges(friend_lists)
+    edges = materialize(friend_edges(friend_lists))
     first = edges.select(F.col("user_id").alias("u"), F.col("friend_id").alias("w"))
     second = edges.select(F.col("user_id").alias("w"), F.col("friend_id").alias("x"))
     two = first.join(second, "w").select("u", "x").where(F.col("x") != F.col("u"))
@@ -37,7 +38,7 @@ def approx_two_hop_reach(friend_lists: DataFrame, lg_k: int = 12) -> DataFrame:
     list. A user reaches itself in two hops exactly when some friend lists it
     back; that is known exactly and taken off the estimate.
     """
-    edges = friend_edges(friend_lists)
+    edges = materialize(friend_edges(friend_lists))
     sketches = edges.groupBy("user_id").agg(F.hll_sketch_agg("friend_id", lg_k).alias("sk"))
     via_friends = edges.join(sketches.select(F.col("user_id").alias("friend_id"), "sk"), "friend_id").select(
         "user_id", "sk")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.operators.friends import friend_edges, out_degrees, shared_ids
+from kinrank.session import materialize
 
 
 def distinct_reviewers(reviews: DataFrame, lg_k: int = 12) -> DataFrame:
@@ -95,7 +96,7 @@ def similar_friend_sets(friend_lists: DataFrame, min_friends: int = 5, threshold
     intersection. A pair with Jaccard j is a candidate with probability
     1 - (1 - j^r)^b: above 99.8% at j = 0.6 with the defaults.
     """
-    edges = friend_edges(friend_lists)
+    edges = materialize(friend_edges(friend_lists))
     degrees = out_degrees(edges)
     members = edges.join(degrees.where(F.col("n_friends") >= min_friends).select("user_id"), "user_id", "left_semi")
     n_hashes = bands * rows_per_band

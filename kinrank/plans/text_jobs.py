@@ -15,6 +15,7 @@ from kinrank.plans.friend_jobs import write_top_pairs
 from kinrank.plans.rating_jobs import write_top_rated, write_user_ratings
 from kinrank.sources import text_lines as tl
 from kinrank.sources.tables import read_table
+from kinrank.session import materialize
 
 
 def _lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -113,7 +114,7 @@ LOAD_BUSINESS_ADDRESSES_LENIENT_SQL = _LENIENT_BUSINESSES_SQL
 def top_pairs_from_text_files(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The top-k mutual-friend pairs computed from delivered adjacency lines."""
     adjacency = load_friend_lines(spark, tables_dir).select("user_id", "friends")
-    edges = fr.friend_edges(adjacency)
+    edges = materialize(fr.friend_edges(adjacency))
     return fr.top_pairs(fr.mutual_friend_counts(fr.friendships(edges), edges), k)
 
 
@@ -138,7 +139,7 @@ def run_top_pairs_from_lines(lines: DataFrame, out_dir: str, k: int = 10) -> Dat
     base = out_dir.rstrip("/")
     _write_quarantine(tl.quarantined(parsed), f"{base}/quarantine")
     adjacency = tl.accepted(parsed, "user_id", "friends")
-    edges = fr.friend_edges(adjacency)
+    edges = materialize(fr.friend_edges(adjacency))
     return write_top_pairs(fr.mutual_friend_lists(fr.friendships(edges), edges), f"{base}/pairs", k)
 
 

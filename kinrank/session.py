@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -53,3 +54,19 @@ def local_session(app_name: str = "kinrank", cores: int = 8, checkpoint: str | N
     if checkpoint and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint)
     return spark
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for a plan that reads it several times.
+
+    Branches of one plan that filter the same aggregate differently cannot
+    share its shuffle, so a table read by several branches (the distinct edge
+    list, for instance) is written once: checkpointed to the shared
+    checkpoint folder when the session names one, else persisted (memory,
+    spilling to disk), which Spark recomputes from lineage if an executor is
+    lost.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None):
+        checkpoint_dir(df.sparkSession)
+        return df.checkpoint()
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
