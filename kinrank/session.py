@@ -57,16 +57,14 @@ def local_session(app_name: str = "kinrank", cores: int = 8, checkpoint: str | N
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for a plan that reads it several times.
+    """Compute ``df`` once for a plan that reads it in several branches.
 
     Branches of one plan that filter the same aggregate differently cannot
-    share its shuffle, so a table read by several branches (the distinct edge
-    list, for instance) is written once: checkpointed to the shared
-    checkpoint folder when the session names one, else persisted (memory,
-    spilling to disk), which Spark recomputes from lineage if an executor is
-    lost.
+    share its shuffle (the optimizer pushes each branch's filter below the
+    aggregate, so the subtrees differ), and each would recompute it. A
+    persisted DataFrame is substituted into every branch before
+    optimization, so it is computed once, lazily, by the first job that
+    needs it. Blocks spill to disk under memory pressure, and a lost executor's
+    blocks are recomputed from lineage.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None):
-        checkpoint_dir(df.sparkSession)
-        return df.checkpoint()
     return df.persist(StorageLevel.MEMORY_AND_DISK)
