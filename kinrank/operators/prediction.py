@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.operators.quality import one_version_per_review
+from kinrank.session import checkpoint_dir
 
 TEST_FROM = "2024-10-01 00:00:00"
 
@@ -36,6 +37,7 @@ def fit_biases(train: DataFrame, rounds: int = 3, user_reg: float | None = 25.0,
 
     ``user_reg=None`` fits business biases only.
     """
+    checkpoint_dir(train.sparkSession)
     t = train.select("user_id", "business_id", "stars").checkpoint()
     mu = t.agg(F.avg("stars")).first()[0]
     bu = t.select("user_id").distinct().withColumn("bu", F.lit(0.0))
@@ -61,6 +63,7 @@ def rmse(truth: DataFrame, predicted: DataFrame) -> float:
 
 def choose_regularization(train: DataFrame, validation_months: int = 3) -> tuple[float | None, float]:
     """Pick the grid setting with the lowest error on the last months of the training period."""
+    checkpoint_dir(train.sparkSession)
     last = train.agg(F.max("reviewed_at")).first()[0]
     cut = F.add_months(F.lit(last), -validation_months)
     fit_part, val_part = train.where(F.col("reviewed_at") < cut), train.where(F.col("reviewed_at") >= cut)
@@ -82,6 +85,7 @@ def predict(rows: DataFrame, mu: float, bu: DataFrame, bi: DataFrame) -> DataFra
 
 def predict_last_quarter(reviews: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
     """Fit on reviews written before ``test_from`` and predict those written from it on."""
+    checkpoint_dir(reviews.sparkSession)
     train, test = split_by_time(usable_reviews(reviews), test_from)
     train = train.checkpoint()
     user_reg, business_reg = choose_regularization(train)

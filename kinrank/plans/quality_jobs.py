@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinrank.operators import quality as q
 from kinrank.sources.tables import read_table
+from kinrank.session import checkpoint_dir
 
 
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,6 +61,7 @@ def write_review_validation(spark: SparkSession, tables_dir: str, out_dir: str)
     The checked rows are checkpointed once so both tables and the counts come
     from one evaluation.
     """
+    checkpoint_dir(spark)
     checked = q.check_reviews(_reviews(spark, tables_dir), _businesses(spark, tables_dir)).checkpoint()
     base = out_dir.rstrip("/")
     checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{base}/clean")

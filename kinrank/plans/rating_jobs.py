@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kinrank.operators import ratings as rt
 from kinrank.sources import results
 from kinrank.sources.tables import read_table
+from kinrank.session import checkpoint_dir
 
 
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,6 +90,7 @@ def write_top_rated(averages: DataFrame, businesses: DataFrame, out_dir: str, k:
     the ranked top k, best first; ``join``: the winners with their details,
     by id. The averages are checkpointed once and reused by all three.
     """
+    checkpoint_dir(averages.sparkSession)
     averages = averages.checkpoint()
     base = out_dir.rstrip("/")
     results.write_lines(results.keyed_lines(averages, "business_id", "avg_stars"), f"{base}/average")

@@ -16,6 +16,7 @@ from kinrank.plans.rating_jobs import write_top_rated, write_user_ratings
 from kinrank.sources import text_lines as tl
 from kinrank.sources.tables import read_table
 from kinrank.session import materialize
+from kinrank.session import checkpoint_dir
 
 
 def _lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -135,6 +136,7 @@ def run_top_pairs_from_lines(lines: DataFrame, out_dir: str, k: int = 10) -> Dat
     Writes ``quarantine`` (rejected lines as ``file<TAB>line_no<TAB>reason<TAB>line``),
     every sharing pair's list, and ``top10``. Returns the top k.
     """
+    checkpoint_dir(lines.sparkSession)
     parsed = tl.parse_friend_lines(lines).checkpoint()
     base = out_dir.rstrip("/")
     _write_quarantine(tl.quarantined(parsed), f"{base}/quarantine")
@@ -175,6 +177,7 @@ SELECT t.business_id, t.avg_stars, b.address, b.categories FROM t JOIN b ON b.bu
 def run_top_rated_from_lines(review_lines: DataFrame, business_lines: DataFrame, out_dir: str,
                              k: int = 10) -> DataFrame:
     """Parse both line kinds, quarantine bad review lines, write ``average``/``sort``/``join``."""
+    checkpoint_dir(review_lines.sparkSession)
     parsed = tl.parse_review_lines(review_lines).checkpoint()
     base = out_dir.rstrip("/")
     _write_quarantine(tl.quarantined(parsed), f"{base}/quarantine")
@@ -203,6 +206,7 @@ FROM r WHERE business_id IN (SELECT business_id FROM ids) GROUP BY user_id
 def run_user_ratings_in_area_from_lines(review_lines: DataFrame, business_lines: DataFrame, out_dir: str,
                                         area: str = rt.AREA) -> DataFrame:
     """Parse, quarantine bad review lines, write ``user<TAB>average`` lines ordered by user."""
+    checkpoint_dir(review_lines.sparkSession)
     parsed = tl.parse_review_lines(review_lines).checkpoint()
     base = out_dir.rstrip("/")
     _write_quarantine(tl.quarantined(parsed), f"{base}/quarantine")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -11,19 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    The folder is read from the session; it must be set, because iterative
-    jobs cut their lineage there and jobs that round-trip files write there.
+    Iterative jobs cut their lineage there and round-trip jobs write there.
+    The folder is read from the session. Only a local-mode session without
+    one (a single machine, where a private folder is shared by every task)
+    gets a fresh temporary folder; on a cluster a missing setting is an error.
     """
-    directory = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    directory = sc.getCheckpointDir()
     if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
-        if directory:
-            spark.sparkContext.setCheckpointDir(directory)
-            directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for it"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="kinrank-checkpoints-"))
+        else:
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for it")
+        directory = sc.getCheckpointDir()
     return directory
 
 

@@ -12,6 +12,7 @@ from kinrank.operators.friends import friend_sets
 from kinrank.sources.sinks import BUCKET, bucket_of, read_bucketed, write_bucketed
 from kinrank.sources.tables import BUSINESS_UPDATES, FRIEND_CHANGES, REVIEWS
 from kinrank.streaming.common import run_until_caught_up, stream_of
+from kinrank.session import checkpoint_dir
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -30,6 +31,7 @@ def friend_changes_stream(spark: SparkSession, friend_lists: DataFrame, source:
     change nothing. Each micro-batch applies the decisions it updated to the
     current sets of the affected users and rewrites only their buckets.
     """
+    checkpoint_dir(spark)
     if not _table_exists(spark, table):
         write_bucketed(friend_sets(friend_lists).select("user_id", "friends"), table, "user_id", buckets)
     changes = stream_of(spark, source, FRIEND_CHANGES, max_files_per_trigger).where(
@@ -59,6 +61,7 @@ def business_updates_stream(spark: SparkSession, businesses: DataFrame, source:
     update id) is streaming state; each batch replaces the rows of the ids it
     decided and rewrites only their buckets.
     """
+    checkpoint_dir(spark)
     if not _table_exists(spark, table):
         write_bucketed(rt.distinct_business_rows(businesses), table, "business_id", buckets)
     updates = stream_of(spark, source, BUSINESS_UPDATES, max_files_per_trigger).withColumn(
