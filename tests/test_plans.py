@@ -64,3 +64,9 @@ def test_bucketed_sink_rewrites_only_touched_buckets(spark, scratch):
     assert len(kept) >= len(before) - 1
     got = {r["k"]: r["v"] for r in read_bucketed(spark, scratch).collect()}
     assert len(got) == 40 and got[3] == "new" and got[4] == "v4"
+
+
+@pytest.mark.parametrize("job", [rating_jobs.top_rated_businesses_per_area, friend_jobs.friend_recommendations])
+def test_top_k_per_group_is_limited_before_the_shuffle(spark, small_tables, job):
+    text = plan(job(spark, small_tables)) + formatted(job(spark, small_tables))
+    assert "WindowGroupLimit" in text and "Partial" in text
