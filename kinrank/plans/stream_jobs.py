@@ -42,7 +42,7 @@ def stream_dedupe_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each review passed on once, as first received."""
     base = scratch_path(spark, "stream-dedupe")
     sr.dedupe_reviews_stream(spark, table_path(tables_dir, "reviews"), f"{base}/sink", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/sink")
+    return sr.first_versions(spark, f"{base}/sink")
 
 
 STREAM_DEDUPE_REVIEWS_SQL = quality_jobs.DEDUPE_REVIEWS_SQL.replace("ORDER BY received_at DESC", "ORDER BY received_at ASC")

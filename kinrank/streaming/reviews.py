@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kinrank.functions.rating import STAR_DECIMAL, half_up_mean
 from kinrank.operators import ratings as rt
@@ -73,41 +71,34 @@ def current_user_ratings(spark: SparkSession, results: str) -> DataFrame:
     return latest_per_key(read_batches(spark, results), ["user_id"]).select("user_id", "avg_stars")
 
 
-_FIRST_SEEN_STATE = "seen boolean"
-_REVIEW_OUT = "review_id string, user_id string, business_id string, stars double, reviewed_at timestamp, received_at timestamp"
+def dedupe_reviews_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None) -> None:
+    """Pass each review id on once, the first time it arrives; later copies and edits are dropped.
 
+    A streaming aggregate keeps, per id, the micro-batch time it first
+    appeared (``current_timestamp()`` is fixed per micro-batch and restored
+    when a batch is replayed), the time it last appeared and the best row of
+    its first arrival (earliest received, then stars descending, then user,
+    business and written time ascending, nulls last). Each batch emits the
+    ids whose first appearance is that batch, under ``sink/batch_id=<id>``,
+    which a replay overwrites.
+    """
+    from kinrank.operators.quality import REVIEW_COLUMNS, review_version_key
 
-def _first_version_fn():
-    """The per-id state function, built as a closure so it ships to workers by value."""
+    r = stream_of(spark, source, REVIEWS, max_files_per_trigger).withColumn("_seen", F.current_timestamp())
+    firsts = r.groupBy("review_id").agg(
+        F.min("_seen").alias("_first"), F.max("_seen").alias("_last"),
+        F.min_by(F.struct(*REVIEW_COLUMNS), F.struct(F.col("_seen"), review_version_key(newest_first=False))).alias("r"))
 
-    def first_version(key, batches, state: GroupState):
-        """Emit a review the first time its id arrives: earliest received row, ties broken by content."""
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.assign(_neg_stars=-rows["stars"]).sort_values(
-            ["received_at", "_neg_stars", "user_id", "business_id", "reviewed_at"],
-            na_position="last", kind="mergesort")
-        state.update((True,))
-        yield rows.drop(columns=["_neg_stars"]).head(1)
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.where(F.col("_first") == F.col("_last")).select("r.*"), sink, batch_id)
 
-    return first_version
+    run_until_caught_up(firsts.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
 
 
-def dedupe_reviews_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> None:
-    """Pass each review id on once, the first time it arrives; later copies and edits are dropped.
-
-    The set of seen ids lives in the state store of the checkpoint (one flag
-    per id), and the file sink's commit log makes the appends exactly-once.
-    """
-    r = stream_of(spark, source, REVIEWS, max_files_per_trigger)
-    first = r.groupBy("review_id").applyInPandasWithState(
-        _first_version_fn(), _REVIEW_OUT, _FIRST_SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = first.writeStream.format("parquet").option("path", sink).outputMode("append")
-    run_until_caught_up(writer, checkpoint)
+def first_versions(spark: SparkSession, sink: str) -> DataFrame:
+    """The reviews passed on so far by :func:`dedupe_reviews_stream`."""
+    return read_batches(spark, sink).drop("batch_id")
 
 
 def daily_review_counts_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
