@@ -72,3 +72,30 @@ def materialize(df: DataFrame) -> DataFrame:
     blocks are recomputed from lineage.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+# Settings the jobs are designed around on a large cluster. Adaptive execution
+# coalesces small shuffle partitions, splits skewed join partitions (a
+# business holding a tenth of all reviews, a celebrity's edges) and turns
+# joins with small measured sides into broadcasts; the initial partition
+# count only needs to be high enough that no partition of the largest shuffle
+# exceeds the advisory size before coalescing.
+CLUSTER_SETTINGS: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def shuffle_partitions_for(largest_shuffle_bytes: int, target_bytes: int = 256 << 20) -> int:
+    """Initial ``spark.sql.shuffle.partitions`` so the largest shuffle starts near ``target_bytes`` per partition."""
+    return max(200, -(-largest_shuffle_bytes // target_bytes))
