@@ -167,3 +167,30 @@ def test_result_does_not_depend_on_splitting(spark):
         assert rows_of(friend_jobs.mutual_friend_counts(spark, tables)) == [(1, 2, 1), (1, 3, 1), (2, 3, 1)]
         assert rows_of(friend_jobs.normalize_friend_lists(spark, tables).select(
             "user_id", F.col("n_friends"))) == [(1, 2), (2, 2), (3, 2)]
+
+
+def test_ranking_numbers_across_partitions(spark):
+    from kinrank.operators import ratings as rt
+    rows = [(f"b{i:04d}", float((i * 37) % 41) / 10) for i in range(2000)]
+    averages = spark.createDataFrame(rows, "business_id string, avg_stars double")
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = [tuple(r) for r in rt.rank_by_rating(averages).orderBy("position").collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert got == [(i + 1, b, a) for i, (b, a) in enumerate(expected)]
+
+
+def test_rounded_averages_tie(spark):
+    # 4.95 rounds to 5.0 and ties with a true 5.0; the smaller id wins the tie.
+    tables = write_tables(spark, {
+        "reviews": [("r1", "u1", "bz", 5.0, None, None), ("r2", "u2", "bz", 5.0, None, None),
+                    ("r3", "u1", "ba", 4.9, None, None), ("r4", "u2", "ba", 5.0, None, None),
+                    ("r5", "u3", "bm", 4.5, None, None), ("r6", "u3", "bm", 4.5, None, None)],
+        "businesses": [("bz", "z", None), ("ba", "a", None), ("bm", "m", None)],
+    })
+    assert [tuple(r) for r in rating_jobs.businesses_ranked_by_rating(spark, tables).orderBy("position").collect()] == [
+        (1, "ba", 5.0), (2, "bz", 5.0), (3, "bm", 4.5)]
+    assert [r[0] for r in rating_jobs.top_rated_businesses(spark, tables, k=1).collect()] == ["ba"]
