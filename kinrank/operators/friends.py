@@ -68,16 +68,24 @@ def users_with_min_friends(friend_lists: DataFrame, min_degree: int = 2) -> Data
     return out_degrees(friend_edges(friend_lists)).where(F.col("n_friends") >= min_degree)
 
 
-def friendships(edges: DataFrame) -> DataFrame:
+def friendships(edges: DataFrame, with_degrees: bool = False) -> DataFrame:
     """Pairs ``(user_a < user_b)`` who list each other.
 
     The forward listings (smaller id first) are joined with the backward ones
-    on the pair, a join on a unique two-column key with no hot values.
+    on the pair, a join on a unique two-column key with no hot values. With
+    ``with_degrees`` each listing first carries its owner's set size (one
+    join of the listings with their per-user counts), so the pairs come out
+    as ``(user_a, user_b, d_a, d_b)`` without joining the pairs to the
+    counts twice.
     """
+    if with_degrees:
+        edges = edges.join(out_degrees(edges), "user_id")
+    extra_a = [F.col("n_friends").alias("d_a")] if with_degrees else []
+    extra_b = [F.col("n_friends").alias("d_b")] if with_degrees else []
     forward = edges.where(F.col("user_id") < F.col("friend_id")).select(
-        F.col("user_id").alias("user_a"), F.col("friend_id").alias("user_b"))
+        F.col("user_id").alias("user_a"), F.col("friend_id").alias("user_b"), *extra_a)
     backward = edges.where(F.col("user_id") > F.col("friend_id")).select(
-        F.col("friend_id").alias("user_a"), F.col("user_id").alias("user_b"))
+        F.col("friend_id").alias("user_a"), F.col("user_id").alias("user_b"), *extra_b)
     return forward.join(backward, ["user_a", "user_b"], "inner")
 
 
@@ -100,13 +108,16 @@ def _with_degrees(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
 def shared_ids(pairs: DataFrame, edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
     """Rows ``(user_a, user_b, friend_id)``: every id both users of a pair list.
 
-    ``pairs`` holds distinct ``(user_a, user_b)``. Each pair is expanded from
-    the user with the shorter list (ties by smaller id), and the expansion is
-    semi-joined with the other user's listings on ``(user, id)``.
+    ``pairs`` holds distinct ``(user_a, user_b)``, optionally with the set
+    sizes ``d_a`` and ``d_b`` (see :func:`friendships`). Each pair is
+    expanded from the user with the shorter list (ties by smaller id), and
+    the expansion is semi-joined with the other user's listings on
+    ``(user, id)``.
     """
-    if degrees is None:
-        degrees = out_degrees(edges)
-    p = _with_degrees(pairs.select("user_a", "user_b"), degrees)
+    if "d_a" in pairs.columns and "d_b" in pairs.columns:
+        p = pairs.select("user_a", "user_b", "d_a", "d_b")
+    else:
+        p = _with_degrees(pairs.select("user_a", "user_b"), degrees if degrees is not None else out_degrees(edges))
     da, db = F.coalesce(F.col("d_a"), F.lit(0)), F.coalesce(F.col("d_b"), F.lit(0))
     a_small = (da < db) | ((da == db) & (F.col("user_a") <= F.col("user_b")))
     p = p.select(
@@ -212,14 +223,10 @@ def friendship_overlap(edges: DataFrame) -> DataFrame:
 
     ``(user_a, user_b, d_a, d_b, n_mutual)`` with ``d`` the friend-set sizes.
     """
-    degrees = out_degrees(edges)
-    pairs = friendships(edges)
-    counts = mutual_friend_counts(pairs, edges, degrees)
-    return (
-        _with_degrees(pairs, degrees)
-        .join(counts, ["user_a", "user_b"], "left")
-        .select("user_a", "user_b", "d_a", "d_b", F.coalesce(F.col("n_mutual"), F.lit(0)).alias("n_mutual"))
-    )
+    pairs = materialize(friendships(edges, with_degrees=True))
+    counts = mutual_friend_counts(pairs, edges)
+    return pairs.join(counts, ["user_a", "user_b"], "left").select(
+        "user_a", "user_b", "d_a", "d_b", F.coalesce(F.col("n_mutual"), F.lit(0)).alias("n_mutual"))
 
 
 def jaccard_of_friendships(edges: DataFrame) -> DataFrame:

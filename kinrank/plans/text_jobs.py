@@ -116,7 +116,7 @@ def top_pairs_from_text_files(spark: SparkSession, tables_dir: str, k: int = 10)
     """The top-k mutual-friend pairs computed from delivered adjacency lines."""
     adjacency = load_friend_lines(spark, tables_dir).select("user_id", "friends")
     edges = materialize(fr.friend_edges(adjacency))
-    return fr.top_pairs(fr.mutual_friend_counts(fr.friendships(edges), edges), k)
+    return fr.top_pairs(fr.mutual_friend_counts(fr.friendships(edges, with_degrees=True), edges), k)
 
 
 TOP_PAIRS_FROM_TEXT_FILES_SQL = f"""
@@ -142,7 +142,7 @@ def run_top_pairs_from_lines(lines: DataFrame, out_dir: str, k: int = 10) -> Dat
     _write_quarantine(tl.quarantined(parsed), f"{base}/quarantine")
     adjacency = tl.accepted(parsed, "user_id", "friends")
     edges = materialize(fr.friend_edges(adjacency))
-    return write_top_pairs(fr.mutual_friend_lists(fr.friendships(edges), edges), f"{base}/pairs", k)
+    return write_top_pairs(fr.mutual_friend_lists(fr.friendships(edges, with_degrees=True), edges), f"{base}/pairs", k)
 
 
 def _write_quarantine(rejected: DataFrame, path: str) -> None:
