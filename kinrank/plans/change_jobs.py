@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinrank.operators import changes as ch
 from kinrank.operators import friends as fr
+from kinrank.session import materialize
 from kinrank.sources.sinks import write_bucketed
 from kinrank.sources.tables import read_table
 
@@ -104,3 +105,44 @@ FROM u WINDOW w AS (PARTITION BY business_id ORDER BY updated_at, update_id)
 
 def write_business_history(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     business_history_versions(spark, tables_dir).write.mode("overwrite").parquet(out_dir)
+
+
+def top_rated_businesses_after_updates(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The top-rated list joined with the business table after updates and deletions are merged.
+
+    Winners are ranked on the reviews as before; a winner deleted by an
+    update disappears (not replaced) and a moved one shows its new details.
+    """
+    from kinrank.operators import ratings as rt
+
+    averages = rt.business_averages(read_table(spark, tables_dir, "reviews"), 2)
+    current = upsert_business_updates(spark, tables_dir)
+    return rt.with_business_details(rt.top_k_by_rating(averages, k), current)
+
+
+TOP_RATED_BUSINESSES_AFTER_UPDATES_SQL = f"""
+WITH current AS ({UPSERT_BUSINESS_UPDATES_SQL}),
+a AS (SELECT trim(business_id) AS business_id,
+             (sign(sum(CAST(round(stars * 1000000) AS HUGEINT))) *
+              ((20 * abs(sum(CAST(round(stars * 1000000) AS HUGEINT))) + count(*) * 1000000)
+               // (2 * count(*) * 1000000)))::DOUBLE / 10 AS avg_stars
+      FROM reviews WHERE business_id IS NOT NULL AND stars IS NOT NULL
+      GROUP BY trim(business_id) HAVING count(*) >= 2),
+t AS (SELECT * FROM a ORDER BY avg_stars DESC, business_id LIMIT 10)
+SELECT DISTINCT t.business_id, t.avg_stars, c.address, c.categories FROM t JOIN current c ON c.business_id = t.business_id
+"""
+
+
+def mutual_friend_counts_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many ids each friendship shares, on the friend sets after the changes are merged."""
+    edges, _ = ch.apply_friend_changes(
+        read_table(spark, tables_dir, "friend_lists"), read_table(spark, tables_dir, "friend_changes"))
+    edges = materialize(edges)
+    return fr.mutual_friend_counts(fr.friendships(edges, with_degrees=True), edges)
+
+
+MUTUAL_FRIEND_COUNTS_AFTER_CHANGES_SQL = _LATEST_CHANGES_SQL + """,
+fr AS (SELECT x.u AS a, x.v AS b FROM e2 x JOIN e2 y ON x.u = y.v AND x.v = y.u WHERE x.u < x.v)
+SELECT fr.a AS user_a, fr.b AS user_b, count(*) AS n_mutual
+FROM fr JOIN e2 ea ON ea.u = fr.a JOIN e2 eb ON eb.u = fr.b AND eb.v = ea.v GROUP BY fr.a, fr.b
+"""
