@@ -94,7 +94,7 @@ def predict_last_quarter(reviews: DataFrame, test_from: str = TEST_FROM) -> Data
 
 
 def business_mean_baseline(reviews: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
-    """The reference predictor: each business's mean training stars, else the overall mean."""
+    """The yardstick predictor: each business's mean training stars, else the overall mean."""
     train, test = split_by_time(usable_reviews(reviews), test_from)
     mu = train.agg(F.avg("stars")).first()[0]
     means = train.groupBy("business_id").agg(F.avg("stars").alias("m"))
