@@ -171,25 +171,27 @@ def normalize_pairs(requests: DataFrame) -> DataFrame:
 def mutual_friends_of_pairs(edges: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per distinct requested pair with its mutual friends.
 
-    One pass over the listings: every listing of a requested user is tagged
-    with the pairs that user belongs to (a join adaptive execution turns into
-    a broadcast when the requests are few), then counted per (pair, id). An
-    id counted twice is listed by both users; the pair's own ids show whether
-    each lists the other. A pair that is not a friendship, or shares nobody,
-    gets an empty array.
+    The listings are first narrowed to the users named in a request (a
+    semi-join that adaptive execution broadcasts when the requests are few),
+    so a handful of requests never shuffles the whole graph. Reciprocity is
+    two semi-joins on the pair, and the shared ids come from the
+    degree-ordered intersection, so a request pairing a celebrity with an
+    ordinary user costs the ordinary user's list, however many such requests
+    there are. The narrowed listings and the pairs are persisted because
+    several branches read them. A pair that is not a friendship, or shares
+    nobody, gets an empty array.
     """
-    pairs = normalize_pairs(requests)
-    sides = pairs.select("user_a", "user_b",
-                         F.explode(F.array_distinct(F.array("user_a", "user_b"))).alias("user_id"))
-    listed = sides.join(edges, "user_id")
-    per_id = listed.groupBy("user_a", "user_b", "friend_id").agg(F.count(F.lit(1)).alias("k"))
-    found = per_id.groupBy("user_a", "user_b").agg(
-        F.array_sort(F.collect_list(F.when(F.col("k") == 2, F.col("friend_id")))).alias("shared"),
-        F.max(F.col("friend_id") == F.col("user_b")).alias("a_lists_b"),
-        F.max(F.col("friend_id") == F.col("user_a")).alias("b_lists_a"))
-    mutual = F.when(F.col("a_lists_b") & F.col("b_lists_a"), F.col("shared")).otherwise(empty_ids())
+    pairs = materialize(normalize_pairs(requests))
+    users = pairs.select(F.col("user_a").alias("user_id")).union(
+        pairs.select(F.col("user_b").alias("user_id"))).distinct()
+    near = materialize(edges.join(users, "user_id", "left_semi"))
+    forward = near.select(F.col("user_id").alias("user_a"), F.col("friend_id").alias("user_b"))
+    backward = near.select(F.col("user_id").alias("user_b"), F.col("friend_id").alias("user_a"))
+    friends = pairs.join(forward, ["user_a", "user_b"], "left_semi").join(
+        backward, ["user_a", "user_b"], "left_semi")
+    found = mutual_friend_lists(friends, near)
     return pairs.join(found, ["user_a", "user_b"], "left").select(
-        "user_a", "user_b", F.coalesce(mutual, empty_ids()).alias("mutual_friends"))
+        "user_a", "user_b", F.coalesce(F.col("mutual_friends"), empty_ids()).alias("mutual_friends"))
 
 
 def friend_pair_edges(friend_lists: DataFrame, min_degree: int = 2) -> DataFrame:
