@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kinrank.operators.friends import empty_ids, friend_edges, listed_users
 from kinrank.operators.ratings import distinct_business_rows
+from kinrank.session import checkpoint_dir
 
 
 def latest_friend_changes(changes: DataFrame) -> DataFrame:
@@ -73,10 +74,30 @@ def apply_business_updates(businesses: DataFrame, updates: DataFrame) -> DataFra
 
 
 def business_history(updates: DataFrame) -> DataFrame:
-    """One validity interval per update: ``valid_from`` to the next update's time, per id."""
-    u = updates.dropDuplicates(["update_id"])
-    w = Window.partitionBy("business_id").orderBy("updated_at", "update_id")
-    nxt = F.lead("updated_at").over(w)
-    return u.select(
+    """One validity interval per update: ``valid_from`` to the next update's time, per id.
+
+    Updates are put in one global order (id, time, update id) by a
+    range-partitioned sort, which splits even a business holding a third of
+    all updates over several balanced partitions. Each row's successor is
+    the next row of its partition, or, for a partition's last row, the first
+    row of the next non-empty partition (from a table with one row per
+    partition). A successor of another business ends the chain.
+    """
+    checkpoint_dir(updates.sparkSession)
+    ordered = updates.dropDuplicates(["update_id"]).orderBy("business_id", "updated_at", "update_id")
+    tagged = ordered.select(
+        "business_id", "update_id", "op", "address", "categories", "updated_at",
+        F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("mono")).checkpoint()
+    in_part = Window.partitionBy("part").orderBy("mono")
+    nxt = F.struct(F.col("business_id").alias("id"), F.col("updated_at").alias("at"))
+    within = tagged.withColumn("next", F.lead(nxt).over(in_part))
+    firsts = tagged.groupBy("part").agg(F.min_by(nxt, F.col("mono")).alias("first"))
+    following = firsts.select("part", F.lead("first").over(Window.orderBy("part")).alias("after"))
+    linked = within.join(F.broadcast(following), "part", "left").withColumn(
+        "next", F.coalesce(F.col("next"), F.col("after")))
+    same = F.col("next.id") == F.col("business_id")
+    valid_to = F.when(same, F.col("next.at"))
+    return linked.select(
         "business_id", "update_id", "op", "address", "categories",
-        F.col("updated_at").alias("valid_from"), nxt.alias("valid_to"), nxt.isNull().alias("is_current"))
+        F.col("updated_at").alias("valid_from"), valid_to.alias("valid_to"),
+        F.coalesce(~same, F.lit(True)).alias("is_current"))

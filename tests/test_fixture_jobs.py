@@ -194,3 +194,31 @@ def test_rounded_averages_tie(spark):
     assert [tuple(r) for r in rating_jobs.businesses_ranked_by_rating(spark, tables).orderBy("position").collect()] == [
         (1, "ba", 5.0), (2, "bz", 5.0), (3, "bm", 4.5)]
     assert [r[0] for r in rating_jobs.top_rated_businesses(spark, tables, k=1).collect()] == ["ba"]
+
+
+def test_history_links_across_partitions(spark):
+    from kinrank.operators import changes as ch
+    from kinrank.sources.tables import BUSINESS_UPDATES
+    import datetime as dt
+    base = dt.datetime(2025, 1, 1)
+    rows = []
+    for i in range(600):   # one hot business and a few others, with equal times and copies
+        bid = "hot" if i % 3 else f"b{i % 7}"
+        rows.append((i, bid, "upsert" if i % 5 else "delete", f"a{i}", None, base + dt.timedelta(hours=i // 4), base))
+    rows += rows[:20]
+    updates = spark.createDataFrame(rows, BUSINESS_UPDATES)
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = {r["update_id"]: (r["valid_to"], r["is_current"]) for r in ch.business_history(updates).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    unique = {r[0]: r for r in rows}.values()
+    by_id = {}
+    for r in sorted(unique, key=lambda r: (r[1], r[5], r[0])):
+        by_id.setdefault(r[1], []).append(r)
+    expected = {}
+    for chain in by_id.values():
+        for a, b in zip(chain, chain[1:] + [None]):
+            expected[a[0]] = (b[5] if b else None, b is None)
+    assert got == expected
