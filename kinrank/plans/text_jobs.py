@@ -14,9 +14,9 @@ from kinrank.operators import ratings as rt
 from kinrank.plans.friend_jobs import write_top_pairs
 from kinrank.plans.rating_jobs import write_top_rated, write_user_ratings
 from kinrank.sources import text_lines as tl
+from kinrank.sources.results import pair_list_lines, write_lines
+from kinrank.session import checkpoint_dir, materialize
 from kinrank.sources.tables import read_table
-from kinrank.session import materialize
-from kinrank.session import checkpoint_dir
 
 
 def _lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -216,3 +216,19 @@ def run_user_ratings_in_area_from_lines(review_lines: DataFrame, business_lines:
     ratings = rt.user_averages(rt.reviews_of_businesses(reviews, ids)).select("user_id", "avg_stars")
     write_user_ratings(ratings, f"{base}/ratings")
     return ratings
+
+
+def run_mutual_friends_from_lines(lines: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
+    """Parse adjacency lines, quarantine bad ones, write ``a,b<TAB>ids`` per requested pair.
+
+    Lines are ordered by the pair compared as text; a pair without mutual
+    friends keeps its tab. Returns the result rows.
+    """
+    checkpoint_dir(lines.sparkSession)
+    parsed = tl.parse_friend_lines(lines).checkpoint()
+    base = out_dir.rstrip("/")
+    _write_quarantine(tl.quarantined(parsed), f"{base}/quarantine")
+    edges = fr.friend_edges(tl.accepted(parsed, "user_id", "friends"))
+    result = fr.mutual_friends_of_pairs(edges, requests)
+    write_lines(pair_list_lines(result), f"{base}/pairs")
+    return result
