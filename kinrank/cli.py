@@ -1,6 +1,6 @@
 """Run the four text-file jobs from the command line.
 
-    spark-submit --py-files kinrank.zip -m kinrank.cli mutual-friends <adjacency> <out> [--pair A,B ...]
+    spark-submit --py-files kinrank.zip kinrank/cli.py mutual-friends <adjacency> <out> [--pair A,B ...]
     python -m kinrank.cli top-pairs <adjacency> <out>
     python -m kinrank.cli top-rated <reviews> <businesses> <out>
     python -m kinrank.cli area-ratings <reviews> <out> <businesses> [--area "Palo Alto"]
