@@ -175,6 +175,18 @@ def top_rated_per_area(reviews: DataFrame, businesses: DataFrame, areas: Sequenc
     return ranked.select("area", F.col("rank").cast("bigint").alias("rank"), "business_id", "avg_stars")
 
 
+def monthly_area_trend(reviews: DataFrame, businesses: DataFrame, areas: Sequence[str] = AREAS) -> DataFrame:
+    """``(area, month, n_reviews, avg_stars)``: reviews of each area's businesses per calendar month.
+
+    A review counts once per area its business lies in; it needs stars and
+    a written time. One pass over the reviews for all areas.
+    """
+    members = area_memberships(businesses, areas)
+    r = trimmed_business(reviews.select("business_id", "stars", "reviewed_at")).where(F.col("reviewed_at").isNotNull())
+    r = r.join(members, "business_id").withColumn("month", F.trunc(F.to_date("reviewed_at"), "month"))
+    return average_by(r, ["area", "month"], 1).select("area", "month", "n_reviews", "avg_stars")
+
+
 def star_histogram(reviews: DataFrame) -> DataFrame:
     """``(business_id, stars, n_reviews)`` per trimmed business and star value."""
     r = trimmed_business(reviews).where(F.col("business_id").isNotNull() & F.col("stars").isNotNull())

@@ -246,3 +246,18 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, user_id) AS rank, user_id, cou
        count(DISTINCT trim(business_id)) AS n_businesses
 FROM reviews WHERE user_id IS NOT NULL GROUP BY user_id ORDER BY rank LIMIT 20
 """
+
+
+def review_counts_by_area_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews and rounded mean per area and calendar month, for area trend reports."""
+    return rt.monthly_area_trend(_reviews(spark, tables_dir), _businesses(spark, tables_dir))
+
+
+REVIEW_COUNTS_BY_AREA_MONTH_SQL = f"""
+WITH m AS (SELECT DISTINCT area, trim(business_id) AS business_id FROM businesses, {_AREAS_SQL} WHERE contains(address, area))
+SELECT m.area, date_trunc('month', r.reviewed_at)::DATE AS month, count(*) AS n_reviews,
+       {_mean_sql(f'sum({_MICRO})', 'count(*)')} AS avg_stars
+FROM reviews r JOIN m ON m.business_id = trim(r.business_id)
+WHERE r.stars IS NOT NULL AND r.reviewed_at IS NOT NULL
+GROUP BY 1, 2
+"""
