@@ -25,6 +25,7 @@ from kinrank.plans import text_jobs
 from kinrank.sources.tables import PAIR_REQUESTS
 from kinrank.sources.text_lines import read_line_files
 
+
 # The pairs whose mutual friends are reported when none are given.
 DEFAULT_PAIRS = [(0, 4), (20, 22939), (1, 29826), (6222, 19272), (28041, 28056)]
 

@@ -9,6 +9,7 @@ from kinrank.functions.text import (
     java_trim,
 )
 
+
 __all__ = [
     "half_up_mean",
     "exact_star_sum",

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 # Stars are summed as decimals with six fractional digits: exact for every
 # rating with up to six decimals and for magnitudes below 10^18.
 STAR_DECIMAL = "decimal(24,6)"

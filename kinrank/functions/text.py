@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 # Characters Java's String.trim removes from both ends: U+0000 through U+0020.
 _JAVA_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
 

@@ -24,8 +24,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
 from kinrank.session import materialize
 
+
 def empty_ids():
     """An empty ``array<bigint>`` literal."""
     return F.array().cast("array<bigint>")

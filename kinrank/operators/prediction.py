@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kinrank.operators.quality import one_version_per_review
 from kinrank.session import checkpoint_dir
 
+
 TEST_FROM = "2024-10-01 00:00:00"
 
 

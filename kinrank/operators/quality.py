@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "reviewed_at", "received_at"]
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kinrank.functions.rating import exact_star_sum, half_up_mean
 from kinrank.session import checkpoint_dir
 
+
 AREA = "Palo Alto"
 AREAS = ["Palo Alto", "Ithaca", "Pittsburgh", "Tempe", "Montréal"]
 

@@ -10,6 +10,7 @@ from kinrank.operators import triangles as tr
 from kinrank.plans.friend_jobs import EDGES_SQL
 from kinrank.sources.tables import read_table
 
+
 # Default start user of the single-source jobs.
 SOURCE_USER = 11
 

@@ -8,10 +8,10 @@ their buckets, and running the same write again leaves the same table.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 BUCKET = "bucket"
 
 

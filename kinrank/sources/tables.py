@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+
 FRIEND_LISTS = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("friends", T.ArrayType(T.LongType())),

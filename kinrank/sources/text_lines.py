@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from kinrank.functions.text import is_ascii_decimal, is_ascii_integer, java_split, java_trim
 from kinrank.sources.tables import LINE_FILE
 
+
 OK, SKIPPED, REJECTED = "ok", "skipped", "rejected"
 
 QUARANTINE_COLUMNS = ["source_file", "line_no", "line", "reason"]

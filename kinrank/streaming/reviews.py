@@ -18,6 +18,7 @@ from kinrank.streaming.common import (
     latest_per_key,
 )
 
+
 _SUMS = "_total decimal(34,6), _n bigint"
 
 

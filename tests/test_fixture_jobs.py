@@ -10,6 +10,7 @@ from kinrank.plans import friend_jobs, rating_jobs, text_jobs
 from kinrank.sources import results
 from tests.helpers import lines_table, rows_of, write_tables
 
+
 # '→' in the notes below stands for a tab.
 ADJACENCY = [
     "1\t2,3,4,10",

@@ -12,6 +12,7 @@ from kinrank.operators import sketches as sk
 from kinrank.operators import triangles as tr
 from tests.helpers import rows_of
 
+
 # Two components joined only through one-sided listings, a chain that needs
 # many rounds, a clique, a dangling id (99) and a user listing nobody (50).
 GRAPH = [

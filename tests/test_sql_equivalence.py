@@ -1,14 +1,15 @@
 """Every job that has a SQL statement beside it must return what DuckDB returns for that SQL."""
 
 import glob
-import importlib
 import os
 
 import duckdb
+import importlib
 import pytest
 
 from tests.helpers import rows_of
 
+
 BATCH_MODULES = ["kinrank.plans.friend_jobs", "kinrank.plans.rating_jobs", "kinrank.plans.text_jobs",
                  "kinrank.plans.quality_jobs", "kinrank.plans.change_jobs", "kinrank.plans.graph_jobs"]
 STREAM_MODULES = ["kinrank.plans.stream_jobs"]

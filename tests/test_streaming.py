@@ -22,6 +22,7 @@ from kinrank.streaming import tables as stt
 from kinrank.streaming.common import read_batches
 from tests.helpers import rows_of
 
+
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
 
 

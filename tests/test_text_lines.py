@@ -3,6 +3,7 @@
 from kinrank.sources import text_lines as tl
 from tests.helpers import lines_table, rows_of
 
+
 LINE_SCHEMA = "source_file string, line_no bigint, line string"
 
 
