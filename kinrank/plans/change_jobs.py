@@ -104,7 +104,7 @@ FROM u WINDOW w AS (PARTITION BY business_id ORDER BY updated_at, update_id)
 
 
 def write_business_history(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    business_history_versions(spark, tables_dir).write.mode("overwrite").parquet(out_dir)
+    business_history_versions(spark, tables_dir).write.mode("errorifexists").parquet(out_dir)
 
 
 def top_rated_businesses_after_updates(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

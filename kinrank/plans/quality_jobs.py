@@ -32,7 +32,7 @@ WHERE rn = 1
 
 
 def write_deduped_reviews(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    dedupe_reviews(spark, tables_dir).write.mode("overwrite").parquet(out_dir)
+    dedupe_reviews(spark, tables_dir).write.mode("errorifexists").parquet(out_dir)
 
 
 def validate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,8 +64,8 @@ def write_review_validation(spark: SparkSession, tables_dir: str, out_dir: str)
     checkpoint_dir(spark)
     checked = q.check_reviews(_reviews(spark, tables_dir), _businesses(spark, tables_dir)).checkpoint()
     base = out_dir.rstrip("/")
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{base}/clean")
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine")
+    checked.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(f"{base}/clean")
+    checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{base}/quarantine")
     counts = checked.groupBy(F.coalesce("reason", F.lit("ok")).alias("reason")).count().collect()
     return {r["reason"]: r["count"] for r in counts}
 

@@ -148,7 +148,7 @@ def run_top_pairs_from_lines(lines: DataFrame, out_dir: str, k: int = 10) -> Dat
 def _write_quarantine(rejected: DataFrame, path: str) -> None:
     line = F.concat_ws("\t", "source_file", F.col("line_no").cast("string"), "reason", "line")
     rejected.select(line.alias("line"), "source_file", "line_no").orderBy("source_file", "line_no").select(
-        "line").write.mode("overwrite").text(path)
+        "line").write.mode("errorifexists").text(path)
 
 
 def _text_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:

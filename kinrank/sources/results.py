@@ -5,6 +5,8 @@
 * keyed results: ``key<TAB>field<TAB>...`` with doubles printed by Spark's
   cast (``5.0``).
 
+Writers refuse an existing output folder rather than replace it.
+
 Writers sort the lines by their key compared as text before writing, so the
 files read in key order; readers declare the text schema and type the fields.
 """
@@ -43,19 +45,20 @@ def keyed_lines(df: DataFrame, key_col: str, *value_cols: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str, order: Column | str | None = "key") -> None:
-    """Write ``line`` as text files into ``path`` (replaced), sorted by ``order``.
+    """Write ``line`` as text files into the new folder ``path``, sorted by ``order``.
 
     The sort is a range-partitioned global sort, so part files are in order
-    and no single task holds the whole result.
+    and no single task holds the whole result. An existing ``path`` is an
+    error, never replaced: each run writes to a folder of its own.
     """
     if order is not None:
         lines = lines.orderBy(order)
-    lines.select("line").write.mode("overwrite").text(path)
+    lines.select("line").write.mode("errorifexists").text(path)
 
 
 def write_ranked_lines(lines: DataFrame, path: str, order: list[Column]) -> None:
     """Write a small ranked result (top-k) in the given order as one file."""
-    lines.orderBy(*order).coalesce(1).select("line").write.mode("overwrite").text(path)
+    lines.orderBy(*order).coalesce(1).select("line").write.mode("errorifexists").text(path)
 
 
 def _read_text(spark: SparkSession, path: str) -> DataFrame:

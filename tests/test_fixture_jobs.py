@@ -93,12 +93,21 @@ def test_text_job_writes_quarantine_pairs_and_top10(spark, scratch):
     assert quarantine.startswith("part-0.txt\t12\tuser_id is not an integer\tx\t1,2")
 
 
+def test_writers_refuse_existing_folders(spark, scratch):
+    import pytest
+    lines = spark.createDataFrame([("k", "k\t1")], "key string, line string")
+    results.write_lines(lines, f"{scratch}/once")
+    with pytest.raises(Exception):
+        results.write_lines(lines, f"{scratch}/once")
+    assert open(glob.glob(f"{scratch}/once/part-*")[0]).read() == "k\t1\n"
+
+
 def test_reload_round_trip(spark, scratch):
     tables = graph_tables(spark)
     edges = fr.friend_edges(adjacency(spark, tables))
     lists = fr.mutual_friend_lists(fr.friendships(edges), edges)
-    results.write_lines(results.pair_list_lines(lists), scratch)
-    back = results.read_pair_lists(spark, scratch)
+    results.write_lines(results.pair_list_lines(lists), f"{scratch}/lines")
+    back = results.read_pair_lists(spark, f"{scratch}/lines")
     assert rows_of(back) == rows_of(lists)
     empty = spark.createDataFrame([(4, 5, [])], "user_a bigint, user_b bigint, mutual_friends array<bigint>")
     results.write_lines(results.pair_list_lines(empty), f"{scratch}/empty")
