@@ -1,6 +1,5 @@
 """Laws between jobs, and independence from row order and partitioning."""
 
-
 from pyspark.sql import functions as F
 
 from kinrank.operators import friends as fr
