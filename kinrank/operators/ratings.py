@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrank.functions.rating import exact_star_sum, half_up_mean
-from kinrank.session import checkpoint_dir
+from kinrank.session import checkpoint_dir, materialize
 
 
 AREA = "Palo Alto"
@@ -97,8 +97,10 @@ def top_k_with_ties(averages: DataFrame, k: int = 10) -> DataFrame:
     """Every business rated at least the ``k``-th best average.
 
     The cut-off is a scalar subquery over the per-task top k, so the
-    comparison stays a plain filter over the averages.
+    comparison stays a plain filter over the averages; the averages are
+    persisted so the subquery and the filter share one aggregation.
     """
+    averages = materialize(averages)
     cutoff = averages.orderBy(F.desc("avg_stars")).limit(k).select(F.min("avg_stars")).scalar()
     return averages.where(F.col("avg_stars") >= cutoff)
 

@@ -78,7 +78,9 @@ def heavy_hitters(reviews: DataFrame, min_share: float = 0.01, max_error: float
     counters = int(1.0 / max_error)
     ids = reviews.select(F.trim("business_id").alias("business_id")).where(F.col("business_id").isNotNull())
     summaries = ids.mapInPandas(_misra_gries(counters), _HH_SCHEMA)
-    totals = summaries.groupBy("business_id").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
+    # The merged summaries are small (at most counters per task) and are read twice below: persisting
+    # them keeps the scan of the reviews to a single pass.
+    totals = materialize(summaries.groupBy("business_id").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")))
     total = totals.where(F.col("business_id").isNull()).select(F.sum("seen")).scalar()
     estimate = F.col("n") / total
     return totals.where(F.col("business_id").isNotNull()).select("business_id", estimate.alias("share_estimate")).where(
