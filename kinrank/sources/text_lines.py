@@ -13,10 +13,11 @@ whole-stage code generation and partitions with the input files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinrank.functions.text import is_ascii_decimal, is_ascii_integer, java_split, java_trim
+from kinrank.session import checkpoint_dir
 from kinrank.sources.tables import LINE_FILE
 
 
@@ -28,23 +29,32 @@ QUARANTINE_COLUMNS = ["source_file", "line_no", "line", "reason"]
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Read raw text files as ``(source_file, line_no, line)``.
 
-    Line numbers are 1-based positions within each file. Numbering needs a
-    file's lines in order, so each file is read whole into one row
-    (``wholetext``) and exploded in place: files spread across tasks, a file
-    never spans two. A final newline ends the last line rather than starting
-    an empty one.
+    Files are split into blocks and read in parallel like any text source;
+    only ``\n`` ends a line, so a carriage return stays in the line (the
+    parsers trim it). Line numbers are 1-based positions within each file:
+    each row's position inside its block comes from
+    ``monotonically_increasing_id`` (rows of a block are contiguous and in
+    order within a task), and each block's offset is the number of lines in
+    the earlier blocks of the same file, from a table with one row per block.
+    The numbered lines are checkpointed so ids stay fixed between the two uses.
     """
-    files = spark.read.schema("value string").text(path, wholetext=True)
-    parts = F.split(F.col("value"), "\n", -1)
-    lines = files.select(
-        F.input_file_name().alias("source_file"),
-        F.size(parts).alias("n_parts"),
-        F.posexplode(parts).alias("pos", "line"),
-    )
-    last_empty = (F.col("pos") == F.col("n_parts") - 1) & (F.col("line") == "")
-    return lines.where(~last_empty).select(
-        F.regexp_extract("source_file", r"([^/]*)$", 1).alias("source_file"),
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
+    checkpoint_dir(spark)
+    raw = spark.read.option("lineSep", "\n").schema("value string").text(path)
+    tagged = raw.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("mono"),
+        F.col("value").alias("line"),
+    ).checkpoint()
+    blocks = tagged.groupBy("file_path", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.min("mono").alias("first_mono"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_path", "block", "first_mono",
+                            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    numbered = tagged.join(offsets, ["file_path", "block"])
+    return numbered.select(
+        F.regexp_extract("file_path", r"([^/]*)$", 1).alias("source_file"),
+        (F.col("offset") + F.col("mono") - F.col("first_mono") + 1).cast("bigint").alias("line_no"),
         "line",
     )
 

@@ -102,3 +102,20 @@ def test_read_line_files(spark, scratch):
         f.write("1\t2,3\r\n2\t1\n\n3\t1\n")
     got = rows_of(tl.read_line_files(spark, f"{scratch}/a.txt"))
     assert got == [("a.txt", 1, "1\t2,3\r"), ("a.txt", 2, "2\t1"), ("a.txt", 3, ""), ("a.txt", 4, "3\t1")]
+
+
+def test_read_line_files_numbers_lines_across_blocks(spark, scratch):
+    lines = [f"{i}\t{i + 1},{i + 2}" for i in range(1, 400)]
+    with open(f"{scratch}/big.txt", "w", newline="") as f:
+        f.write("\r\n".join(lines) + "\n")
+    with open(f"{scratch}/small.txt", "w") as f:
+        f.write("1\t2\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = tl.read_line_files(spark, scratch)
+        rows = rows_of(got)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    expected = [("big.txt", i + 1, line + ("\r" if i < len(lines) - 1 else "")) for i, line in enumerate(lines)]
+    assert rows == sorted(expected + [("small.txt", 1, "1\t2")], key=lambda r: (r[0], r[1]))
