@@ -232,3 +232,39 @@ def run_mutual_friends_from_lines(lines: DataFrame, requests: DataFrame, out_dir
     result = fr.mutual_friends_of_pairs(edges, requests)
     write_lines(pair_list_lines(result), f"{base}/pairs")
     return result
+
+
+def write_loaded_lines(parsed: DataFrame, typed_columns: list[str], out_dir: str) -> DataFrame:
+    """Write a parsed line file as ``typed`` (Parquet) and ``quarantine`` (Parquet) under ``out_dir``.
+
+    The parse is checkpointed once so both outputs come from one pass over
+    the lines. Returns the typed rows.
+    """
+    checkpoint_dir(parsed.sparkSession)
+    parsed = parsed.checkpoint()
+    base = out_dir.rstrip("/")
+    typed = tl.accepted(parsed, *typed_columns)
+    typed.write.mode("errorifexists").parquet(f"{base}/typed")
+    tl.quarantined(parsed).write.mode("errorifexists").parquet(f"{base}/quarantine")
+    return typed
+
+
+def write_friend_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Typed adjacency rows and the quarantine of unreadable adjacency lines."""
+    return write_loaded_lines(tl.parse_friend_lines(lines), ["source_file", "line_no", "user_id", "friends"], out_dir)
+
+
+def write_review_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Typed reviews and the quarantine of review lines with unreadable stars."""
+    return write_loaded_lines(
+        tl.parse_review_lines(lines),
+        ["source_file", "line_no", "review_id", "user_id", "business_id", "stars"], out_dir)
+
+
+def write_business_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Typed business rows, plus ``skipped``: how many lines were skipped per field count."""
+    parsed = tl.parse_business_lines(lines)
+    typed = write_loaded_lines(
+        parsed, ["source_file", "line_no", "business_id", "address", "categories"], out_dir)
+    tl.skipped_by_field_count(parsed).write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/skipped")
+    return typed

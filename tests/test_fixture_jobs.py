@@ -232,3 +232,19 @@ def test_history_links_across_partitions(spark):
         for a, b in zip(chain, chain[1:] + [None]):
             expected[a[0]] = (b[5] if b else None, b is None)
     assert got == expected
+
+
+def test_loaders_write_typed_tables_and_quarantine(spark, scratch):
+    schema = "source_file string, line_no bigint, line string"
+    friend_lines = spark.createDataFrame(lines_table(ADJACENCY + ["x\t1"]), schema)
+    text_jobs.write_friend_lines(friend_lines, f"{scratch}/f")
+    typed = rows_of(spark.read.parquet(f"{scratch}/f/typed"))
+    assert len(typed) == 10 and rows_of(spark.read.parquet(f"{scratch}/f/quarantine").select("line_no")) == [(12,)]
+    review_lines = spark.createDataFrame(lines_table(REVIEWS + ["r99::u::b::five"]), schema)
+    text_jobs.write_review_lines(review_lines, f"{scratch}/r")
+    assert spark.read.parquet(f"{scratch}/r/typed").count() == 13
+    assert spark.read.parquet(f"{scratch}/r/quarantine").count() == 1
+    business_lines = spark.createDataFrame(lines_table(BUSINESSES + ["", "a::b::c::d"]), schema)
+    text_jobs.write_business_lines(business_lines, f"{scratch}/b")
+    assert spark.read.parquet(f"{scratch}/b/typed").count() == 6
+    assert rows_of(spark.read.parquet(f"{scratch}/b/skipped")) == [(0, 1), (2, 1), (4, 1)]
