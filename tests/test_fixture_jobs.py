@@ -248,3 +248,19 @@ def test_loaders_write_typed_tables_and_quarantine(spark, scratch):
     text_jobs.write_business_lines(business_lines, f"{scratch}/b")
     assert spark.read.parquet(f"{scratch}/b/typed").count() == 6
     assert rows_of(spark.read.parquet(f"{scratch}/b/skipped")) == [(0, 1), (2, 1), (4, 1)]
+
+
+def test_friend_table_writers(spark, small_tables, scratch):
+    friend_jobs.write_mutual_friend_lines(spark, small_tables, f"{scratch}/lines")
+    written = read_lines_of(f"{scratch}/lines")
+    keys = [line.split("\t")[0] for line in written]
+    assert keys == sorted(keys) and len(written) == friend_jobs.mutual_friends_all_pairs(spark, small_tables).count()
+    assert rows_of(results.read_pair_lists(spark, f"{scratch}/lines")) == rows_of(
+        friend_jobs.mutual_friends_all_pairs(spark, small_tables))
+    friend_jobs.write_normalized_friend_lists(spark, small_tables, f"{scratch}/adjacency")
+    assert rows_of(spark.read.parquet(f"{scratch}/adjacency")) == rows_of(
+        friend_jobs.normalize_friend_lists(spark, small_tables))
+
+
+def read_lines_of(folder):
+    return [line for f in sorted(glob.glob(f"{folder}/part-*")) for line in open(f).read().splitlines()]
