@@ -12,6 +12,8 @@ Subpackages:
 * ``plans`` -- complete jobs, each a function of ``(spark, tables_dir)``
   returning a DataFrame, plus writers for their text outputs.
 * ``streaming`` -- Structured Streaming versions of the incremental jobs.
+* ``cli`` -- the four text-file jobs as command lines over raw files.
+* ``session`` -- the shared checkpoint folder, cluster settings, materialization.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming", "session"]
+__all__ = ["functions", "sources", "operators", "plans", "streaming", "session", "cli"]
