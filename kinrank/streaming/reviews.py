@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kinrank.functions.rating import STAR_DECIMAL, half_up_mean
 from kinrank.operators import ratings as rt
 from kinrank.operators.quality import micros
+from kinrank.session import materialize
 from kinrank.sources import text_lines as tl
 from kinrank.sources.tables import LINE_FILE, REVIEWS
 from kinrank.streaming.common import (
@@ -62,7 +63,8 @@ def user_ratings_in_area_stream(spark: SparkSession, source: str, businesses: Da
     """Keep each user's area average current: a stream-static semi-join, then running sums."""
     r = stream_of(spark, source, REVIEWS, max_files_per_trigger).where(
         F.col("user_id").isNotNull() & F.col("stars").isNotNull())
-    kept = rt.reviews_of_businesses(r, rt.area_business_ids(businesses, area))
+    # The business table is fixed for the stream: its matching ids are computed once and kept.
+    kept = rt.reviews_of_businesses(r, materialize(rt.area_business_ids(businesses, area)))
     writer = _running_sums(kept, "user_id").writeStream.outputMode("update").foreachBatch(
         _publish_changelog(results, "user_id"))
     run_until_caught_up(writer, checkpoint)

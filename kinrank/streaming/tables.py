@@ -9,7 +9,7 @@ from kinrank.functions.rating import STAR_DECIMAL, half_up_mean
 from kinrank.operators import changes as ch
 from kinrank.operators import ratings as rt
 from kinrank.operators.friends import friend_sets
-from kinrank.session import checkpoint_dir
+from kinrank.session import checkpoint_dir, materialize
 from kinrank.sources.sinks import BUCKET, bucket_of, read_bucketed, write_bucketed
 from kinrank.sources.tables import BUSINESS_UPDATES, FRIEND_CHANGES, REVIEWS
 from kinrank.streaming.common import run_until_caught_up, stream_of
@@ -98,13 +98,15 @@ def top_rated_stream(spark: SparkSession, businesses: DataFrame, source: str, pu
     r = stream_of(spark, source, REVIEWS, max_files_per_trigger)
     counted = r.select(F.trim("business_id").alias("business_id"), "stars").where(
         F.col("business_id").isNotNull() & F.col("stars").isNotNull())
+    # The business table is fixed for the stream; its distinct rows are computed once and kept.
+    details = materialize(rt.distinct_business_rows(businesses))
     sums = counted.groupBy("business_id").agg(
         F.sum(F.col("stars").cast(STAR_DECIMAL)).alias("_total"), F.count(F.lit(1)).alias("_n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         avgs = batch.where(F.col("_n") >= min_reviews).select(
             "business_id", half_up_mean(F.col("_total"), F.col("_n")).alias("avg_stars"))
-        rt.with_business_details(rt.top_k_by_rating(avgs, k), businesses).write.mode("overwrite").parquet(published)
+        rt.with_business_details(rt.top_k_by_rating(avgs, k), details).write.mode("overwrite").parquet(published)
 
     run_until_caught_up(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
