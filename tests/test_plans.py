@@ -70,3 +70,21 @@ def test_bucketed_sink_rewrites_only_touched_buckets(spark, scratch):
 def test_top_k_per_group_is_limited_before_the_shuffle(spark, small_tables, job):
     text = plan(job(spark, small_tables)) + formatted(job(spark, small_tables))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_pair_jobs_read_the_edge_list_from_one_cache(spark, small_tables):
+    df = friend_jobs.top_pairs_by_mutual_friends(spark, small_tables)
+    df.collect()
+    text = plan(df)
+    assert "InMemoryTableScan" in text
+    spark.catalog.clearCache()
+
+
+def test_ranking_and_history_run_without_python(spark, small_tables):
+    from kinrank.plans import change_jobs
+    for df in (rating_jobs.businesses_ranked_by_rating(spark, small_tables),
+               change_jobs.business_history_versions(spark, small_tables)):
+        text = formatted(df)
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "PythonRDD", "MapInPandas"):
+            assert bad not in text
+        assert "Window" in text or "BroadcastHashJoin" in text
