@@ -262,7 +262,12 @@ def degree_distribution(friend_lists: DataFrame) -> DataFrame:
 
 
 def friend_recommendations(friend_lists: DataFrame, k: int = 10, max_common_degree: int = 1000) -> DataFrame:
-    """Up to ``k`` suggested people per user, ranked by common friends.
+    """Up to ``k`` suggested people per user, ranked by common friends (see :func:`recommendations_from_edges`)."""
+    return recommendations_from_edges(materialize(friend_edges(friend_lists)), k, max_common_degree)
+
+
+def recommendations_from_edges(edges: DataFrame, k: int = 10, max_common_degree: int = 1000) -> DataFrame:
+    """Up to ``k`` suggested people per listing user, ranked by common friends.
 
     A common friend of u and v is an id w listed by both whose own list has
     at most ``max_common_degree`` ids (ids without rows qualify). Candidates
@@ -270,7 +275,6 @@ def friend_recommendations(friend_lists: DataFrame, k: int = 10, max_common_degr
     counted with a partial aggregation, and the per-user top k is a window
     limit that Spark applies before the shuffle as well as after it.
     """
-    edges = materialize(friend_edges(friend_lists))
     degrees = out_degrees(edges)
     ordinary = edges.select(F.col("friend_id").alias("w"), F.col("user_id").alias("lister")).join(
         degrees.where(F.col("n_friends") > max_common_degree).select(F.col("user_id").alias("w")),

@@ -146,3 +146,27 @@ fr AS (SELECT x.u AS a, x.v AS b FROM e2 x JOIN e2 y ON x.u = y.v AND x.v = y.u
 SELECT fr.a AS user_a, fr.b AS user_b, count(*) AS n_mutual
 FROM fr JOIN e2 ea ON ea.u = fr.a JOIN e2 eb ON eb.u = fr.b AND eb.v = ea.v GROUP BY fr.a, fr.b
 """
+
+
+def friend_suggestions_after_changes(spark: SparkSession, tables_dir: str, k: int = 10,
+                                     max_common_degree: int = 1000) -> DataFrame:
+    """Friend recommendations on the friend sets after the change feed is merged.
+
+    Suggestions never name someone a user has since added, and friendships
+    removed by a change no longer count as common friends.
+    """
+    edges, _ = ch.apply_friend_changes(
+        read_table(spark, tables_dir, "friend_lists"), read_table(spark, tables_dir, "friend_changes"))
+    return fr.recommendations_from_edges(materialize(edges), k, max_common_degree)
+
+
+FRIEND_SUGGESTIONS_AFTER_CHANGES_SQL = _LATEST_CHANGES_SQL + """,
+deg AS (SELECT u, count(*) AS n FROM e2 GROUP BY u),
+ordinary AS (SELECT e2.* FROM e2 LEFT JOIN deg d ON d.u = e2.v WHERE coalesce(d.n, 0) <= 1000),
+cand AS (SELECT x.u AS user_id, y.u AS candidate_id, count(*) AS n_mutual
+      FROM ordinary x JOIN ordinary y ON x.v = y.v AND x.u <> y.u
+      WHERE NOT EXISTS (SELECT 1 FROM e2 WHERE e2.u = x.u AND e2.v = y.u)
+      GROUP BY x.u, y.u),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n_mutual DESC, candidate_id) AS rank FROM cand)
+SELECT user_id, rank, candidate_id, n_mutual FROM r WHERE rank <= 10
+"""
