@@ -104,6 +104,7 @@ FROM u WINDOW w AS (PARTITION BY business_id ORDER BY updated_at, update_id)
 
 
 def write_business_history(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the business history table as Parquet into a new folder."""
     business_history_versions(spark, tables_dir).write.mode("errorifexists").parquet(out_dir)
 
 

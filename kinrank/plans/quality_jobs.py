@@ -32,6 +32,7 @@ WHERE rn = 1
 
 
 def write_deduped_reviews(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the deduplicated review table as Parquet into a new folder."""
     dedupe_reviews(spark, tables_dir).write.mode("errorifexists").parquet(out_dir)
 
 

@@ -104,6 +104,7 @@ def write_top_rated(averages: DataFrame, businesses: DataFrame, out_dir: str, k:
 
 
 def write_top_rated_businesses(spark: SparkSession, tables_dir: str, out_dir: str, k: int = 10) -> DataFrame:
+    """Write the ``average``, ``sort`` and ``join`` folders of the top-rated job under ``out_dir``."""
     return write_top_rated(business_average_ratings(spark, tables_dir), _businesses(spark, tables_dir), out_dir, k)
 
 
@@ -126,6 +127,7 @@ def write_user_ratings(ratings: DataFrame, out_dir: str) -> None:
 
 
 def write_user_ratings_in_area(spark: SparkSession, tables_dir: str, out_dir: str, area: str = rt.AREA) -> None:
+    """Write one ``user<TAB>average`` line per user of the area job, ordered by user id."""
     write_user_ratings(user_ratings_in_area(spark, tables_dir, area), out_dir)
 
 
