@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinrank.llm.language_id import fit_languages, held_out, predict_languages
 from kinrank.llm.quality import fit_quality, judge_quality
+from kinrank.llm.sanitize import span_report
 from kinrank.llm.simhash import near_duplicates
 from kinrank.llm.url_filter import judge_urls
 
@@ -23,3 +25,14 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose texts are nearly the same."""
     return near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, with the documents that the network never saw marked as held out."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    return predict_languages(docs, fit_languages(docs), ["doc_id"]).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Where documents hold personal data, and which words give it away."""
+    return span_report(spark.read.parquet(f"{tables}/documents.parquet"))
