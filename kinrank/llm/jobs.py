@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kinrank.llm.language_id import fit_languages, held_out, predict_languages
+from kinrank.llm.mixing import source_mix
 from kinrank.llm.quality import fit_quality, judge_quality
 from kinrank.llm.sanitize import span_report
 from kinrank.llm.simhash import near_duplicates
@@ -36,3 +37,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Where documents hold personal data, and which words give it away."""
     return span_report(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def mix_of_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How often a training mix takes each document, so that sources reach their target shares."""
+    return source_mix(spark.read.parquet(f"{tables}/documents.parquet"))
