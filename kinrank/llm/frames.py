@@ -43,6 +43,11 @@ def slices(lengths: list[int], limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         yield start, len(lengths)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with its columns called c0, c1 and so on, since Arrow functions accept no dots in names."""
+    return df.toDF(*(f"c{i}" for i in range(len(df.columns))))
+
+
 def map_texts(docs: DataFrame, text_col: str, keep: list[str], fields: str,
               compute: Callable[[], Callable[[list[bytes | None]], list]]) -> DataFrame:
     """The ``keep`` columns of each row, plus ``fields`` computed from the whole text of the row.
@@ -53,9 +58,9 @@ def map_texts(docs: DataFrame, text_col: str, keep: list[str], fields: str,
     follow the size of an Arrow batch. ``fields`` must not clash with ``keep``.
     """
     columns = list(dict.fromkeys([*keep, text_col]))
-    source = docs.select(*(column(c).cast("string").alias(c) if c == text_col else column(c) for c in columns))
+    source = numbered(docs.select(*(column(c).cast("string").alias(c) if c == text_col else column(c) for c in columns)))
     added = _parse_datatype_string(fields)
-    schema = StructType([StructField(c, source.schema[c].dataType) for c in keep] + added.fields)
+    schema = StructType([StructField(c, f.dataType) for c, f in zip(keep, source.schema, strict=False)] + added.fields)
     types = [to_arrow_type(f.dataType) for f in added]
     at, kept, names = columns.index(text_col), len(keep), [*keep, *added.names]
 

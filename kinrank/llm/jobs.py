@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinrank.llm.language_id import fit_languages, held_out, predict_languages
 from kinrank.llm.mixing import source_mix
+from kinrank.llm.piece_encoding import encode_documents, load_pieces
 from kinrank.llm.quality import fit_quality, judge_quality
 from kinrank.llm.sanitize import span_report
 from kinrank.llm.simhash import near_duplicates
@@ -42,3 +43,8 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
 def mix_of_sources(spark: SparkSession, tables: str) -> DataFrame:
     """How often a training mix takes each document, so that sources reach their target shares."""
     return source_mix(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The piece ids of every document, ready for training, each checked by decoding it again."""
+    return encode_documents(spark.read.parquet(f"{tables}/documents.parquet"), load_pieces(), ["doc_id"])
