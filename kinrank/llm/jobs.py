@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinrank.llm.embedding_dedup import near_vectors
 from kinrank.llm.language_id import fit_languages, held_out, predict_languages
 from kinrank.llm.mixing import source_mix
 from kinrank.llm.piece_encoding import encode_documents, load_pieces
@@ -48,3 +49,8 @@ def mix_of_sources(spark: SparkSession, tables: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The piece ids of every document, ready for training, each checked by decoding it again."""
     return encode_documents(spark.read.parquet(f"{tables}/documents.parquet"), load_pieces(), ["doc_id"])
+
+
+def embedding_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of vectors that point almost the same way, with the one of each group to keep."""
+    return near_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
