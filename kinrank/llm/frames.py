@@ -31,6 +31,15 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` refers to it.
+
+    The optimizer may put a column's expression in place of each reference, also
+    inside functions that run for every element of an array.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def slices(lengths: list[int], limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Consecutive ``(start, end)`` row ranges of at most ``limit`` bytes each, or of one longer row."""
     start = total = 0

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinrank.llm.embedding_dedup import near_vectors
 from kinrank.llm.language_id import fit_languages, held_out, predict_languages
+from kinrank.llm.licences import find_licences
 from kinrank.llm.mixing import source_mix
+from kinrank.llm.passage_dedup import without_repeats
 from kinrank.llm.piece_encoding import encode_documents, load_pieces
 from kinrank.llm.quality import fit_quality, judge_quality
 from kinrank.llm.sanitize import span_report
@@ -54,3 +56,13 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
 def embedding_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of vectors that point almost the same way, with the one of each group to keep."""
     return near_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+
+
+def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that repeat passages of earlier ones, with the text that is left of them."""
+    return without_repeats(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents carry which licence notice, and where."""
+    return find_licences(spark.read.parquet(f"{tables}/documents.parquet"))

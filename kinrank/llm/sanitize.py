@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.llm.frames import column, free_name
+from kinrank.llm.frames import column, free_name, once
 from kinrank.session import checkpoint_dir
 
 #: Patterns by kind. Repeats never give back what they took, and a match starts only where a run of its characters
@@ -58,9 +58,8 @@ def _located(text: Column, found: Column, pattern: Column, kind: str, kind_no: i
         return F.aggregate(F.sequence(F.lit(0), F.size(parts["found"]) - 1),
                            F.struct(F.lit(0).alias("end"), none.alias("spans")), place, lambda done: done["spans"])
 
-    # An array of one element, so that its parts are computed once per text and not once per match.
-    once = F.array(F.struct(F.split(text, pattern, -1).alias("between"), found.alias("found")))
-    return F.when(F.size(found) > 0, F.transform(once, spans)[0]).otherwise(none)
+    parts = F.struct(F.split(text, pattern, -1).alias("between"), found.alias("found"))
+    return F.when(F.size(found) > 0, once(parts, spans)).otherwise(none)
 
 
 def _valid(spans: Column, kind: str) -> Column:
