@@ -10,8 +10,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.llm.frames import column, map_texts, meeting_cells
+from kinrank.llm.frames import column, free_name, map_texts, meeting_cells
 from kinrank.operators.components import component_roots
+from kinrank.session import checkpoint_dir
 
 #: More rows than this with one block key are compared in several tasks.
 CELL_ROWS = 20_000
@@ -135,3 +136,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest = reached.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return prints.join(reached.join(smallest, "root").select("fp", "component_id"), "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
+    """``docs`` with one row of each group of near-copies, as it was: the one with the group's smallest id.
+
+    ``options`` are those of :func:`near_duplicates`. Of several rows with that
+    id, the one whose columns hash lowest stays; of rows equal in all columns one.
+    """
+    checkpoint_dir(docs.sparkSession)
+    row = F.xxhash64(*(column(c) for c, kind in docs.dtypes if not kind.startswith("map")))
+    # Row hashes stand for ids, so that rows with equal or missing ids are told apart.
+    keys = docs.select(column(id_col).alias("id"), column(text_col).alias("text"), row.alias("row"))
+    groups = near_duplicates(keys.select(F.struct("id", "row").alias("id"), "text"), "id", "text", **options)
+    name = free_name(docs, "row")
+    chosen = groups.where(F.col("id") == F.col("component_id")).groupBy(F.col("id.row").alias(name)).agg(
+        F.count(F.lit(1)).alias("copies")).checkpoint()
+    rows = docs.withColumn(name, row)
+
+    def those(condition: str) -> DataFrame:
+        return rows.join(chosen.where(condition).select(name), name)
+
+    kept = those("copies = 1")
+    if not chosen.where("copies > 1").isEmpty():  # only rows equal in all columns need to be brought together
+        kept = kept.unionByName(those("copies > 1").dropDuplicates([name]))
+    return kept.select(*map(column, docs.columns))
