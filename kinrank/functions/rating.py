@@ -4,11 +4,10 @@ Averaging doubles and rounding afterwards is wrong twice over: the double sum
 of 1.2 and 1.9 is 3.0999999999999996, so its rounded mean is 1.5 instead of
 1.6; and rounding a decimal average that Spark has already rounded to a
 fixed scale can round a second time. Instead the stars are summed exactly as
-decimals, and the rounding is one integer division on the exact sum:
+decimals, and the rounded mean is checked against the exact sum: ``c`` tenths
+are right for the sum ``t`` of ``n`` ratings if
 
-    round_half_up(10 * t / n) = floor((20 * |t| + n) / (2 * n))
-
-with the sign of ``t`` restored afterwards.
+    (2 * c - 1) * n / 20 <= |t| < (2 * c + 1) * n / 20
 """
 
 from __future__ import annotations
@@ -17,27 +16,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-# Stars are summed as decimals with six fractional digits: exact for every
-# rating with up to six decimals and for magnitudes below 10^18.
-STAR_DECIMAL = "decimal(24,6)"
+# Holds every digit of a double between 1 and 10, and sums of 10^11 ratings of any size below the limit.
+_EXACT, _LIMIT = "decimal(26,16)", 1e9
 
 
 def exact_star_sum(stars: Column) -> Column:
-    """Aggregate: the exact sum of ``stars`` as a decimal."""
-    return F.sum(stars.cast(STAR_DECIMAL))
+    """Aggregate: the sum of ``stars`` in two parts, for :func:`half_up_mean`.
+
+    ``exact`` is a decimal sum. Ratings that no sum of decimals could hold
+    (from 10^9 on, infinite ones and NaN) are added up in ``rest`` as doubles.
+    """
+    fits = F.abs(stars) < _LIMIT  # not so for NaN, which Spark puts above all numbers
+    return F.struct(F.sum(F.when(fits, stars).cast(_EXACT)).alias("exact"), F.sum(F.when(~fits, stars)).alias("rest"))
+
 
+def plain_mean(total: Column, count: Column) -> Column:
+    """The mean as a double, not rounded further."""
+    parts = F.coalesce(total["exact"].cast("double") + total["rest"], total["exact"].cast("double"), total["rest"])
+    return parts / count
 
-def half_up_mean(total: Column, count: Column, decimals: int = 1) -> Column:
-    """``total / count`` rounded to ``decimals`` places, halves away from zero.
 
-    ``total`` is an exact decimal sum and ``count`` a positive integer count.
-    The result is a double, e.g. 4.3 for the ratings 5, 4, 4, 4. The floor of
-    the quotient is taken through the exact decimal remainder, so no decimal
-    division ever rounds an intermediate value.
+def half_up_mean(total: Column, count: Column) -> Column:
+    """The mean of ``count`` ratings with the sum ``total``, to one decimal, halves away from zero.
+
+    E.g. 4.3 for the ratings 5, 4, 4, 4. With ratings too large for exact sums
+    the mean of the doubles is rounded instead; with NaN it is NaN.
     """
-    scale = 10 ** decimals
-    n = count.cast("decimal(20,0)")
-    numerator = F.abs(total) * F.lit(2 * scale).cast("decimal(5,0)") + n
-    denominator = n * F.lit(2).cast("decimal(1,0)")
-    whole = (numerator - numerator % denominator) / denominator
-    return (F.signum(total) * whole.cast("double")) / F.lit(float(scale))
+    mean = plain_mean(total, count)
+    near = F.floor(F.abs(mean) * 10 + 0.5)
+    size = F.abs(total["exact"])
+
+    def edge(tenths: Column) -> Column:
+        return (tenths * count).cast("decimal(19,0)") * F.lit("0.05").cast("decimal(2,2)")
+
+    right = near - (size < edge(2 * near - 1)).cast("long") + (size >= edge(2 * near + 1)).cast("long")
+    return F.when(total["rest"].isNull() & (F.abs(mean) < 1e5), F.signum(mean) * right / 10).otherwise(F.round(mean, 1))

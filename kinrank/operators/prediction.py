@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinrank.functions.time import utc_date, utc_midnight
 from kinrank.operators.quality import one_version_per_review
 from kinrank.session import checkpoint_dir
 
 
-TEST_FROM = "2024-10-01 00:00:00"
+TEST_FROM = "2024-10-01"
 
 
 def usable_reviews(reviews: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def usable_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def split_by_time(usable: DataFrame, test_from: str = TEST_FROM) -> tuple[DataFrame, DataFrame]:
-    cut = F.to_timestamp(F.lit(test_from))
+    cut = utc_midnight(F.lit(test_from).cast("date"))
     return usable.where(F.col("reviewed_at") < cut), usable.where(F.col("reviewed_at") >= cut)
 
 
@@ -65,15 +66,16 @@ def rmse(truth: DataFrame, predicted: DataFrame) -> float:
 def choose_regularization(train: DataFrame, validation_months: int = 3) -> tuple[float | None, float]:
     """Pick the grid setting with the lowest error on the last months of the training period."""
     checkpoint_dir(train.sparkSession)
-    last = train.agg(F.max("reviewed_at")).first()[0]
-    cut = F.add_months(F.lit(last), -validation_months)
+    last = train.agg(utc_date(F.max("reviewed_at"))).first()[0]
+    cut = utc_midnight(F.add_months(F.lit(last).cast("date"), -validation_months))
     fit_part, val_part = train.where(F.col("reviewed_at") < cut), train.where(F.col("reviewed_at") >= cut)
     val_part = val_part.checkpoint()
     scores = []
     for user_reg, business_reg in REGULARIZATION_GRID:
         mu, bu, bi = fit_biases(fit_part, user_reg=user_reg, business_reg=business_reg)
-        scores.append((rmse(val_part, predict(val_part, mu, bu, bi)), user_reg, business_reg))
-    _, user_reg, business_reg = min(scores, key=lambda s: s[0])
+        error = rmse(val_part, predict(val_part, mu, bu, bi))
+        scores.append((float("inf") if error is None else error, user_reg, business_reg))
+    _, user_reg, business_reg = min(scores, key=lambda s: s[0])  # without reviews to learn from, the first setting
     return user_reg, business_reg
 
 

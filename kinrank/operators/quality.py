@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinrank.functions.time import utc_date
+
 
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "reviewed_at", "received_at"]
 
@@ -99,7 +101,7 @@ def late_arrivals_per_day(reviews: DataFrame, max_delay_hours: int = 48) -> Data
     """``(received_date, n_rows, n_late, n_unknown)`` per UTC arrival day."""
     delay = micros("received_at") - micros("reviewed_at")
     late = F.col("reviewed_at").isNotNull() & (delay > F.lit(max_delay_hours * 3600 * 1_000_000))
-    return reviews.groupBy(F.to_date("received_at").alias("received_date")).agg(
+    return reviews.groupBy(utc_date(F.col("received_at")).alias("received_date")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(late, 1)).alias("n_late"),
         F.count(F.when(F.col("reviewed_at").isNull(), 1)).alias("n_unknown"),

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinrank.functions.rating import exact_star_sum, half_up_mean
+from kinrank.functions.rating import exact_star_sum, half_up_mean, plain_mean
+from kinrank.functions.time import utc_date
 from kinrank.session import checkpoint_dir, materialize
 
 
@@ -186,7 +187,7 @@ def monthly_area_trend(reviews: DataFrame, businesses: DataFrame, areas: Sequenc
     """
     members = area_memberships(businesses, areas)
     r = trimmed_business(reviews.select("business_id", "stars", "reviewed_at")).where(F.col("reviewed_at").isNotNull())
-    r = r.join(members, "business_id").withColumn("month", F.trunc(F.to_date("reviewed_at"), "month"))
+    r = r.join(members, "business_id").withColumn("month", F.trunc(utc_date(F.col("reviewed_at")), "month"))
     return average_by(r, ["area", "month"], 1).select("area", "month", "n_reviews", "avg_stars")
 
 
@@ -199,7 +200,7 @@ def star_histogram(reviews: DataFrame) -> DataFrame:
 def monthly_trend(reviews: DataFrame) -> DataFrame:
     """``(business_id, month, n_reviews, avg_stars)`` per UTC calendar month of ``reviewed_at``."""
     r = trimmed_business(reviews).where(F.col("reviewed_at").isNotNull())
-    r = r.withColumn("month", F.trunc(F.to_date("reviewed_at"), "month"))
+    r = r.withColumn("month", F.trunc(utc_date(F.col("reviewed_at")), "month"))
     return average_by(r, ["business_id", "month"], 1).select("business_id", "month", "n_reviews", "avg_stars")
 
 
@@ -212,18 +213,18 @@ def rolling_average(reviews: DataFrame, days: int = 90) -> DataFrame:
     """
     r = trimmed_business(reviews).where(
         F.col("business_id").isNotNull() & F.col("stars").isNotNull() & F.col("reviewed_at").isNotNull())
-    daily = r.groupBy("business_id", F.to_date("reviewed_at").alias("day")).agg(
+    daily = r.groupBy("business_id", utc_date(F.col("reviewed_at")).alias("day")).agg(
         exact_star_sum(F.col("stars")).alias("total"), F.count(F.lit(1)).alias("n"))
     daily = daily.withColumn("day_no", F.unix_date("day"))
     w = Window.partitionBy("business_id").orderBy("day_no").rangeBetween(-(days - 1), 0)
     rolled = daily.select(
         "business_id", "day",
         F.sum("n").over(w).alias("n_reviews"),
-        F.sum("total").over(w).alias("total"),
+        F.struct(F.sum("total.exact").over(w).alias("exact"), F.sum("total.rest").over(w).alias("rest")).alias("total"),
     )
     return rolled.select(
         "business_id", "day", F.col("n_reviews").cast("bigint").alias("n_reviews"),
-        (F.col("total").cast("double") / F.col("n_reviews")).alias("avg_stars"))
+        plain_mean(F.col("total"), F.col("n_reviews")).alias("avg_stars"))
 
 
 def prolific_reviewers(reviews: DataFrame, k: int = 20) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinrank.functions.rating import STAR_DECIMAL, half_up_mean
+from kinrank.functions.rating import exact_star_sum, half_up_mean
+from kinrank.functions.time import DAY_MICROS, utc_date
 from kinrank.operators import ratings as rt
 from kinrank.operators.quality import micros
 from kinrank.session import materialize
@@ -20,13 +21,10 @@ from kinrank.streaming.common import (
 )
 
 
-_SUMS = "_total decimal(34,6), _n bigint"
-
-
 def _running_sums(reviews: DataFrame, key) -> DataFrame:
     """Streaming exact sums and counts of stars per key (kept in the state store)."""
     return reviews.groupBy(key).agg(
-        F.sum(F.col("stars").cast(STAR_DECIMAL)).alias("_total"), F.count(F.lit(1)).alias("_n"))
+        exact_star_sum(F.col("stars")).alias("_total"), F.count(F.lit(1)).alias("_n"))
 
 
 def _publish_changelog(base: str, key: str):
@@ -123,10 +121,10 @@ def daily_review_counts_stream(spark: SparkSession, source: str, out: str, check
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch = batch.persist()
-        parts = batch.where("counted").groupBy(F.to_date("reviewed_at").alias("review_date")).agg(
+        parts = batch.where("counted").groupBy(utc_date(F.col("reviewed_at")).alias("review_date")).agg(
             F.count(F.lit(1)).alias("n_reviews"), F.count("stars").alias("n_stars_known"))
         write_batch(parts, f"{base}/partials", batch_id)
-        latest = batch.agg(F.max("received_at").alias("max_received"))
+        latest = batch.agg(F.max(micros("received_at")).alias("max_received"))
         write_batch(latest, f"{base}/arrivals", batch_id)
         batch.unpersist()
         horizon = read_batches(session, f"{base}/arrivals").where(F.col("batch_id") <= batch_id).agg(
@@ -135,7 +133,7 @@ def daily_review_counts_stream(spark: SparkSession, source: str, out: str, check
         if horizon is None:
             final = totals.limit(0)
         else:
-            ends = F.to_timestamp(F.date_add("review_date", 1)) + F.expr(f"INTERVAL {max_delay_hours} HOURS")
+            ends = (F.unix_date("review_date").cast("long") + 1) * DAY_MICROS + max_delay_hours * 3_600_000_000
             final = totals.where(ends <= F.lit(horizon))
         if _exists(session, f"{base}/final"):
             earlier = read_batches(session, f"{base}/final").where(F.col("batch_id") < batch_id)
