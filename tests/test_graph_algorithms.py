@@ -5,6 +5,7 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kinrank.operators import iterative as it
 from kinrank.operators import reach as rc
@@ -140,12 +141,27 @@ def test_triangles(graph):
     assert tr.approx_triangle_count(graph).first()[0] == float(len(tri))
 
 
-def test_sampled_triangle_count_is_close_on_a_dense_graph(spark):
-    rows = [(i, [j for j in range(60) if j != i and (i * j) % 7 != 3]) for i in range(60)]
-    g = spark.createDataFrame(rows, "user_id bigint, friends array<bigint>")
-    exact = tr.triangle_count(g).first()[0]
-    estimates = [tr.approx_triangle_count(g, max_exact_pairs=600, seed=s).first()[0] for s in range(6)]
-    assert abs(np.mean(estimates) - exact) / exact < 0.25
+def test_sampled_triangle_count_is_close(spark, mid_tables):
+    rows = [(i, [j for j in range(300) if j != i and (i * j) % 7 != 3]) for i in range(300)]
+    for g, size in ((spark.createDataFrame(rows, "user_id bigint, friends array<bigint>"), 30),
+                    (spark.read.parquet(f"{mid_tables}/friend_lists.parquet"), 12)):
+        exact = tr.triangle_count(g).first()[0]
+        assert abs(tr.approx_triangle_count(g, group_size=size).first()[0] - exact) < 0.05 * exact
+
+
+def test_long_chains_are_followed_to_their_end(spark):
+    chain = spark.createDataFrame([(i, [i - 1, i + 1]) for i in range(1, 41)], "user_id bigint, friends array<bigint>")
+    assert rows_of(it.hop_distances(chain, 1)) == [(i, abs(i - 1)) for i in range(42)]
+    assert rows_of(it.core_numbers(chain)) == [(i, 1) for i in range(1, 41)]
+
+
+def test_a_hub_is_joined_in_several_tasks(spark):
+    links = spark.range(1, 2_001).select(F.lit(0).cast("bigint").alias("src"), F.col("id").alias("dst"))
+    with it.Links(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))), per_part=100) as spread:
+        state = spark.range(2_001).select(F.col("id").alias("user_id"), (F.col("id") * 2).alias("x"))
+        hub = spread.with_state(state).where("src = 0")
+        assert spread.rows.where("src = 0").select("part").distinct().count() == 20
+        assert hub.count() == 2_000 and spread.with_state(state).where("x != src * 2").isEmpty()
 
 
 def test_two_hop_reach(graph):
