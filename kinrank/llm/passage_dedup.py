@@ -64,7 +64,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     units = map_texts(keyed, "text", ["doc_id", "text_hash"], "digest array<long>, place array<long>", start).select(
         "doc_id", "text_hash", F.inline(F.arrays_zip("digest", "place")))
     here = F.struct("doc_id", "text_hash", "place")
-    first = units.groupBy("digest").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    # A table of its own, so that the join can split the rows of a very frequent unit over several tasks.
+    first = units.groupBy("digest").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop(
+        "n").checkpoint()
     number, words = F.shiftright("place", _WORD_BITS), F.col("place").bitwiseAND(2**_WORD_BITS - 1)
     again = units.join(first, "digest").where(here != F.col("first")).select(
         "doc_id", "text_hash", number.alias("unit"), words.alias("words"), F.col("first.doc_id").alias("first_doc_id")).distinct()
