@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinrank.plans import change_jobs, quality_jobs, rating_jobs, text_jobs
 from kinrank.session import scratch_path
+from kinrank.sources.sinks import read_bucketed
 from kinrank.sources.tables import read_table, table_path
 from kinrank.streaming import reviews as sr
 from kinrank.streaming import tables as stt
@@ -66,7 +67,7 @@ def stream_apply_friend_changes(spark: SparkSession, tables_dir: str) -> DataFra
     base = scratch_path(spark, "stream-friend-changes")
     stt.friend_changes_stream(spark, read_table(spark, tables_dir, "friend_lists"),
                               table_path(tables_dir, "friend_changes"), f"{base}/table", f"{base}/checkpoint")
-    return stt.read_table_state(spark, f"{base}/table")
+    return stt.current_friend_sets(spark, f"{base}/table")
 
 
 STREAM_APPLY_FRIEND_CHANGES_SQL = change_jobs.APPLY_FRIEND_CHANGES_SQL
@@ -77,7 +78,7 @@ def stream_business_updates_upsert(spark: SparkSession, tables_dir: str) -> Data
     base = scratch_path(spark, "stream-business-updates")
     stt.business_updates_stream(spark, read_table(spark, tables_dir, "businesses"),
                                 table_path(tables_dir, "business_updates"), f"{base}/table", f"{base}/checkpoint")
-    return stt.read_table_state(spark, f"{base}/table")
+    return read_bucketed(spark, f"{base}/table")
 
 
 STREAM_BUSINESS_UPDATES_UPSERT_SQL = change_jobs.UPSERT_BUSINESS_UPDATES_SQL
@@ -88,7 +89,7 @@ def stream_top_rated_businesses(spark: SparkSession, tables_dir: str) -> DataFra
     base = scratch_path(spark, "stream-top-rated")
     stt.top_rated_stream(spark, read_table(spark, tables_dir, "businesses"), table_path(tables_dir, "reviews"),
                          f"{base}/published", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/published")
+    return read_bucketed(spark, f"{base}/published")
 
 
 STREAM_TOP_RATED_BUSINESSES_SQL = rating_jobs.TOP_RATED_BUSINESSES_SQL

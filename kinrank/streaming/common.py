@@ -49,10 +49,3 @@ def read_batches(spark: SparkSession, base: str, schema: T.StructType | None = N
     if schema is not None:
         reader = reader.schema(T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())]))
     return reader.parquet(base)
-
-
-def latest_per_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest published version of each key in a batch-keyed changelog."""
-    cols = [c for c in changelog.columns if c != BATCH]
-    best = changelog.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("r"))
-    return best.select("r.*")

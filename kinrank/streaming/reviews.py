@@ -11,13 +11,13 @@ from kinrank.operators import ratings as rt
 from kinrank.operators.quality import micros
 from kinrank.session import materialize
 from kinrank.sources import text_lines as tl
+from kinrank.sources.sinks import read_bucketed, upsert_bucketed
 from kinrank.sources.tables import LINE_FILE, REVIEWS
 from kinrank.streaming.common import (
     read_batches,
     run_until_caught_up,
     stream_of,
     write_batch,
-    latest_per_key,
 )
 
 
@@ -27,11 +27,12 @@ def _running_sums(reviews: DataFrame, key) -> DataFrame:
         exact_star_sum(F.col("stars")).alias("_total"), F.count(F.lit(1)).alias("_n"))
 
 
-def _publish_changelog(base: str, key: str):
+def _publish(table: str, key: str):
+    """Puts the new averages of a batch in place of the old ones in the table of current averages."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(key, half_up_mean(F.col("_total"), F.col("_n")).alias("avg_stars"),
                            F.col("_n").alias("n_reviews"))
-        write_batch(out, base, batch_id)
+        upsert_bucketed(out, table, key)
     return publish
 
 
@@ -39,20 +40,19 @@ def business_average_ratings_stream(spark: SparkSession, source: str, results: s
                                     max_files_per_trigger: int | None = None) -> None:
     """Keep every business's exact rounded average current as review files arrive.
 
-    Updated businesses of each micro-batch are appended to the ``results``
-    changelog; :func:`current_business_averages` reads the newest version.
+    Each micro-batch replaces the averages it changed in the table ``results``,
+    which :func:`current_business_averages` reads.
     """
     r = stream_of(spark, source, REVIEWS, max_files_per_trigger)
     counted = r.select(F.trim("business_id").alias("business_id"), "stars").where(
         F.col("business_id").isNotNull() & F.col("stars").isNotNull())
     writer = _running_sums(counted, "business_id").writeStream.outputMode("update").foreachBatch(
-        _publish_changelog(results, "business_id"))
+        _publish(results, "business_id"))
     run_until_caught_up(writer, checkpoint)
 
 
 def current_business_averages(spark: SparkSession, results: str, min_reviews: int = 2) -> DataFrame:
-    latest = latest_per_key(read_batches(spark, results), ["business_id"])
-    return latest.where(F.col("n_reviews") >= min_reviews).select("business_id", "avg_stars", "n_reviews")
+    return read_bucketed(spark, results).where(F.col("n_reviews") >= min_reviews).select("business_id", "avg_stars", "n_reviews")
 
 
 def user_ratings_in_area_stream(spark: SparkSession, source: str, businesses: DataFrame, results: str,
@@ -64,12 +64,12 @@ def user_ratings_in_area_stream(spark: SparkSession, source: str, businesses: Da
     # The business table is fixed for the stream: its matching ids are computed once and kept.
     kept = rt.reviews_of_businesses(r, materialize(rt.area_business_ids(businesses, area)))
     writer = _running_sums(kept, "user_id").writeStream.outputMode("update").foreachBatch(
-        _publish_changelog(results, "user_id"))
+        _publish(results, "user_id"))
     run_until_caught_up(writer, checkpoint)
 
 
 def current_user_ratings(spark: SparkSession, results: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, results), ["user_id"]).select("user_id", "avg_stars")
+    return read_bucketed(spark, results).select("user_id", "avg_stars")
 
 
 def dedupe_reviews_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,

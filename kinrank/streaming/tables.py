@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from kinrank.functions.rating import exact_star_sum, half_up_mean
 from kinrank.operators import changes as ch
 from kinrank.operators import ratings as rt
-from kinrank.operators.friends import friend_sets
+from kinrank.operators.friends import friend_edges, listed_users
 from kinrank.session import checkpoint_dir, materialize
-from kinrank.sources.sinks import BUCKET, bucket_of, read_bucketed, write_bucketed
+from kinrank.sources.sinks import read_bucketed, table_is_complete, touched_buckets, write_bucketed
 from kinrank.sources.tables import BUSINESS_UPDATES, FRIEND_CHANGES, REVIEWS
 from kinrank.streaming.common import run_until_caught_up, stream_of
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+def _with_all_users(users: DataFrame, edges: DataFrame) -> DataFrame:
+    """One row per listing, and one with a null friend for each user who lists nobody."""
+    return users.select("user_id").join(edges.select("user_id", "friend_id"), "user_id", "left")
 
 
 def friend_changes_stream(spark: SparkSession, friend_lists: DataFrame, source: str, table: str,
@@ -32,23 +31,19 @@ def friend_changes_stream(spark: SparkSession, friend_lists: DataFrame, source:
     current sets of the affected users and rewrites only their buckets.
     """
     checkpoint_dir(spark)
-    if not _table_exists(spark, table):
-        write_bucketed(friend_sets(friend_lists).select("user_id", "friends"), table, "user_id", buckets)
+    if not table_is_complete(spark, table):
+        write_bucketed(_with_all_users(listed_users(friend_lists), friend_edges(friend_lists)), table, "user_id", buckets)
     changes = stream_of(spark, source, FRIEND_CHANGES, max_files_per_trigger).where(
         F.col("friend_id").isNotNull() & (F.col("friend_id") != F.col("user_id")) & F.col("action").isin("add", "remove"))
     decisions = changes.groupBy("user_id", "friend_id").agg(
         F.max_by("action", F.struct("changed_at", "change_id")).alias("action"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         batch = batch.checkpoint()
-        touched = batch.select(bucket_of(F.col("user_id"), buckets).alias(BUCKET)).distinct()
-        current = session.read.parquet(table).join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
-        edges = current.select("user_id", F.explode("friends").alias("friend_id"))
-        merged = ch.changed_edges(edges, batch)
+        current = read_bucketed(batch.sparkSession, table, touched_buckets(batch, "user_id", buckets))
+        merged = ch.changed_edges(current.where("friend_id is not null"), batch)
         users = current.select("user_id").unionByName(batch.select("user_id")).distinct()
-        state = ch.sets_from_edges(users, merged).checkpoint()
-        write_bucketed(state, table, "user_id", buckets, changed_keys=batch.select("user_id"))
+        write_bucketed(_with_all_users(users, merged), table, "user_id", buckets, changed_keys=batch)
 
     run_until_caught_up(decisions.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
@@ -62,7 +57,7 @@ def business_updates_stream(spark: SparkSession, businesses: DataFrame, source:
     decided and rewrites only their buckets.
     """
     checkpoint_dir(spark)
-    if not _table_exists(spark, table):
+    if not table_is_complete(spark, table):
         write_bucketed(rt.distinct_business_rows(businesses), table, "business_id", buckets)
     updates = stream_of(spark, source, BUSINESS_UPDATES, max_files_per_trigger).withColumn(
         "business_id", F.trim("business_id"))
@@ -70,20 +65,19 @@ def business_updates_stream(spark: SparkSession, businesses: DataFrame, source:
         F.max_by(F.struct("op", "address", "categories"), F.struct("updated_at", "update_id")).alias("u"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         decided = batch.select("business_id", "u.op", "u.address", "u.categories").checkpoint()
-        touched = decided.select(bucket_of(F.col("business_id"), buckets).alias(BUCKET)).distinct()
-        current = session.read.parquet(table).join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
+        current = read_bucketed(batch.sparkSession, table, touched_buckets(decided, "business_id", buckets))
         kept = current.join(decided.select("business_id"), "business_id", "left_anti")
         upserts = decided.where(F.col("op") == "upsert").select("business_id", "address", "categories")
-        state = kept.unionByName(upserts).checkpoint()
-        write_bucketed(state, table, "business_id", buckets, changed_keys=decided.select("business_id"))
+        write_bucketed(kept.unionByName(upserts), table, "business_id", buckets, changed_keys=decided)
 
     run_until_caught_up(decisions.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
-def read_table_state(spark: SparkSession, table: str) -> DataFrame:
-    return read_bucketed(spark, table)
+def current_friend_sets(spark: SparkSession, table: str) -> DataFrame:
+    """``(user_id, friends)`` from the listings that :func:`friend_changes_stream` keeps."""
+    rows = read_bucketed(spark, table)
+    return ch.sets_from_edges(rows.select("user_id").distinct(), rows.where("friend_id is not null"))
 
 
 def top_rated_stream(spark: SparkSession, businesses: DataFrame, source: str, published: str, checkpoint: str,
@@ -92,8 +86,8 @@ def top_rated_stream(spark: SparkSession, businesses: DataFrame, source: str, pu
 
     Exact per-business sums live in the state store; each batch receives all
     current sums (complete mode, one row per business), ranks them with a
-    per-task top k, joins the k winners to the business rows and replaces
-    the published table.
+    per-task top k, joins the k winners to the business rows and publishes
+    them as a new version of the table, so that readers always find a list.
     """
     r = stream_of(spark, source, REVIEWS, max_files_per_trigger)
     counted = r.select(F.trim("business_id").alias("business_id"), "stars").where(
@@ -106,7 +100,7 @@ def top_rated_stream(spark: SparkSession, businesses: DataFrame, source: str, pu
     def publish(batch: DataFrame, batch_id: int) -> None:
         avgs = batch.where(F.col("_n") >= min_reviews).select(
             "business_id", half_up_mean(F.col("_total"), F.col("_n")).alias("avg_stars"))
-        rt.with_business_details(rt.top_k_by_rating(avgs, k), details).write.mode("overwrite").parquet(published)
+        write_bucketed(rt.with_business_details(rt.top_k_by_rating(avgs, k), details), published, "business_id", 1)
 
     run_until_caught_up(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 

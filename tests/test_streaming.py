@@ -16,6 +16,7 @@ from kinrank.operators import changes as ch
 from kinrank.operators import quality as q
 from kinrank.operators import ratings as rt
 from kinrank.sources import text_lines as tl
+from kinrank.sources.sinks import read_bucketed
 from kinrank.sources.tables import BUSINESS_UPDATES, FRIEND_CHANGES, LINE_FILE, REVIEWS
 from kinrank.streaming import reviews as sr
 from kinrank.streaming import tables as stt
@@ -128,7 +129,7 @@ def test_friend_changes_stream_equals_batch(spark):
         spark, lists, src, f"{w}/table", f"{w}/ck", buckets=4, max_files_per_trigger=1))
     edges, users = ch.apply_friend_changes(lists, spark.createDataFrame(CHANGE_ROWS, FRIEND_CHANGES))
     expected = ch.sets_from_edges(users, edges)
-    assert rows_of(stt.read_table_state(spark, f"{work}/table")) == rows_of(expected)
+    assert rows_of(stt.current_friend_sets(spark, f"{work}/table")) == rows_of(expected)
     assert rows_of(expected) == [(1, (3, 9)), (2, (1,)), (3, (1,)), (4, ()), (9, ())]
 
 
@@ -149,7 +150,7 @@ def test_business_updates_stream_equals_batch(spark):
     work = run_in_two_starts(spark, UPDATE_ROWS, BUSINESS_UPDATES, [2, 4], lambda src, w: stt.business_updates_stream(
         spark, businesses, src, f"{w}/table", f"{w}/ck", buckets=4, max_files_per_trigger=1))
     expected = ch.apply_business_updates(businesses, spark.createDataFrame(UPDATE_ROWS, BUSINESS_UPDATES))
-    assert rows_of(stt.read_table_state(spark, f"{work}/table")) == rows_of(expected)
+    assert rows_of(read_bucketed(spark, f"{work}/table")) == rows_of(expected)
     assert rows_of(expected) == [("b1", "new addr", "List(a)"), ("b4", "4 Rd", None), ("b9", "9 Main", None)]
 
 
@@ -159,7 +160,7 @@ def test_top_rated_stream_publishes_current_top(spark):
         spark, businesses, src, f"{w}/published", f"{w}/ck", k=2, max_files_per_trigger=1))
     batch = spark.createDataFrame(REVIEW_ROWS, REVIEWS)
     expected = rt.with_business_details(rt.top_k_by_rating(rt.business_averages(batch, 2), 2), businesses)
-    assert rows_of(spark.read.parquet(f"{work}/published")) == rows_of(expected)
+    assert rows_of(read_bucketed(spark, f"{work}/published")) == rows_of(expected)
 
 
 def test_review_lines_stream(spark):
