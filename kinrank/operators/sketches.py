@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrank.operators.friends import friend_edges, out_degrees, shared_ids
@@ -87,32 +87,31 @@ def heavy_hitters(reviews: DataFrame, min_share: float = 0.01, max_error: float
         F.col("share_estimate") >= min_share - max_error)
 
 
-def similar_friend_sets(friend_lists: DataFrame, min_friends: int = 5, threshold: float = 0.5,
-                        bands: int = 30, rows_per_band: int = 3, seed: int = 7) -> DataFrame:
-    """``(user_a, user_b, jaccard)`` for pairs whose friend sets overlap at least ``threshold``.
+def similar_friend_sets(friend_lists: DataFrame, min_friends: int = 5, threshold: float = 0.5) -> DataFrame:
+    """``(user_a, user_b, jaccard)`` for all pairs whose friend sets overlap at least ``threshold``.
 
-    MinHash locality-sensitive hashing: each user's set gets
-    ``bands * rows_per_band`` minimum hashes (one aggregation over the edge
-    list), users sharing all hashes of some band become candidates, and every
-    candidate's exact Jaccard index is computed with the degree-ordered
-    intersection. A pair with Jaccard j is a candidate with probability
-    1 - (1 - j^r)^b: above 99.8% at j = 0.6 with the defaults.
+    Two such sets share at least a ``threshold`` part of each, so that each
+    set's rarest ids, one more than it may lack, already have an id in common.
+    Only these are joined: an id that half of all users list brings nobody
+    together unless it is among the rarest of both. Candidates of compatible
+    size then get their exact Jaccard index with the degree-ordered
+    intersection.
     """
     edges = materialize(friend_edges(friend_lists))
     degrees = out_degrees(edges)
-    members = edges.join(degrees.where(F.col("n_friends") >= min_friends).select("user_id"), "user_id", "left_semi")
-    n_hashes = bands * rows_per_band
-    mins = members.groupBy("user_id").agg(
-        *[F.min(F.xxhash64("friend_id", F.lit(seed + i))).alias(f"h{i}") for i in range(n_hashes)])
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * rows_per_band + j}") for j in range(rows_per_band)]).alias("key"))
-        for b in range(bands)])
-    buckets = mins.select("user_id", F.explode(band_keys).alias("bk")).select("user_id", "bk.band", "bk.key")
-    left = buckets.select(F.col("user_id").alias("user_a"), "band", "key")
-    right = buckets.select(F.col("user_id").alias("user_b"), "band", "key")
-    candidates = left.join(right, ["band", "key"]).where(F.col("user_a") < F.col("user_b")).select(
+    members = edges.join(degrees.where(F.col("n_friends") >= min_friends), "user_id")
+    listed = members.groupBy("friend_id").agg(F.count(F.lit(1)).alias("n_listing"))
+    order = F.row_number().over(Window.partitionBy("user_id").orderBy("n_listing", "friend_id"))
+    rare = members.join(listed.where("n_listing > 1"), "friend_id", "left").withColumn(
+        "n_listing", F.coalesce("n_listing", F.lit(1))).withColumn("place", order).where(
+        (F.col("place") <= F.col("n_friends") - F.ceil(F.col("n_friends") * threshold) + 1) & (F.col("n_listing") > 1))
+    left = rare.select("friend_id", F.col("user_id").alias("user_a"), F.col("n_friends").alias("size_a"))
+    right = rare.select("friend_id", F.col("user_id").alias("user_b"), F.col("n_friends").alias("size_b"))
+    candidates = left.join(right, "friend_id").where(
+        (F.col("user_a") < F.col("user_b")) & (F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold)).select(
         "user_a", "user_b").distinct()
-    inter = shared_ids(candidates, members, degrees).groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("n"))
+    inter = shared_ids(candidates, members.select("user_id", "friend_id"), degrees).groupBy("user_a", "user_b").agg(
+        F.count(F.lit(1)).alias("n"))
     da = degrees.select(F.col("user_id").alias("user_a"), F.col("n_friends").alias("d_a"))
     db = degrees.select(F.col("user_id").alias("user_b"), F.col("n_friends").alias("d_b"))
     scored = inter.join(da, "user_a").join(db, "user_b").select(

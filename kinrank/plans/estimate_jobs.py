@@ -25,7 +25,7 @@ def heavy_hitter_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of users with strongly overlapping friend sets, found by MinHash LSH."""
+    """Pairs of users with strongly overlapping friend sets, found through their rarest common friends."""
     return sk.similar_friend_sets(read_table(spark, tables_dir, "friend_lists"))
 
 

@@ -1,4 +1,4 @@
-"""Session helpers: shared scratch locations and a local session for tests."""
+"""Session helpers: shared scratch locations, intermediate results and cluster settings."""
 
 from __future__ import annotations
 
@@ -36,30 +36,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/kinrank-{label}-{uuid.uuid4().hex}"
 
 
-def local_session(app_name: str = "kinrank", cores: int = 8, checkpoint: str | None = None) -> SparkSession:
-    """A local session configured like the cluster jobs expect (UTC, AQE on, no UI).
-
-    ``checkpoint`` is used only when the session has no checkpoint folder yet.
-    """
-    spark = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(cores))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.driver.memory", "8g")
-        .getOrCreate()
-    )
-    spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint)
-    return spark
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for a plan that reads it in several branches.
 
@@ -94,8 +70,3 @@ CLUSTER_SETTINGS: dict[str, str] = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
-
-
-def shuffle_partitions_for(largest_shuffle_bytes: int, target_bytes: int = 256 << 20) -> int:
-    """Initial ``spark.sql.shuffle.partitions`` so the largest shuffle starts near ``target_bytes`` per partition."""
-    return max(200, -(-largest_shuffle_bytes // target_bytes))

@@ -33,11 +33,6 @@ def pair_list_lines(df: DataFrame, list_col: str = "mutual_friends") -> DataFram
     return df.select(key.alias("key"), F.concat(key, F.lit("\t"), id_list_text(F.col(list_col))).alias("line"))
 
 
-def pair_count_lines(df: DataFrame, count_col: str = "n_mutual") -> DataFrame:
-    key = pair_key(F.col("user_a"), F.col("user_b"))
-    return df.select(key.alias("key"), F.concat(key, F.lit("\t"), F.col(count_col).cast("string")).alias("line"))
-
-
 def keyed_lines(df: DataFrame, key_col: str, *value_cols: str) -> DataFrame:
     """``key<TAB>v1<TAB>v2...``; a null value is written as an empty field."""
     fields = [F.col(key_col).cast("string")] + [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in value_cols]
@@ -80,16 +75,6 @@ def read_pair_lists(spark: SparkSession, path: str, list_col: str = "mutual_frie
     )
 
 
-def read_pair_counts(spark: SparkSession, path: str, count_col: str = "n_mutual") -> DataFrame:
-    fields = F.split(F.col("value"), "\t", 2)
-    key = F.split(F.get(fields, 0), ",", -1)
-    return _read_text(spark, path).select(
-        F.get(key, 0).cast("bigint").alias("user_a"),
-        F.get(key, 1).cast("bigint").alias("user_b"),
-        F.get(fields, 1).cast("bigint").alias(count_col),
-    )
-
-
 def read_keyed_values(spark: SparkSession, path: str, key_col: str, value_col: str) -> DataFrame:
     """Read ``key<TAB>double`` lines; lines without exactly two fields are dropped."""
     fields = F.split(F.col("value"), "\t", -1)
