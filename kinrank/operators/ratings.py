@@ -242,3 +242,25 @@ def prolific_reviewers(reviews: DataFrame, k: int = 20) -> DataFrame:
     return top.join(F.broadcast(nb), "user_id", "left").select(
         F.col("rank").cast("bigint").alias("rank"), "user_id", F.col("n_reviews").cast("bigint").alias("n_reviews"),
         F.coalesce(F.col("n_businesses"), F.lit(0)).cast("bigint").alias("n_businesses"))
+
+
+def category_members(businesses: DataFrame) -> DataFrame:
+    """Distinct ``(business_id, category)`` from texts like ``List(Cafes, Bars)``; other texts name no category."""
+    named = F.when(F.col("categories").startswith("List(") & F.col("categories").endswith(")"),
+                   F.expr("substring(categories, 6, length(categories) - 6)"))
+    return businesses.select(F.trim("business_id").alias("business_id"), F.explode(F.split(named, ",", -1)).alias("category")).select(
+        "business_id", F.trim("category").alias("category")).where("category != ''").distinct()
+
+
+def category_averages(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """``(category, n_businesses, n_reviews, avg_stars)`` over rated reviews.
+
+    Reviews are summed up per business before categories are joined, so that a
+    business with many reviews and categories adds one row per category.
+    """
+    rated = trimmed_business(reviews).where(F.col("business_id").isNotNull() & F.col("stars").isNotNull()).groupBy(
+        "business_id").agg(exact_star_sum(F.col("stars")).alias("total"), F.count(F.lit(1)).alias("n"))
+    per_category = rated.join(category_members(businesses), "business_id").groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_businesses"), F.sum("n").alias("n_reviews"),
+        F.struct(F.sum("total.exact").cast("decimal(36,16)").alias("exact"), F.sum("total.rest").alias("rest")).alias("total"))
+    return per_category.select("category", "n_businesses", "n_reviews", half_up_mean(F.col("total"), F.col("n_reviews")).alias("avg_stars"))

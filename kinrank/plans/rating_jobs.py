@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinrank.operators import affinity
 from kinrank.operators import ratings as rt
-from kinrank.session import checkpoint_dir
+from kinrank.session import checkpoint_dir, scratch_path
 from kinrank.sources import results
 from kinrank.sources.tables import read_table
 
@@ -263,3 +264,54 @@ FROM reviews r JOIN m ON m.business_id = trim(r.business_id)
 WHERE r.stars IS NOT NULL AND r.reviewed_at IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def reload_saved_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save every business's average rating as text lines and read them back typed.
+
+    ``out_dir`` defaults to a fresh folder under the shared checkpoint folder.
+    """
+    out_dir = out_dir or scratch_path(spark, "rating-lines")
+    results.write_lines(results.keyed_lines(business_average_ratings(spark, tables_dir), "business_id", "avg_stars"), out_dir)
+    return results.read_keyed_values(spark, out_dir, "business_id", "avg_stars")
+
+
+RELOAD_SAVED_RATINGS_SQL = f"""
+WITH a AS ({BUSINESS_AVERAGE_RATINGS_SQL})
+SELECT business_id, avg_stars FROM a WHERE NOT regexp_matches(business_id, '[\t\r\n]')
+"""
+
+
+def category_average_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many businesses and reviews each business category has, and its average rating."""
+    return rt.category_averages(_reviews(spark, tables_dir), _businesses(spark, tables_dir))
+
+
+CATEGORY_AVERAGE_RATINGS_SQL = f"""
+WITH c AS (SELECT DISTINCT id, trim(item) AS category
+           FROM (SELECT trim(business_id) AS id, unnest(string_split(categories[6:-2], ',')) AS item FROM businesses
+                 WHERE starts_with(categories, 'List(') AND ends_with(categories, ')')) WHERE trim(item) != '')
+SELECT category, count(DISTINCT id) AS n_businesses, count(*) AS n_reviews, {_mean_sql(f'sum({_MICRO})', 'count(*)')} AS avg_stars
+FROM reviews JOIN c ON c.id = trim(business_id) WHERE stars IS NOT NULL GROUP BY category
+"""
+
+
+def similar_businesses_by_reviewers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each business, the businesses whose reviewers overlap most with its own."""
+    return affinity.similar_businesses(_reviews(spark, tables_dir), k)
+
+
+SIMILAR_BUSINESSES_BY_REVIEWERS_SQL = """
+WITH v AS (SELECT DISTINCT user_id AS u, trim(business_id) AS b FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL),
+s AS (SELECT b, count(*) AS n FROM v GROUP BY b),
+c AS (SELECT x.b AS a, y.b AS b, count(*) AS n FROM v x JOIN v y ON x.u = y.u AND x.b != y.b GROUP BY ALL),
+r AS (SELECT c.a AS business_id, c.b AS similar_id, c.n AS n_common, c.n / (sa.n + sb.n - c.n) AS similarity
+      FROM c JOIN s sa ON sa.b = c.a JOIN s sb ON sb.b = c.b)
+SELECT business_id, row_number() OVER (PARTITION BY business_id ORDER BY similarity DESC, similar_id) AS rank,
+       similar_id, n_common, similarity FROM r QUALIFY rank <= 10
+"""
+
+
+def business_recommendations(spark: SparkSession, tables_dir: str, before: str = "2024-10-01", k: int = 10) -> DataFrame:
+    """Ten businesses that each user is likely to review next, learned from the reviews before a day."""
+    return affinity.suggested_businesses(_reviews(spark, tables_dir), before, k)

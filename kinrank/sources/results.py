@@ -34,7 +34,11 @@ def pair_list_lines(df: DataFrame, list_col: str = "mutual_friends") -> DataFram
 
 
 def keyed_lines(df: DataFrame, key_col: str, *value_cols: str) -> DataFrame:
-    """``key<TAB>v1<TAB>v2...``; a null value is written as an empty field."""
+    """``key<TAB>v1<TAB>v2...``; a null value is written as an empty field.
+
+    Keys that hold a tab or a line end do not fit this form and are left out.
+    """
+    df = df.where(~F.col(key_col).cast("string").rlike("[\t\r\n]"))
     fields = [F.col(key_col).cast("string")] + [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in value_cols]
     return df.select(F.col(key_col).cast("string").alias("key"), F.concat_ws("\t", *fields).alias("line"))
 
