@@ -266,20 +266,24 @@ def friend_recommendations(friend_lists: DataFrame, k: int = 10, max_common_degr
     return recommendations_from_edges(materialize(friend_edges(friend_lists)), k, max_common_degree)
 
 
-def recommendations_from_edges(edges: DataFrame, k: int = 10, max_common_degree: int = 1000) -> DataFrame:
+def recommendations_from_edges(edges: DataFrame, k: int = 10, max_common_degree: int = 1000,
+                               users: DataFrame | None = None) -> DataFrame:
     """Up to ``k`` suggested people per listing user, ranked by common friends.
 
     A common friend of u and v is an id w listed by both whose own list has
     at most ``max_common_degree`` ids (ids without rows qualify). Candidates
     are the listers of such w other than u and u's listed friends. Pairs are
     counted with a partial aggregation, and the per-user top k is a window
-    limit that Spark applies before the shuffle as well as after it.
+    limit that Spark applies before the shuffle as well as after it. With
+    ``users`` (distinct ``user_id``) only these get suggestions.
     """
     degrees = out_degrees(edges)
     ordinary = edges.select(F.col("friend_id").alias("w"), F.col("user_id").alias("lister")).join(
         degrees.where(F.col("n_friends") > max_common_degree).select(F.col("user_id").alias("w")),
         "w", "left_anti")
     left = ordinary.select("w", F.col("lister").alias("user_id"))
+    if users is not None:
+        left = left.join(users, "user_id", "left_semi")
     right = ordinary.select("w", F.col("lister").alias("candidate_id"))
     pairs = left.join(right, "w").where(F.col("user_id") != F.col("candidate_id"))
     counts = pairs.groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("n_mutual"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinrank.operators import iterative as it
 from kinrank.operators import reach as rc
 from kinrank.operators import triangles as tr
+from kinrank.operators.friends import normalize_pairs
 from kinrank.plans.friend_jobs import EDGES_SQL
 from kinrank.sources.tables import read_table
 
@@ -107,3 +108,8 @@ def hop_distance_from_user(spark: SparkSession, tables_dir: str, source: int = S
 def label_propagation_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Communities found by label propagation over mutual friendships."""
     return it.label_propagation(_lists(spark, tables_dir))
+
+
+def friend_chains_of_requested_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shortest chain of friends that connects the two users of each requested pair."""
+    return it.friend_chains(_lists(spark, tables_dir), normalize_pairs(read_table(spark, tables_dir, "pair_requests")))

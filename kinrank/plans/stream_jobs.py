@@ -73,6 +73,17 @@ def stream_apply_friend_changes(spark: SparkSession, tables_dir: str) -> DataFra
 STREAM_APPLY_FRIEND_CHANGES_SQL = change_jobs.APPLY_FRIEND_CHANGES_SQL
 
 
+def stream_friend_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friend suggestions kept current from the friend-change stream."""
+    base = scratch_path(spark, "stream-friend-suggestions")
+    stt.friend_suggestions_stream(spark, read_table(spark, tables_dir, "friend_lists"), table_path(tables_dir, "friend_changes"),
+                                  f"{base}/table", f"{base}/suggestions", f"{base}/checkpoint")
+    return read_bucketed(spark, f"{base}/suggestions")
+
+
+STREAM_FRIEND_SUGGESTIONS_SQL = change_jobs.FRIEND_SUGGESTIONS_AFTER_CHANGES_SQL
+
+
 def stream_business_updates_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The business table kept current from the update stream."""
     base = scratch_path(spark, "stream-business-updates")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrank.functions.rating import exact_star_sum, half_up_mean
 from kinrank.operators import changes as ch
 from kinrank.operators import ratings as rt
-from kinrank.operators.friends import friend_edges, listed_users
+from kinrank.operators.friends import friend_edges, listed_users, recommendations_from_edges
 from kinrank.session import checkpoint_dir, materialize
 from kinrank.sources.sinks import read_bucketed, table_is_complete, touched_buckets, write_bucketed
 from kinrank.sources.tables import BUSINESS_UPDATES, FRIEND_CHANGES, REVIEWS
@@ -21,7 +23,8 @@ def _with_all_users(users: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def friend_changes_stream(spark: SparkSession, friend_lists: DataFrame, source: str, table: str,
-                          checkpoint: str, buckets: int = 64, max_files_per_trigger: int | None = None) -> None:
+                          checkpoint: str, buckets: int = 64, max_files_per_trigger: int | None = None,
+                          after: Callable[[DataFrame], None] | None = None) -> None:
     """Keep the adjacency table at ``table`` current as friend-change files arrive.
 
     The deciding change of every (user, friend) so far -- latest change time,
@@ -29,6 +32,7 @@ def friend_changes_stream(spark: SparkSession, friend_lists: DataFrame, source:
     late, older change never overrides a newer one and redelivered copies
     change nothing. Each micro-batch applies the decisions it updated to the
     current sets of the affected users and rewrites only their buckets.
+    ``after`` is called with the decisions of each batch once they are applied.
     """
     checkpoint_dir(spark)
     if not table_is_complete(spark, table):
@@ -44,10 +48,41 @@ def friend_changes_stream(spark: SparkSession, friend_lists: DataFrame, source:
         merged = ch.changed_edges(current.where("friend_id is not null"), batch)
         users = current.select("user_id").unionByName(batch.select("user_id")).distinct()
         write_bucketed(_with_all_users(users, merged), table, "user_id", buckets, changed_keys=batch)
+        if after:
+            after(batch)
 
     run_until_caught_up(decisions.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
+def friend_suggestions_stream(spark: SparkSession, friend_lists: DataFrame, source: str, table: str, suggestions: str,
+                              checkpoint: str, k: int = 10, max_common_degree: int = 1000,
+                              max_files_per_trigger: int | None = None) -> None:
+    """Keep the friend suggestions at ``suggestions`` current as friend-change files arrive.
+
+    The listings at ``table`` follow the changes as in
+    :func:`friend_changes_stream`. A changed listing of w by u touches u and all
+    who list w; it can also make u's own list too long or short enough to be a
+    common friend, which touches all who list u. Only their suggestions are
+    computed again and replaced. Everything is derived from the decisions so
+    far and the whole listings, so that a replayed batch changes nothing.
+    """
+    def publish(batch: DataFrame) -> None:
+        rows = read_bucketed(batch.sparkSession, table)
+        edges = materialize(rows.where("friend_id is not null"))
+        changed = batch.select(F.explode(F.array("user_id", "friend_id")).alias("friend_id")).distinct()
+        touched = edges.join(changed, "friend_id", "left_semi").select("user_id").unionByName(batch.select("user_id")).distinct().checkpoint()
+        new = recommendations_from_edges(edges, k, max_common_degree, touched)
+        current = read_bucketed(batch.sparkSession, suggestions, touched_buckets(touched, "user_id", 64))
+        state = current.join(touched, "user_id", "left_anti").unionByName(new)
+        write_bucketed(state, suggestions, "user_id", changed_keys=touched)
+        edges.unpersist()
+
+    checkpoint_dir(spark)
+    if not table_is_complete(spark, suggestions):
+        write_bucketed(recommendations_from_edges(materialize(friend_edges(friend_lists)), k, max_common_degree), suggestions, "user_id")
+    friend_changes_stream(spark, friend_lists, source, table, checkpoint, max_files_per_trigger=max_files_per_trigger, after=publish)
+
+
 def business_updates_stream(spark: SparkSession, businesses: DataFrame, source: str, table: str,
                             checkpoint: str, buckets: int = 64, max_files_per_trigger: int | None = None) -> None:
     """Apply business updates and deletions to the table at ``table`` as update files arrive.

@@ -155,6 +155,26 @@ def test_long_chains_are_followed_to_their_end(spark):
     assert rows_of(it.core_numbers(chain)) == [(i, 1) for i in range(1, 41)]
 
 
+def test_friend_chains(spark, graph):
+    near = mutual(sets_of(GRAPH))
+
+    def shortest(a, b):
+        paths = [[a]]
+        while a != b and paths:
+            seen = {p[-1] for p in paths} | set().union(*paths)
+            paths = [[*p, n] for p in paths for n in sorted(near.get(p[-1], ())) if n not in seen]
+            if any(p[-1] == b for p in paths):
+                return min(p for p in paths if p[-1] == b)
+        return [a] if a == b else []
+
+    ids = sorted({u for u, _ in GRAPH} | {77})
+    pairs = [(a, b) for a in ids for b in ids if a <= b]
+    got = it.friend_chains(graph, spark.createDataFrame(pairs, "user_a bigint, user_b bigint")).collect()
+    expected = {(a, b): shortest(a, b) for a, b in pairs}
+    assert {(r["user_a"], r["user_b"]): r["chain"] for r in got} == expected
+    assert all(r["hops"] == (len(r["chain"]) - 1 if r["chain"] else None) for r in got)
+
+
 def test_a_hub_is_joined_in_several_tasks(spark):
     links = spark.range(1, 2_001).select(F.lit(0).cast("bigint").alias("src"), F.col("id").alias("dst"))
     with it.Links(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))), per_part=100) as spread:
