@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from kinrank.functions.rating import exact_star_sum, half_up_mean
 from kinrank.functions.time import DAY_MICROS, utc_date
 from kinrank.operators import ratings as rt
-from kinrank.operators.quality import micros
-from kinrank.session import materialize
+from kinrank.operators.quality import REVIEW_COLUMNS, micros, one_version_per_review
+from kinrank.session import checkpoint_dir, materialize
 from kinrank.sources import text_lines as tl
-from kinrank.sources.sinks import read_bucketed, upsert_bucketed
+from kinrank.sources.sinks import read_bucketed, table_is_complete, touched_buckets, upsert_bucketed
 from kinrank.sources.tables import LINE_FILE, REVIEWS
 from kinrank.streaming.common import (
     read_batches,
@@ -74,32 +74,45 @@ def current_user_ratings(spark: SparkSession, results: str) -> DataFrame:
 
 def dedupe_reviews_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> None:
-    """Pass each review id on once, the first time it arrives; later copies and edits are dropped.
-
-    A streaming aggregate keeps, per id, the micro-batch time it first
-    appeared (``current_timestamp()`` is fixed per micro-batch and restored
-    when a batch is replayed), the time it last appeared and the best row of
-    its first arrival (earliest received, then stars descending, then user,
-    business and written time ascending, nulls last). Each batch emits the
-    ids whose first appearance is that batch, under ``sink/batch_id=<id>``,
-    which a replay overwrites.
+    """Pass each review on once, as it first arrived; later copies and edits are dropped.
+
+    Reviews come in the order of ``received_at``, but rows with the same time
+    may be spread over files and batches. Rows of the latest time so far are
+    therefore held under ``sink/held`` until a later one arrives; then the best
+    row of each id that is new (stars descending, then user, business and
+    written time ascending, nulls last) goes to ``sink/passed``. The table
+    ``sink/seen`` holds the ids passed on and the batch that did it, so that a
+    replayed batch passes on the same rows again, in place of its first try.
     """
-    from kinrank.operators.quality import REVIEW_COLUMNS, review_version_key
-
-    r = stream_of(spark, source, REVIEWS, max_files_per_trigger).withColumn("_seen", F.current_timestamp())
-    firsts = r.groupBy("review_id").agg(
-        F.min("_seen").alias("_first"), F.max("_seen").alias("_last"),
-        F.min_by(F.struct(*REVIEW_COLUMNS), F.struct(F.col("_seen"), review_version_key(newest_first=False))).alias("r"))
+    checkpoint_dir(spark)
+    r, base = stream_of(spark, source, REVIEWS, max_files_per_trigger), sink.rstrip("/")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("_first") == F.col("_last")).select("r.*"), sink, batch_id)
-
-    run_until_caught_up(firsts.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+        session = batch.sparkSession
+        held = f"{base}/held/batch_id={batch_id - 1}"
+        rows = (batch.unionByName(session.read.schema(REVIEWS).parquet(held)) if _exists(session, held) else batch).checkpoint()
+        latest = rows.agg(F.max(micros("received_at"))).first()[0]
+        is_latest = F.coalesce(micros("received_at") == F.lit(latest), F.lit(False))
+        best = one_version_per_review(rows.where(~is_latest), newest_first=False).checkpoint()
+        seen = f"{base}/seen"
+        if table_is_complete(session, seen):
+            earlier = read_bucketed(session, seen, touched_buckets(best, "review_id", 64)).where(F.col("batch") < batch_id)
+            best = best.join(earlier, "review_id", "left_anti").select(*REVIEW_COLUMNS).checkpoint()
+        write_batch(best, f"{base}/passed", batch_id)
+        write_batch(rows.where(is_latest), f"{base}/held", batch_id)
+        upsert_bucketed(best.select("review_id", F.lit(batch_id).cast("bigint").alias("batch")), seen, "review_id")
+
+    run_until_caught_up(r.writeStream.foreachBatch(emit), checkpoint)
 
 
 def first_versions(spark: SparkSession, sink: str) -> DataFrame:
-    """The reviews passed on so far by :func:`dedupe_reviews_stream`."""
-    return read_batches(spark, sink).drop("batch_id")
+    """Every review as first received: those passed on, and the new ones among those still held."""
+    base = sink.rstrip("/")
+    passed = read_batches(spark, f"{base}/passed", REVIEWS).drop("batch_id")
+    held = read_batches(spark, f"{base}/held", REVIEWS)
+    last = held.where(F.col("batch_id") == held.agg(F.max("batch_id")).first()[0]).drop("batch_id")
+    return passed.unionByName(one_version_per_review(last, newest_first=False).join(
+        passed.select("review_id"), "review_id", "left_anti").select(*REVIEW_COLUMNS))
 
 
 def daily_review_counts_stream(spark: SparkSession, source: str, out: str, checkpoint: str,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kinrank.operators import changes as ch
 from kinrank.operators import quality as q
 from kinrank.operators import ratings as rt
+from kinrank.operators.friends import recommendations_from_edges
 from kinrank.sources import text_lines as tl
 from kinrank.sources.sinks import read_bucketed
 from kinrank.sources.tables import BUSINESS_UPDATES, FRIEND_CHANGES, LINE_FILE, REVIEWS
@@ -93,6 +94,26 @@ def test_dedupe_emits_each_id_once(spark):
     assert rows_of(got) == rows_of(expected)
 
 
+def test_dedupe_decides_among_all_rows_of_one_time(spark):
+    rows = [("r1", "u", "b", 2.0, ts(0), ts(1)), ("r1", "u", "b", 5.0, ts(0), ts(1)), ("r1", "u", "b", 4.0, ts(0), ts(1)),
+            ("r2", "u", "b", 1.0, ts(0), ts(2)), ("r1", "u", "b", 3.0, ts(0), ts(3)), ("r2", "u", "b", 3.0, ts(0), ts(3)),
+            ("r3", "u", "b", 3.0, ts(0), ts(3)), ("r3", "u", "b", 4.0, ts(0), ts(3))]
+    work = run_in_two_starts(spark, rows, REVIEWS, [1, 2, 4, 7], lambda src, w: sr.dedupe_reviews_stream(
+        spark, src, f"{w}/sink", f"{w}/ck", max_files_per_trigger=1))
+    got = {r["review_id"]: r["stars"] for r in sr.first_versions(spark, f"{work}/sink").collect()}
+    assert got == {"r1": 5.0, "r2": 1.0, "r3": 4.0}
+    assert {r["review_id"] for r in read_batches(spark, f"{work}/sink/passed").collect()} == {"r1", "r2"}
+
+
+def test_suggestions_follow_the_changes(spark):
+    rows = [(i, [j for j in range(12) if j != i and (i + j) % 3]) for i in range(12)]
+    lists = spark.createDataFrame(rows, "user_id bigint, friends array<bigint>")
+    work = run_in_two_starts(spark, CHANGE_ROWS, FRIEND_CHANGES, [2, 5], lambda src, w: stt.friend_suggestions_stream(
+        spark, lists, src, f"{w}/table", f"{w}/suggestions", f"{w}/ck", max_common_degree=7, max_files_per_trigger=1))
+    edges, _ = ch.apply_friend_changes(lists, spark.createDataFrame(CHANGE_ROWS, FRIEND_CHANGES))
+    assert rows_of(read_bucketed(spark, f"{work}/suggestions")) == rows_of(recommendations_from_edges(edges, max_common_degree=7))
+
+
 def test_daily_counts_finalize_each_day_once(spark):
     work = run_in_two_starts(spark, REVIEW_ROWS, REVIEWS, [4, 7], lambda src, w: sr.daily_review_counts_stream(
         spark, src, f"{w}/out", f"{w}/ck", max_files_per_trigger=1))
