@@ -119,51 +119,39 @@ def daily_review_counts_stream(spark: SparkSession, source: str, out: str, check
                                max_delay_hours: int = 48, max_files_per_trigger: int | None = None) -> None:
     """Count reviews per writing day, dropping rows received over ``max_delay_hours`` late.
 
-    Each micro-batch writes its partial counts (``out/partials``) and its
-    latest arrival time (``out/arrivals``). Reviews arrive in arrival order,
-    so once arrivals pass a day's end by ``max_delay_hours`` no counted row
-    for that day can still come: the day is final and its totals are
-    appended to ``out/final`` exactly once. All writes are keyed by batch id.
+    Running totals per day are streaming state; each batch replaces the days it
+    changed in the table ``out/totals``. Reviews arrive in arrival order, so once
+    arrivals pass a day's end by ``max_delay_hours`` no counted row for that day
+    can still come: the day is final and is appended to ``out/final``, exactly
+    once, under the batch's id.
     """
-    r = stream_of(spark, source, REVIEWS, max_files_per_trigger)
+    checkpoint_dir(spark)
+    r, base = stream_of(spark, source, REVIEWS, max_files_per_trigger), out.rstrip("/")
     delay = micros("received_at") - micros("reviewed_at")
-    flagged = r.select("reviewed_at", "stars", "received_at",
-                       (F.col("reviewed_at").isNotNull() & (delay <= F.lit(max_delay_hours * 3600 * 1_000_000))).alias("counted"))
-    base = out.rstrip("/")
+    counted = F.coalesce(delay <= max_delay_hours * 3_600_000_000, F.lit(False))
+    # A review without a writing time counts for no day, but tells how far arrivals have come.
+    day = utc_date(F.coalesce("reviewed_at", "received_at"))
+    totals = r.groupBy(day.alias("review_date")).agg(
+        F.count(F.when(counted, 1)).alias("n_reviews"), F.count(F.when(counted, F.col("stars"))).alias("n_stars_known"),
+        F.max(micros("received_at")).alias("latest"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch = batch.persist()
-        parts = batch.where("counted").groupBy(utc_date(F.col("reviewed_at")).alias("review_date")).agg(
-            F.count(F.lit(1)).alias("n_reviews"), F.count("stars").alias("n_stars_known"))
-        write_batch(parts, f"{base}/partials", batch_id)
-        latest = batch.agg(F.max(micros("received_at")).alias("max_received"))
-        write_batch(latest, f"{base}/arrivals", batch_id)
-        batch.unpersist()
-        horizon = read_batches(session, f"{base}/arrivals").where(F.col("batch_id") <= batch_id).agg(
-            F.max("max_received")).first()[0]
-        totals = _daily_totals(read_batches(session, f"{base}/partials").where(F.col("batch_id") <= batch_id))
-        if horizon is None:
-            final = totals.limit(0)
-        else:
-            ends = (F.unix_date("review_date").cast("long") + 1) * DAY_MICROS + max_delay_hours * 3_600_000_000
-            final = totals.where(ends <= F.lit(horizon))
+        upsert_bucketed(batch, f"{base}/totals", "review_date", buckets=1)
+        days = read_bucketed(session, f"{base}/totals")
+        end = (F.unix_date("review_date").cast("long") + 1) * DAY_MICROS + max_delay_hours * 3_600_000_000
+        final = days.where((F.col("n_reviews") > 0) & (end <= F.lit(days.agg(F.max("latest")).first()[0]))).drop("latest")
         if _exists(session, f"{base}/final"):
             earlier = read_batches(session, f"{base}/final").where(F.col("batch_id") < batch_id)
             final = final.join(earlier.select("review_date"), "review_date", "left_anti")
         write_batch(final, f"{base}/final", batch_id)
 
-    run_until_caught_up(flagged.writeStream.foreachBatch(per_batch), checkpoint)
-
-
-def _daily_totals(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("review_date").agg(
-        F.sum("n_reviews").cast("bigint").alias("n_reviews"), F.sum("n_stars_known").cast("bigint").alias("n_stars_known"))
+    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
 
 
 def daily_counts(spark: SparkSession, out: str) -> DataFrame:
     """Counts per writing day over everything consumed so far, final or not."""
-    return _daily_totals(read_batches(spark, f"{out.rstrip('/')}/partials"))
+    return read_bucketed(spark, f"{out.rstrip('/')}/totals").where("n_reviews > 0").drop("latest")
 
 
 def finalized_daily_counts(spark: SparkSession, out: str) -> DataFrame:
