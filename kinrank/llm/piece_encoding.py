@@ -20,10 +20,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from kinrank.llm.frames import column, map_texts, numbered
+from kinrank.llm.frames import column, map_texts, numbered, slices
 
 #: Stands for a blank inside pieces.
 BLANK = "▁"
+#: Letters in one index. All arrays grow with it; a text or batch with more distinct words takes several.
+INDEX_LETTERS = 400_000
 #: Letters per key of the index, and bits per letter.
 _PER_KEY, _BITS = 5, 12
 
@@ -152,7 +154,7 @@ def find_edges(p: Pieces, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ranks = rank = _dense(head)
     for k in range(_PER_KEY, reach, _PER_KEY):
         rank = _dense(rank[:n] << 32 | ranks[k:n + k])
-    order = np.argsort(rank[:n])
+    order = np.argsort(rank[:n]).astype(np.int32)
     keys = [head[k:n + k][order] for k in range(0, reach, _PER_KEY)]
 
     def place(wanted: np.ndarray) -> np.ndarray:
@@ -171,7 +173,7 @@ def find_edges(p: Pieces, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     first, last = place(p.low), place(p.high)
     count = last - first
-    return order[np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)], np.repeat(p.ids, count)
+    return order[np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)], np.repeat(p.ids.astype(np.int32), count)
 
 
 def encode_words(p: Pieces, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -193,13 +195,13 @@ def encode_words(p: Pieces, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     depth = offset[where]
     order = np.argsort(depth.astype(np.uint16) if len(depth) and depth.max() < 65_536 else depth, kind="stable")
     where, piece, depth = where[order], piece[order], depth[order]
-    last = np.full(len(codes) + 1, -1)  # the piece with which the encoding up to a position ends
+    last = np.full(len(codes) + 1, -1, np.int32)  # the piece with which the encoding up to a position ends
     cuts = np.searchsorted(depth, np.arange(depth.max() + 2 if len(depth) else 1))
     for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
         start, new = where[a:b], piece[a:b]
         if k:
             before = last[start]
-            key = before * len(p.text) + new
+            key = before.astype(np.int64) * len(p.text) + new
             unique, back = np.unique(key, return_inverse=True)
             fits = stay_apart(p, unique // len(p.text), unique % len(p.text))[back]
             start, new = start[fits], new[fits]
@@ -252,7 +254,9 @@ def encode_texts(p: Pieces, texts: list[str]) -> list[np.ndarray]:
         sizes.append(len(words))
     if not rows:
         return [np.zeros(0, np.int32)] * len(texts)
-    ids, count = encode_words(p, list(number))
+    distinct = list(number)
+    parts = [encode_words(p, distinct[a:b]) for a, b in slices([len(w) + 1 for w in distinct], INDEX_LETTERS)]
+    ids, count = (np.concatenate(x) for x in zip(*parts, strict=True))
     first, word = np.cumsum(count) - count, np.array(rows)
     each = count[word]
     out = ids[np.arange(each.sum()) + np.repeat(first[word] - (np.cumsum(each) - each), each)]
