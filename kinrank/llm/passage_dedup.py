@@ -18,7 +18,8 @@ _CAPITALS = "".join(c for c in map(chr, range(0x590)) if c.isupper())
 #: Units end at line ends, after sentence marks and before words with a capital: a passage falls into the same units
 #: wherever it stands, also in the middle of a sentence.
 _BREAK = re.compile(rf"[^\S\n]*\n\s*|(?<=[.!?])\s+|\s+(?=[{_CAPITALS}])")
-_WORD_BITS = 24
+#: A unit shorter than this is known by the words up to here, so that common short units do not look like copies.
+KEY_WORDS = 8
 
 
 def unit_spans(text: str) -> Iterator[tuple[int, int]]:
@@ -33,21 +34,32 @@ def unit_spans(text: str) -> Iterator[tuple[int, int]]:
 
 
 def unit_digests(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """A digest per unit, blind to case and white space, and its number and words in one integer."""
+    """A digest per unit, blind to case and white space, and its place in the text.
+
+    The digest of a short unit takes in the following ones until it covers
+    ``KEY_WORDS`` words. A place holds, from high to low bits, the unit's number,
+    how many further units its digest covers (3 bits), how many words that are
+    in all (16 bits) and how many the unit has itself (16 bits).
+    """
+    units = [text[start:end].lower().split() for start, end in unit_spans(text)]
     digests, places = [], []
-    for number, (start, end) in enumerate(unit_spans(text)):
-        words = text[start:end].lower().split()
+    for number, own in enumerate(units):
+        words, more = own, 0
+        while len(words) < KEY_WORDS and number + more + 1 < len(units):
+            more += 1
+            words = words + units[number + more]
         digests.append(xxhash.xxh64_intdigest(" ".join(words).encode("utf-8", "replace")))
-        places.append(number << _WORD_BITS | min(len(words), 2**_WORD_BITS - 1))
+        places.append(number << 35 | more << 32 | min(len(words), 0xFFFF) << 16 | min(len(own), 0xFFFF))
     return np.array(digests, np.uint64).view(np.int64), np.array(places, np.int64)
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
     """``(doc_id, text_hash, passages)``: runs of units that occurred before, per document that has any.
 
     A unit repeats if it also stands in a document with a lower id, or earlier
     in its own. Repeating units that follow each other form a passage, which
-    counts from ``min_words`` words on. Passages are ``(first, last, words,
+    counts from ``min_words`` words on; the default finds shared stretches of
+    over 50 words although their ends are cut to whole units. Passages are ``(first, last, words,
     first_doc_id)``: numbers of the first and last unit, and the document where
     the first unit occurred first.
     """
@@ -67,18 +79,21 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     # A table of its own, so that the join can split the rows of a very frequent unit over several tasks.
     first = units.groupBy("digest").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop(
         "n").checkpoint()
-    number, words = F.shiftright("place", _WORD_BITS), F.col("place").bitwiseAND(2**_WORD_BITS - 1)
+    number, more, covered, own = (F.shiftright("place", low).bitwiseAND(mask) for low, mask in (
+        (35, 2**28 - 1), (32, 7), (16, 0xFFFF), (0, 0xFFFF)))
     again = units.join(first, "digest").where(here != F.col("first")).select(
-        "doc_id", "text_hash", number.alias("unit"), words.alias("words"), F.col("first.doc_id").alias("first_doc_id")).distinct()
+        "doc_id", "text_hash", number.alias("unit"), (number + more).alias("until"), covered.alias("covered"), own.alias("words"),
+        F.col("first.doc_id").alias("first_doc_id")).distinct()
     # The windows hold the units of one document.
     run = F.col("unit") - F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("unit"))
     return again.withColumn("run", run).groupBy("doc_id", "text_hash", "run").agg(
-        F.min("unit").alias("first"), F.max("unit").alias("last"), F.sum("words").alias("words"),
+        F.min("unit").alias("first"), F.max("until").alias("last"),
+        (F.sum("words") + F.max_by(F.col("covered") - F.col("words"), "unit")).alias("words"),
         F.min_by("first_doc_id", "unit").alias("first_doc_id")).where(F.col("words") >= min_words).groupBy(
         "doc_id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("first", "last", "words", "first_doc_id"))).alias("passages"))
 
 
-def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
+def without_repeats(docs: DataFrame, min_words: int = 40) -> DataFrame:
     """``(doc_id, text, removed, kept)`` for every document that repeats a passage of an earlier one.
 
     ``text`` is the document without these passages. ``removed`` lists them as
@@ -94,23 +109,25 @@ def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     found = repeated_passages(docs, min_words).withColumnsRenamed({"doc_id": "own_id", "text_hash": "own_hash"})
     hit = keyed.join(found, (F.col("text_hash") == F.col("own_hash")) & F.col("doc_id").eqNullSafe(F.col("own_id")))
 
-    def cut(text: str, passages: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]], list[tuple[int, int]]]:
-        spans = list(unit_spans(text))
-        removed = [(spans[first][0], spans[last][1]) for first, last in passages]
-        edges = [0, *(x for span in removed for x in span), len(text)]
-        kept = [(a, b) for a, b in zip(edges[::2], edges[1::2], strict=True) if a < b]
-        return "".join(text[a:b] for a, b in kept), removed, kept
-
     def run(batches):
+        span = {"start": pa.int64(), "end": pa.int64()}
         for batch in batches:
-            rows = [cut(r["text"], [(p["first"], p["last"]) for p in r["passages"]]) for r in batch.select(["text", "passages"]).to_pylist()]
-            removed = [[{"start": a, "end": b, "first_doc_id": p["first_doc_id"]} for (a, b), p in zip(r[1], own.as_py(), strict=True)]
-                       for r, own in zip(rows, batch.column("passages"), strict=True)]
-            span = {"start": pa.int64(), "end": pa.int64()}
+            texts, removed, kept = [], [], []
+            for row in batch.select(["text", "passages"]).to_pylist():
+                text, units, at = row["text"], list(unit_spans(row["text"])), 0
+                removed.append([])
+                kept.append([])
+                for passage in row["passages"]:
+                    start, end = max(at, units[passage["first"]][0]), units[passage["last"]][1]
+                    if start < end:  # the end of one passage may reach into the next
+                        removed[-1].append({"start": start, "end": end, "first_doc_id": passage["first_doc_id"]})
+                        kept[-1] += [{"start": at, "end": start}] * (at < start)
+                        at = end
+                kept[-1] += [{"start": at, "end": len(text)}] * (at < len(text))
+                texts.append("".join(text[x["start"]:x["end"]] for x in kept[-1]))
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([r[0] for r in rows], pa.string()),
-                pa.array(removed, pa.list_(pa.struct(span | {"first_doc_id": pa.int64()}))),
-                pa.array([[{"start": a, "end": b} for a, b in r[2]] for r in rows], pa.list_(pa.struct(span)))],
+                batch.column("doc_id"), pa.array(texts, pa.string()),
+                pa.array(removed, pa.list_(pa.struct(span | {"first_doc_id": pa.int64()}))), pa.array(kept, pa.list_(pa.struct(span)))],
                 names=["doc_id", "text", "removed", "kept"])
 
     return hit.select("doc_id", "text", "passages").mapInArrow(
