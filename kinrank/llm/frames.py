@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 SLICE_BYTES = 4 << 20
+#: Documents are long rows: this many, not the usual 10,000, go to Python at a time.
+BATCH_ROWS = 1_000
 
 #: The white space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 #: ``bytes.split()`` without arguments splits at exactly these bytes.
@@ -65,7 +67,11 @@ def map_texts(docs: DataFrame, text_col: str, keep: list[str], fields: str,
     list of UTF-8 texts (None for null) into one list or array per field. Texts
     are handed over in slices of about ``SLICE_BYTES``, so memory does not
     follow the size of an Arrow batch. ``fields`` must not clash with ``keep``.
+    The session's Arrow batches are limited to ``BATCH_ROWS`` rows from here on.
     """
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= BATCH_ROWS:
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     columns = list(dict.fromkeys([*keep, text_col]))
     source = numbered(docs.select(*(column(c).cast("string").alias(c) if c == text_col else column(c) for c in columns)))
     added = _parse_datatype_string(fields)
