@@ -269,10 +269,12 @@ GROUP BY 1, 2
 def reload_saved_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save every business's average rating as text lines and read them back typed.
 
+    Ids that hold a tab or a line end do not fit such lines and are left out.
     ``out_dir`` defaults to a fresh folder under the shared checkpoint folder.
     """
     out_dir = out_dir or scratch_path(spark, "rating-lines")
-    results.write_lines(results.keyed_lines(business_average_ratings(spark, tables_dir), "business_id", "avg_stars"), out_dir)
+    fitting = business_average_ratings(spark, tables_dir).where(~F.col("business_id").rlike("[\\t\\r\\n]"))
+    results.write_lines(results.keyed_lines(fitting, "business_id", "avg_stars"), out_dir)
     return results.read_keyed_values(spark, out_dir, "business_id", "avg_stars")
 
 

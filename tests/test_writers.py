@@ -5,7 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from kinrank.plans import change_jobs, quality_jobs
+from kinrank.plans import change_jobs, friend_jobs, quality_jobs, rating_jobs
+from kinrank.sources import results
 from kinrank.sources.sinks import read_bucketed
 from tests.helpers import rows_of
 
@@ -47,3 +48,25 @@ def test_history_and_dedupe_tables(spark, small_tables, scratch):
     quality_jobs.write_deduped_reviews(spark, small_tables, f"{scratch}/reviews")
     deduped = spark.read.parquet(f"{scratch}/reviews")
     assert deduped.count() == deduped.select("review_id").distinct().count()
+
+
+def test_rating_writers(spark, small_tables, scratch):
+    rating_jobs.write_top_rated_businesses(spark, small_tables, f"{scratch}/top")
+    averages = rating_jobs.business_average_ratings(spark, small_tables).drop("n_reviews")
+    assert rows_of(results.read_keyed_values(spark, f"{scratch}/top/average", "business_id", "avg_stars")) == rows_of(averages)
+    winners = {r["business_id"] for r in rating_jobs.top_rated_businesses(spark, small_tables).collect()}
+    assert {r[0].split("\t")[0] for r in spark.read.text(f"{scratch}/top/join").collect()} == winners
+    rating_jobs.write_user_ratings_in_area(spark, small_tables, f"{scratch}/users")
+    users = results.read_keyed_values(spark, f"{scratch}/users", "user_id", "avg_stars")
+    assert rows_of(users) == rows_of(rating_jobs.user_ratings_in_area(spark, small_tables))
+
+
+def test_friend_writers(spark, small_tables, scratch):
+    friend_jobs.write_mutual_friends_of_requested_pairs(spark, small_tables, f"{scratch}/asked")
+    assert rows_of(results.read_pair_lists(spark, f"{scratch}/asked")) == rows_of(
+        friend_jobs.mutual_friends_of_requested_pairs(spark, small_tables))
+    top = rows_of(friend_jobs.write_top_pairs_by_mutual_friends(spark, small_tables, f"{scratch}/pairs").select(
+        "user_a", "user_b", "n_mutual"))
+    assert top == rows_of(friend_jobs.top_pairs_by_mutual_friends(spark, small_tables))
+    lines = [r[0] for r in spark.read.text(f"{scratch}/pairs/top10").collect()]
+    assert sorted(lines) == sorted(f"{a},{b}\t{n}" for a, b, n in top)
