@@ -18,9 +18,16 @@ from kinrank.session import scratch_path
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose text is in one of the collection's languages; texts without letters go."""
+    """Documents whose text is in one of the collection's languages; texts without letters go.
+
+    If no language can be learned, as in a collection without labels, every
+    document that has a letter stays.
+    """
+    labeller = fit_languages(docs)
+    if labeller is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     names = free_name(docs, "lang_pred"), free_name(docs, "lang_score")
-    found = predict_languages(docs, fit_languages(docs), docs.columns, names=names)
+    found = predict_languages(docs, labeller, docs.columns, names=names)
     return found.where(column(names[0]) != UNDETERMINED).drop(*names)
 
 

@@ -1,8 +1,9 @@
 """The stages in a row: columns kept, decisions in effect, odd rows survived."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, in_a_known_language, run
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -26,6 +27,14 @@ def test_every_stage_takes_effect(stages):
     assert encoded.count() == mixed.count() and encoded.where("not round_trip").isEmpty()
 
 
+def test_documents_without_any_label_stay(spark, data_root):
+    tables = f"{data_root}/odd"
+    docs = spark.read.parquet(f"{tables}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = in_a_known_language(spark, docs, tables)
+    assert kept.columns == docs.columns
+    assert kept.count() == sum(any(c.isalpha() for c in r["text"] or "") for r in docs.collect()) > 0
+
+
 def test_whole_run_without_rows(spark, data_root, tmp_path):
     spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert run(spark, str(tmp_path)).count() == 0
