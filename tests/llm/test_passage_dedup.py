@@ -40,5 +40,27 @@ def test_shared_passages_stay_in_the_first_document_only(spark):
     assert found[80][0]["text"].strip() == prose(300, 70)
 
 
+def test_short_copies_and_text_without_blanks(spark):
+    rng = random.Random(4)
+    han = ["".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(n)) for n in (30, 60, 50, 30, 20)]
+    rows = [(1, prose(1, 12)), (2, prose(1, 12)), (3, "One line"), (4, "one  LINE"), (5, "One line more"),
+            (6, f"{han[0]}\u3002{han[1]}\u3002"), (7, f"{han[2]}\u3002{han[1]}\u3002{han[3]}"), (8, f"{han[4]}\n{han[0]}")]
+    found = {r["doc_id"]: r for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: r["text"] for i, r in found.items()} == {2: "", 4: "", 7: f"{han[2]}\u3002{han[3]}"}
+
+
+def test_passages_cut_inside_sentences(spark):
+    source, rows = prose(5, 4_000).split(" "), []
+    for i in range(60):
+        start = 60 * i + i % 7
+        rows.append((i + 1, f"{prose(500 + i, 30)[:-1]} {' '.join(source[start:start + 51])} x {prose(700 + i, 30)}"))
+    docs = spark.createDataFrame([(0, " ".join(source)), *rows], "doc_id long, text string")
+    found = {r["doc_id"]: r["removed"] for r in without_repeats(docs).collect()}
+    for i, text in rows:
+        (span,) = found[i]
+        start = 60 * (i - 1) + (i - 1) % 7
+        assert text[span["start"]:span["end"]] == " ".join(source[start:start + 51]) and span["first_doc_id"] == 0
+
+
 def test_no_rows(spark):
     assert without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
