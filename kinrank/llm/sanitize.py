@@ -1,7 +1,7 @@
 """Personal data in whole texts: fixed patterns, and words that give away what the patterns hide.
 
 A word reveals a protected value (an e-mail address, a phone number) as far as
-seeing the word tells that the value is near. Over the whole collection that is
+seeing the word tells that the value is in the text. Over the whole collection that is
 the pointwise mutual information of word and value, as a share of the value's
 own information content: 1 if the word never occurs without the value, about 0
 for an ordinary word. Everything here is built from Spark's own expressions.
@@ -26,7 +26,7 @@ PATTERNS = {
 #: A character without which a kind cannot occur.
 MARKS = {"email": "@", "ip": ".", "phone": "+"}
 _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})"
-_WORD = r"\p{L}{3,}"
+_WORD = r"\p{L}{2,}"
 _SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string,value:string>>"
 
 
@@ -93,25 +93,57 @@ def _near(text: Column, span: Column, words: int, reach: int = 200) -> Column:
     return F.concat(F.slice(F.reverse(left), 1, words), F.slice(right, 1, words))
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with a line end in place of each span."""
+    def step(done: Column, span: Column) -> Column:
+        part = F.substring(text, done["end"] + 1, F.greatest(span["start"] - done["end"], F.lit(0)))
+        return F.struct(F.greatest(done["end"], span["end"]).alias("end"), F.concat(done["parts"], F.array(part)).alias("parts"))
+
+    return F.aggregate(spans, F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts")), step, lambda done: F.array_join(
+        F.concat(done["parts"], F.array(F.substring(text, done["end"] + 1, F.length(text)))), "\n"))
+
+
+def _surrounded(text: Column, words: int) -> Column:
+    """The different ``(word, near, first)`` of a text: ``near`` stands for up to ``words`` words on each side, ``first`` is 1 once per word."""
+    def pairs(found: Column) -> Column:
+        return F.array_sort(F.array_distinct(F.transform(found, lambda w, i: F.struct(w.alias("word"), F.xxhash64(
+            F.slice(found, F.greatest(i - words, F.lit(0)) + 1, F.least(i, F.lit(words)) + words + 1)).alias("near")))))
+
+    def marked(sorted_pairs: Column) -> Column:
+        return F.transform(sorted_pairs, lambda p, i: F.struct(p["word"].alias("word"), p["near"].alias("near"), F.when(
+            (i > 0) & (F.get(sorted_pairs, i - 1)["word"] == p["word"]), 0).otherwise(1).alias("first")))
+
+    return once(once(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)), pairs), marked)
+
+
 def revealing_words(docs: DataFrame, text_col: str, row_key: Column, words: int, threshold: float, contexts: int) -> DataFrame:
     """``(row_key, general, remove)``: for rows with protected values, patterns of the words that reveal one of them.
 
-    A word counts if it stands near a value in at least ``contexts`` different
-    surroundings, so that copies of one passage are no evidence, and if its
-    share of the value's information reaches ``threshold``. Words with the whole
+    A word counts if it stands near a value, or anywhere in the texts of a value
+    that at least ``contexts`` different texts have. It must do so in at least
+    ``contexts`` different surroundings of ``words`` words on each side, so that
+    copies of one passage are no evidence, and its share of the value's
+    information must reach ``threshold``. Words with the whole
     information are to be removed, the others to be generalised.
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(row_key.alias("row_key"), column(text_col).cast("string").alias("text"))
-    values = with_patterns(texts, F.col("text"), "spans").where(F.size("spans") > 0).select(
-        "row_key", "text", F.explode("spans").alias("span")).select(
-        "row_key", F.concat_ws(":", "span.kind", F.lower("span.value")).alias("value"),
+    protected = with_patterns(texts, F.col("text"), "spans").where(F.size("spans") > 0)
+    values = protected.select("row_key", "text", F.xxhash64("text").alias("text_hash"), F.explode("spans").alias("span")).select(
+        "row_key", "text_hash", F.concat_ws(":", "span.kind", F.lower("span.value")).alias("value"),
         F.array_distinct(_near(F.col("text"), F.col("span"), words)).alias("near")).distinct().checkpoint()
+    often = values.groupBy("value", "text_hash").agg(F.lit(1).alias("x")).groupBy("value").agg(F.count("x").alias("n")).where(
+        F.col("n") >= contexts).select("value")
     total = F.broadcast(docs.agg(F.count(F.lit(1)).alias("n_docs")))  # one row
     per_value = values.groupBy("value", "row_key").agg(F.lit(1).alias("x")).groupBy("value").agg(F.count("x").alias("n_value"))
-    pairs = values.select("value", "near", F.explode("near").alias("word")).groupBy("value", "word", "near").agg(
-        F.count(F.lit(1)).alias("n")).groupBy("value", "word").agg(
-        F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("n_contexts")).where(F.col("n_contexts") >= contexts)
+    rows = values.join(often, "value", "left_semi").groupBy("row_key").agg(F.collect_set("value").alias("values")).checkpoint()
+    words_of = protected.join(rows, "row_key").dropDuplicates(["row_key"]).select(
+        "values", F.explode(_surrounded(_without(F.col("text"), F.col("spans")), words)).alias("at"))
+    beside = values.select("value", "near", F.explode("near").alias("word")).groupBy("value", "word", "near").agg(F.count(F.lit(1)).alias("n"))
+    anywhere = words_of.select(F.explode("values").alias("value"), "at.*").groupBy("value", "word", "near").agg(F.sum("first").alias("n"))
+    enough = [found.groupBy("value", "word").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("n_contexts")).where(
+        F.col("n_contexts") >= contexts).drop("n_contexts") for found in (beside, anywhere)]
+    pairs = enough[0].unionByName(enough[1]).groupBy("value", "word").agg(F.max("n_both").alias("n_both"))
     per_word = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
     share = 1 + F.log(F.least(F.col("n_both") / F.col("n_word"), F.lit(1.0))) / F.log(

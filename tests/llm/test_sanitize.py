@@ -94,5 +94,17 @@ def test_words_that_reveal_a_value_are_found(letters):
             assert kinds == [] and r["clean"] == r["text"]
 
 
+def test_names_far_from_the_value_are_found(spark):
+    # Invented letters: the greeting names Quillon Xu, the footer far below holds the address.
+    filler = " ".join(f"{a}{b}" for a in ("ka", "lo", "mi", "nu") for b in ("ras", "tev", "pol", "dun", "sig")) + " "
+    starts = ["Dear {} thanks", "Hello {} we met", "For {} only", "Hi {} how goes", "To {} with joy"]
+    common = "Dear Hello For Hi To thanks we met only how goes with joy write to soon " + filler
+    rows = [(i, f"{s.format('Quillon Xu')} {filler * 3} write to q.m@x.example soon") for i, s in enumerate(starts)]
+    rows += [(100 + i, f"{common} {i}") for i in range(60)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "found").collect()
+    for r in found:
+        assert {s["value"] for s in r["found"]} == ({"Quillon", "Xu", "q.m@x.example"} if r["doc_id"] < 100 else set())
+
+
 def test_no_rows(spark):
     assert span_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
