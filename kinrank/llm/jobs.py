@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kinrank.llm.embedding_dedup import near_vectors
@@ -13,7 +15,9 @@ from kinrank.llm.piece_encoding import encode_documents, load_pieces
 from kinrank.llm.quality import fit_quality, judge_quality
 from kinrank.llm.sanitize import span_report
 from kinrank.llm.simhash import near_duplicates
+from kinrank.llm.token_counts import count_tokens
 from kinrank.llm.url_filter import judge_urls
+from kinrank.session import scratch_path
 
 
 def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,3 +70,14 @@ def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents carry which licence notice, and where."""
     return find_licences(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def token_counts(spark: SparkSession, tables: str, model_file: str | None = None, counts_dir: str | None = None) -> DataFrame:
+    """The number of tokens of every document, and which ones exceed a context of 1,024 tokens.
+
+    By default with ``byte_bpe_50k.json`` of the folder that TOKENIZER_DIR names, and
+    with a table of counts that begins empty. Name a ``counts_dir`` to keep the table.
+    """
+    return count_tokens(spark.read.parquet(f"{tables}/documents.parquet"),
+                        model_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+                        counts_dir or scratch_path(spark, "token-counts"))
