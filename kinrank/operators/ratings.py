@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from kinrank.functions.rating import exact_star_sum, half_up_mean, plain_mean
 from kinrank.functions.time import utc_date
-from kinrank.session import checkpoint_dir, materialize
+from kinrank.operators.ordering import numbered_in_order
+from kinrank.session import materialize
 
 
 AREA = "Palo Alto"
@@ -66,27 +67,10 @@ def user_averages(reviews: DataFrame) -> DataFrame:
 
 
 def rank_by_rating(averages: DataFrame) -> DataFrame:
-    """Number every business by ``avg_stars`` descending, ties by id: ``(position, business_id, avg_stars)``.
-
-    A gap-free numbering needs one global order, taken without funnelling
-    rows through one task: a range-partitioned sort is checkpointed (so every
-    row keeps its partition), each row's index within its partition comes
-    from ``monotonically_increasing_id`` (partition id in the high bits), and
-    each partition's offset is a running sum over a table of per-partition
-    counts, one row per partition.
-    """
-    checkpoint_dir(averages.sparkSession)
-    ordered = averages.select("business_id", "avg_stars").orderBy(F.desc("avg_stars"), "business_id")
-    tagged = ordered.select(
-        "business_id", "avg_stars", F.spark_partition_id().alias("part"),
-        F.monotonically_increasing_id().alias("mono")).checkpoint()
-    sizes = tagged.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
-    offsets = sizes.select(
-        "part", (F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))).alias("offset"))
-    local = F.col("mono") - F.shiftleft(F.col("part").cast("bigint"), 33)
-    return tagged.join(F.broadcast(offsets), "part").select(
-        (F.coalesce(F.col("offset"), F.lit(0)) + local + 1).cast("bigint").alias("position"),
-        "business_id", "avg_stars")
+    """Number every business by ``avg_stars`` descending, ties by id: ``(position, business_id, avg_stars)``."""
+    order = [F.desc("avg_stars"), F.col("business_id")]
+    return numbered_in_order(averages.select("business_id", "avg_stars"), order, "position").select(
+        "position", "business_id", "avg_stars")
 
 
 def top_k_by_rating(averages: DataFrame, k: int = 10) -> DataFrame:
