@@ -14,6 +14,7 @@ from kinrank.llm.passage_dedup import without_repeats
 from kinrank.llm.piece_encoding import encode_documents, load_pieces
 from kinrank.llm.quality import fit_quality, judge_quality
 from kinrank.llm.sanitize import span_report
+from kinrank.llm.resampling import resample
 from kinrank.llm.simhash import near_duplicates
 from kinrank.llm.token_counts import count_tokens
 from kinrank.llm.url_filter import judge_urls
@@ -81,3 +82,8 @@ def token_counts(spark: SparkSession, tables: str, model_file: str | None = None
     return count_tokens(spark.read.parquet(f"{tables}/documents.parquet"),
                         model_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
                         counts_dir or scratch_path(spark, "token-counts"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are distributed like those of the benchmark texts."""
+    return resample(*(spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "benchmark")))

@@ -23,10 +23,16 @@ from kinrank.llm.frames import column, map_texts
 from kinrank.session import checkpoint_dir
 
 COUNTS = "digest binary, n_tokens long, tokenizer string"
-#: Letters that are encoded at a time where a text can be cut.
+#: Letters of a text that are split into words at a time.
 PART_LETTERS = 100_000
-#: A blank between two letters or digits, where byte-level tokenizers always begin a new token.
+#: Words whose counts a task remembers.
+KNOWN_WORDS = 400_000
+#: A blank between two letters or digits.
 _CUT = re.compile(r"(?<=\w) (?=\w)")
+#: White space and the word that follows. Byte-level tokenizers never join a word to white space behind it.
+_WORD = re.compile(r"\s*\S+|\s+", re.ASCII)
+#: White space that the pattern above takes for letters.
+_RARE_SPACE = re.compile(r"[^\S \t\n\r\f\v]")
 
 
 def parts(text: str, size: int = PART_LETTERS) -> Iterator[str]:
@@ -38,12 +44,17 @@ def parts(text: str, size: int = PART_LETTERS) -> Iterator[str]:
     yield text[start:]
 
 
+def words(text: str) -> list[str]:
+    """``text`` cut before white space, or as a whole where it holds a rare kind of white space."""
+    return [text] if _RARE_SPACE.search(text) else _WORD.findall(text)
+
+
 def _can_be_cut(settings: dict) -> bool:
-    """Whether the parts of a text have as many tokens as the whole: no step looks past a blank between words."""
+    """Whether the words of a text have as many tokens as the whole: no step looks from a word to white space behind it."""
     first = settings.get("pre_tokenizer") or {}
     return (settings.get("normalizer") is None and first.get("type") == "ByteLevel" and first.get("use_regex", True)
             and not first.get("add_prefix_space") and not any(
-                t["lstrip"] or t["rstrip"] or " " in t["content"] for t in settings.get("added_tokens", ())))
+                t["lstrip"] or t["rstrip"] or t["content"].split() != [t["content"]] for t in settings.get("added_tokens", ())))
 
 
 def token_counter(model_file: str) -> tuple[str, Callable[[], Callable[[list[bytes | None]], list]]]:
@@ -68,11 +79,23 @@ def token_counter(model_file: str) -> tuple[str, Callable[[], Callable[[list[byt
         model = tokenizers.Tokenizer.from_buffer(data)
         model.no_truncation()
         model.no_padding()
-        cut = parts if _can_be_cut(json.loads(data)) else lambda text: [text]
-
-        def count(text: str) -> int:
-            return sum(len(model.encode_batch_fast([part], add_special_tokens=False)[0]) for part in cut(text))
-
+        known: dict[str, int] = {}
+
+        def encode(texts: list[str]) -> Iterator[int]:
+            return map(len, model.encode_batch_fast(texts, add_special_tokens=False))
+
+        def by_word(text: str) -> int:
+            total = 0
+            for part in parts(text):
+                found = words(part)
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
+                new = [word for word in set(found) if word not in known]
+                known.update(zip(new, encode(new), strict=True))
+                total += sum(map(known.__getitem__, found))
+            return total
+
+        count = by_word if _can_be_cut(json.loads(data)) else lambda text: next(encode([text]))
         return lambda texts: [[count((t or b"").decode("utf-8", "replace")) for t in texts]]
 
     return version, start_pieces if in_pieces else start
@@ -90,8 +113,9 @@ def count_tokens(docs: DataFrame, model_file: str, counts_dir: str, keep: tuple[
     ``keep`` should tell rows apart: of equal texts, one row's is encoded, or
     each row's where ``keep`` is equal too. Other columns are not read.
 
-    Texts are not moved when at most ``broadcast_rows`` digests are missing;
-    these are sent to every task. Otherwise each text is shuffled once.
+    Where few texts are new, at most ``broadcast_rows`` and a tenth of all, their
+    digests are sent to every task and no text moves. Otherwise each text is
+    shuffled once.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -109,7 +133,8 @@ def count_tokens(docs: DataFrame, model_file: str, counts_dir: str, keep: tuple[
     missing = rows.groupBy("digest").agg(F.min("place").alias("place")).join(stored(), "digest", "left_anti").checkpoint()
     n_missing = missing.count()
     if n_missing:
-        missing = F.broadcast(missing) if n_missing <= broadcast_rows else missing.hint("shuffle_hash")
+        few = n_missing <= min(broadcast_rows, rows.count() / 10)
+        missing = F.broadcast(missing) if few else missing.hint("shuffle_hash")
         new = map_texts(texts.join(missing, ["digest", "place"], "left_semi"), "text", ["digest"], "n_tokens long", start)
         new.withColumn("tokenizer", F.lit(version)).write.mode("append").partitionBy("tokenizer").parquet(counts_dir)
     # Runs at the same time may have stored a count twice. Written before the join, so that a frequent text's rows can be split.

@@ -35,16 +35,15 @@ def plain_count(name: str, text: str | None) -> int:
 def texts() -> list[str | None]:
     rng = random.Random(4)
     odd = [None, "", " ", "\n\n  \t x", "it's  we'll 'd", "<|endoftext|> a <|endoftext|>", "日本語 の 文章", "é́ ü\x00\x1c a",
-           "word " * 30_000, "x" * 3_000, "👩‍👩‍👧 " * 50]
-    return odd + ["".join(rng.choices("ab é9.' \n\t<|", k=rng.randrange(400))) for _ in range(60)]
+           "word " * 30_000, "x" * 3_000, "a\u00a0  b\x1c \u2003 c\x85\n d", "a \x0b\x0c b  \r\n\r\n  c", "👩‍👩‍👧 " * 50]
+    return odd + ["".join(rng.choices("ab é9.' \n\t<|\u00a0_", k=rng.randrange(400))) for _ in range(60)]
 
 
 @pytest.mark.parametrize("name", FILES)
-@pytest.mark.parametrize("broadcast_rows", [1_000, 0])
-def test_counts_equal_the_library(spark, scratch, name, broadcast_rows):
+def test_counts_equal_the_library(spark, scratch, name):
     rows = [(i, t, "x", {"a": 1}) for i, t in enumerate(texts())]
     docs = spark.createDataFrame([*rows, *rows[:9], (None, "it's", "y", None)], SCHEMA)
-    found = count_tokens(docs, path(name), f"{scratch}/counts", limit=20, broadcast_rows=broadcast_rows).collect()
+    found = count_tokens(docs, path(name), f"{scratch}/counts", limit=20).collect()
     expected = [(r[0], len((r[1] or "").encode()), n, n > 20) for r in docs.collect() for n in [plain_count(name, r[1])]]
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
 
