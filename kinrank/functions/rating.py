@@ -14,20 +14,28 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 
 # Holds every digit of a double between 1 and 10, and sums of 10^11 ratings of any size below the limit.
 _EXACT, _LIMIT = "decimal(26,16)", 1e9
 
 
-def exact_star_sum(stars: Column) -> Column:
-    """Aggregate: the sum of ``stars`` in two parts, for :func:`half_up_mean`.
+def exact_star_sum(stars: Column, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the sum of ``stars`` in two parts, for :func:`half_up_mean`; of a window if ``over`` is given.
 
     ``exact`` is a decimal sum. Ratings that no sum of decimals could hold
     (from 10^9 on, infinite ones and NaN) are added up in ``rest`` as doubles.
     """
     fits = F.abs(stars) < _LIMIT  # not so for NaN, which Spark puts above all numbers
-    return F.struct(F.sum(F.when(fits, stars).cast(_EXACT)).alias("exact"), F.sum(F.when(~fits, stars)).alias("rest"))
+    parts = F.sum(F.when(fits, stars).cast(_EXACT)), F.sum(F.when(~fits, stars))
+    return F.struct(*((part.over(over) if over else part).alias(name) for part, name in zip(parts, ("exact", "rest"), strict=True)))
+
+
+def added_star_sums(a: Column, b: Column) -> Column:
+    """The sum of two results of :func:`exact_star_sum`."""
+    return F.struct(*(F.coalesce(a[part] + b[part], a[part], b[part]).cast(kind).alias(part)
+                      for part, kind in (("exact", "decimal(36,16)"), ("rest", "double"))))
 
 
 def plain_mean(total: Column, count: Column) -> Column:

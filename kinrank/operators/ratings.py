@@ -248,3 +248,31 @@ def category_averages(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_businesses"), F.sum("n").alias("n_reviews"),
         F.struct(F.sum("total.exact").cast("decimal(36,16)").alias("exact"), F.sum("total.rest").alias("rest")).alias("total"))
     return per_category.select("category", "n_businesses", "n_reviews", half_up_mean(F.col("total"), F.col("n_reviews")).alias("avg_stars"))
+
+
+def rating_report(reviews: DataFrame, businesses: DataFrame, areas: Sequence[str] = AREAS) -> DataFrame:
+    """``(area, category, month, n_reviews, avg_stars)`` with all subtotals; a null stands for all.
+
+    Reviews are summed up per business and month first. A business then adds
+    its months once to each of its areas and to all areas, and so for its
+    categories, so that a review counts once in every row however many areas,
+    categories or business rows lead to it.
+    """
+    counted = trimmed_business(reviews).where(
+        F.col("business_id").isNotNull() & F.col("stars").isNotNull() & F.col("reviewed_at").isNotNull())
+    months = counted.groupBy("business_id", F.trunc(utc_date(F.col("reviewed_at")), "month").alias("month")).agg(
+        exact_star_sum(F.col("stars")).alias("total"), F.count(F.lit(1)).alias("n"))
+
+    def per_business(members: DataFrame, name: str) -> DataFrame:
+        return members.groupBy("business_id").agg(F.collect_set(name).alias(name))
+
+    def each(name: str) -> Column:
+        return F.explode(F.concat(F.coalesce(F.col(name), F.array().cast("array<string>")), F.array(F.lit(None).cast("string")))).alias(name)
+
+    rows = months.join(per_business(area_memberships(businesses, areas), "area"), "business_id", "left").join(
+        per_business(category_members(businesses), "category"), "business_id", "left")
+    rows = rows.select("month", "total", "n", "category", each("area")).select("month", "total", "n", "area", each("category"))
+    sums = rows.groupingSets([["area", "category", "month"], ["area", "category"]], "area", "category", "month").agg(
+        F.sum("n").alias("n_reviews"),
+        F.struct(F.sum("total.exact").cast("decimal(36,16)").alias("exact"), F.sum("total.rest").alias("rest")).alias("total"))
+    return sums.select("area", "category", "month", "n_reviews", half_up_mean(F.col("total"), F.col("n_reviews")).alias("avg_stars"))
