@@ -8,15 +8,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from kinrank.llm.frames import column, meeting_cells, numbered
 from kinrank.operators.components import component_roots
 
 #: Vectors of one cell and label that are compared in one task; more are dealt into parts of this size.
-CELL_ROWS = 4_000
-#: A vector joins up to so many cells, those whose centre is at most so much further away, as a cosine, than the nearest.
-CELLS, MARGIN = 8, 0.2
+CELL_ROWS = 10_000
+#: The share of near pairs among the fitted vectors that cells may part.
+PARTED = 0.001
 
 
 def unit(x: np.ndarray) -> np.ndarray:
@@ -39,12 +39,36 @@ def spherical_centres(x: np.ndarray, k: int, rounds: int = 12, seed: int = 1) ->
     return centres
 
 
-def nearest_cells(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Up to ``CELLS`` cells per row, ascending, with -1 in place of missing ones."""
+def distances(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centre of each row, and how far the row is from where each other centre would be nearer.
+
+    What lies between two centres is nearest to the one on its side of the plane
+    halfway; the distance to that plane is the least way to the other's cell.
+    """
     cosine = x @ centres.T
-    best = np.argsort(-cosine, axis=1, kind="stable")[:, :CELLS]
-    value = np.take_along_axis(cosine, best, axis=1)
-    return np.sort(np.where(value >= value[:, :1] - MARGIN, best, -1), axis=1)
+    home = cosine.argmax(axis=1)
+    between = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 1e-12))
+    return home, (cosine.max(axis=1, keepdims=True) - cosine) / between
+
+
+def reach(x: np.ndarray, centres: np.ndarray, threshold: float, block: int = 256) -> float:
+    """How far vectors look for partners: as far as nearly all near pairs among ``x`` need, within what any pair can need.
+
+    At least three standard deviations of the step to a partner in any one
+    direction, if partners lie in all directions alike.
+    """
+    farthest = (1 - threshold ** 2) ** 0.5
+    home = np.concatenate([distances(x[i:i + block], centres)[0] for i in range(0, len(x), block)])
+    needed, pairs = np.zeros(1_000, np.int64), 0
+    for i in range(0, len(x), block):
+        near = x[i:i + block] @ x.T >= threshold
+        pairs += int(near.sum()) - len(near)
+        a, b = np.nonzero(near & (home[i:i + block, None] > home))
+        way = distances(x[i:i + block], centres)[1][a, home[b]]
+        needed += np.histogram(np.minimum(way, farthest), 1_000, (0, farthest))[0]
+    parted = np.append(np.cumsum(needed[::-1])[::-1], 0)  # pairs that need at least so many thousandths of the farthest
+    enough = np.argmax(parted <= PARTED * pairs / 2) / 1_000 * farthest
+    return min(farthest, max(enough, 3 * farthest / x.shape[1] ** 0.5))
 
 
 def joins(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -62,35 +86,32 @@ def joins(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.n
         yield high, low[first]
 
 
-def compare_cell(cell: int, x: np.ndarray, size: np.ndarray, cells: np.ndarray, own: np.ndarray, other: np.ndarray,
-                 threshold: float, block: int = 128) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+def compare_cell(x: np.ndarray, size: np.ndarray, at_home: np.ndarray, own: np.ndarray, other: np.ndarray, threshold: float,
+                 block: int = 128) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """Linked vectors per row, and links that join linked rows, among rows ``own`` against rows ``other``.
 
-    Rows may meet in several cells; their link counts in the lowest of these.
+    Two visitors of a cell meet elsewhere, in the home of one of them.
     """
     linked, root, u, v = np.zeros(len(x), np.int64), np.arange(len(x)), [], []
     same = own is other
-    for at in range(0, len(own), block):
-        rows = own[at:at + block]
-        columns = other[at:] if same else other
-        a, b = np.nonzero(x[rows] @ x[columns].T >= threshold)
-        a, b = rows[a], columns[b]
-        if same:
-            a, b = a[a < b], b[a < b]
-        lower = np.zeros(len(a), bool)
-        for k in range(cells.shape[1]):
-            c = cells[a, k]
-            lower |= (c >= 0) & (c < cell) & (cells[b] == c[:, None]).any(axis=1)
-        a, b = a[~lower], b[~lower]
-        linked += np.bincount(a, size[b], len(x)).astype(np.int64) + np.bincount(b, size[a], len(x)).astype(np.int64)
-        for high, low in joins(root, a, b):
-            u.append(high)
-            v.append(low)
+    home, away = own[at_home[own]], own[~at_home[own]]
+    for rows, others in ((home, other), (away, [][:0] if same else other[at_home[other]])):
+        for at in range(0, len(rows) if len(others) else 0, block):
+            part = rows[at:at + block]
+            a, b = np.nonzero(x[part] @ x[others].T >= threshold)
+            a, b = part[a], others[b]
+            if same:
+                once = (a < b) | ~at_home[b]
+                a, b = a[once], b[once]
+            linked += np.bincount(a, size[b], len(x)).astype(np.int64) + np.bincount(b, size[a], len(x)).astype(np.int64)
+            for high, low in joins(root, a, b):
+                u.append(high)
+                v.append(low)
     return linked, u, v
 
 
 def near_vectors(embeddings: DataFrame, threshold: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding",
-                 label_col: str = "label", fit_rows: int = 20_000, cell_rows: int = CELL_ROWS) -> DataFrame:
+                 label_col: str = "label", fit_rows: int = 20_000, cell_rows: int = CELL_ROWS, cells: int | None = None) -> DataFrame:
     """``(id, n_links, component_id, kept)`` for every row of ``embeddings``.
 
     Vectors of one label and length are linked if their cosine is at least
@@ -100,8 +121,13 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.93, id_col: str = "
     null or non-finite components, and those without a label, link with nothing.
     Equal vectors are compared once and counted as often as they occur. A row
     with a null id is linked too; if it reaches no id, its component is null and
-    it is kept. Cells are fitted to at most ``fit_rows`` vectors and then take
-    all of them; a pair is missed only if its vectors share none of their cells.
+    it is kept.
+
+    Each vector has a home, the cell of its nearest centre, and visits every
+    other cell of lower number that may hold a partner (see :func:`reach`),
+    however many these are. A dense group may span many cells; its vectors then
+    visit all of them. ``cells``, by default the root of a fiftieth of the
+    vectors, and the reach are fitted to at most ``fit_rows`` vectors.
     """
     spark = embeddings.sparkSession
     vector = column(vector_col)
@@ -117,38 +143,39 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.93, id_col: str = "
     n = classes.count()
     share = min(1.0, fit_rows / max(n, 1))
     sample = classes.where(F.pmod("h1", F.lit(1_000_003)) < share * 1_000_003).select("h1", "vector").toPandas().sort_values("h1")
-    centres = {}
+    fitted = {}
     for length, part in sample.groupby(sample["vector"].map(len)):
         x = unit(np.stack(part["vector"].to_numpy()))
-        centres[length] = spherical_centres(x, min(len(x), max(1, round((n / 50) ** 0.5))))
+        centres = spherical_centres(x, min(len(x), cells or max(1, round((n / 50) ** 0.5))))
+        fitted[length] = centres, reach(x, centres, threshold)
 
     def cells_of(batches):
         for batch in batches:
             vectors = batch.column(batch.num_columns - 1)
             lengths = vectors.value_lengths().to_numpy()
-            cells = np.full((batch.num_rows, CELLS), -1, np.int32)
-            cells[:, -1] = 0
-            for length in np.unique(lengths):
-                own = np.flatnonzero(lengths == length)
-                if length in centres:
-                    found = nearest_cells(unit(vectors.take(pa.array(own)).flatten().to_numpy().reshape(-1, length)), centres[length])
-                    cells[own] = -1
-                    cells[own, -found.shape[1]:] = found
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.FixedSizeListArray.from_arrays(
-                pa.array(cells.ravel()), CELLS).cast(pa.list_(pa.int32()))], names=[*batch.schema.names, "cells"])
+            for start in range(0, batch.num_rows, 1_000):
+                own = np.arange(start, min(start + 1_000, batch.num_rows))
+                for length in np.unique(lengths[own]):
+                    rows = own[lengths[own] == length]
+                    home, row, cell = np.zeros(len(rows), int), np.arange(len(rows)), np.zeros(len(rows), int)
+                    if length in fitted:  # a rare length may be missing in the sample; it has one cell
+                        centres, far = fitted[length]
+                        home, way = distances(unit(vectors.take(pa.array(rows)).flatten().to_numpy().reshape(-1, length)), centres)
+                        row, cell = np.nonzero((way <= far) & (np.arange(len(centres)) <= home[:, None]))
+                    yield pa.RecordBatch.from_arrays([*batch.take(pa.array(rows[row])).columns, pa.array(cell.astype(np.int32)),
+                                                      pa.array(cell == home[row])], names=[*batch.schema.names, "cell", "at_home"])
 
     plain = numbered(classes.select("class", "label", "size", "vector"))
-    celled = plain.mapInArrow(cells_of, StructType([*plain.schema, StructField("cells", ArrayType(IntegerType()))])).toDF("class", "label", "size", "vector", "cells")
-    spread = celled.withColumns({"length": F.size("vector"), "cell": F.explode(F.filter("cells", lambda c: c >= 0))}).checkpoint()
+    spread = plain.mapInArrow(cells_of, StructType([*plain.schema, StructField("cell", IntegerType()), StructField("at_home", BooleanType())])).toDF(
+        "class", "label", "size", "vector", "cell", "at_home").withColumn("length", F.size("vector")).checkpoint()
     met = meeting_cells(spread, ["label", "length", "cell"], F.col("class"), cell_rows)
 
     def compare(group: pa.Table) -> pa.Table:
-        ids, size, side = (group.column(c).to_numpy() for c in ("class", "size", "side"))
-        i, j, cell = (group.column(c)[0].as_py() for c in ("i", "j", "cell"))
+        ids, size, side, at_home = (group.column(c).to_numpy() for c in ("class", "size", "side", "at_home"))
+        i, j = (group.column(c)[0].as_py() for c in ("i", "j"))
         x = unit(group.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1))
-        cells = group.column("cells").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         own = np.flatnonzero(side == i)
-        linked, u, v = compare_cell(cell, x, size, cells, own, own if i == j else np.flatnonzero(side == j), threshold)
+        linked, u, v = compare_cell(x, size, at_home, own, own if i == j else np.flatnonzero(side == j), threshold)
         some, u, v = np.flatnonzero(linked), np.concatenate([*u, [0][:0]]).astype(int), np.concatenate([*v, [0][:0]]).astype(int)
         # Counts have no partner, links have no count.
         return pa.table({"u": np.concatenate([ids[some], ids[u]]),

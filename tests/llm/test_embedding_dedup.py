@@ -47,13 +47,31 @@ def test_groups_equal_brute_force(spark, cell_rows):
     assert found(spark.createDataFrame(rows, SCHEMA), cell_rows=cell_rows) == brute_force(rows)
 
 
-def test_recall_on_the_sample_vectors(spark, data_root):
-    frame = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet")
-    rows = [(r["vec_id"], r["embedding"], r["label"]) for r in frame.collect()]
-    mine, all_links = found(frame), brute_force(rows)
+def recall(spark, rows, **options) -> float:
+    mine, all_links = found(spark.createDataFrame(rows, SCHEMA), **options), brute_force(rows)
     assert all(a[1] <= b[1] for a, b in zip(mine, all_links, strict=True))
-    assert sum(a[1] for a in mine) >= 0.99 * sum(b[1] for b in all_links)
-    assert np.mean([a == b for a, b in zip(mine, all_links, strict=True)]) >= 0.99
+    assert sum(b[1] for b in all_links) > 10_000
+    return sum(a[1] for a in mine) / sum(b[1] for b in all_links)
+
+
+@pytest.mark.parametrize("spread, dimensions", [(0.25, 64), (0.33, 64), (0.33, 6)])
+def test_a_dense_group_may_span_hundreds_of_cells(spark, spread, dimensions):
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((6_000, 64))
+    noise = np.zeros((2_000, 64))
+    noise[:, :dimensions] = rng.standard_normal((2_000, dimensions)) * (64 / dimensions) ** 0.5
+    x[:2_000] = x[0] + spread * noise
+    assert recall(spark, [(i, v, 1, "x", 1) for i, v in enumerate(x.astype(np.float32).tolist())], cells=400) >= 0.99
+
+
+def test_recall_of_links_planted_among_the_sample_vectors(spark, data_root):
+    rng, rows = np.random.default_rng(6), []
+    for r in spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").collect():
+        x = np.array(r["embedding"])
+        step = 0.3 * np.linalg.norm(x) / len(x) ** 0.5
+        rows += [(10 * r["vec_id"] + i, (x + i * step * rng.standard_normal(len(x)) / 3).astype(np.float32).tolist(), r["label"], "x", 1)
+                 for i in range(4)]
+    assert recall(spark, rows) >= 0.99
 
 
 def test_no_rows(spark):
