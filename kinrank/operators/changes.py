@@ -50,7 +50,11 @@ def apply_friend_changes(friend_lists: DataFrame, changes: DataFrame) -> tuple[D
     Returns ``(edges, users)``: the changed edge list and every user with
     snapshot rows or a valid change.
     """
-    latest = latest_friend_changes(changes)
+    return with_friend_changes(friend_lists, latest_friend_changes(changes))
+
+
+def with_friend_changes(friend_lists: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(edges, users)`` after the deciding changes in ``latest``, one per listing."""
     edges = changed_edges(friend_edges(friend_lists), latest)
     users = listed_users(friend_lists).unionByName(latest.select("user_id")).distinct()
     return edges, users
@@ -66,7 +70,11 @@ def latest_business_updates(updates: DataFrame) -> DataFrame:
 
 def apply_business_updates(businesses: DataFrame, updates: DataFrame) -> DataFrame:
     """Current business rows: untouched ids keep their distinct rows; upserts replace; deletes remove."""
-    latest = latest_business_updates(updates)
+    return with_business_updates(businesses, latest_business_updates(updates))
+
+
+def with_business_updates(businesses: DataFrame, latest: DataFrame) -> DataFrame:
+    """Business rows after the deciding updates in ``latest``, one per id."""
     base = distinct_business_rows(businesses)
     kept = base.join(latest.select("business_id"), "business_id", "left_anti")
     upserts = latest.where(F.col("op") == "upsert").select("business_id", "address", "categories")

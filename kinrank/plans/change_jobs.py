@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinrank.operators import changes as ch
 from kinrank.operators import friends as fr
 from kinrank.session import materialize
-from kinrank.sources.sinks import write_bucketed
+from kinrank.sources.sinks import replace_changed
 from kinrank.sources.tables import read_table
 
 
@@ -45,7 +45,7 @@ def write_friend_changes(spark: SparkSession, tables_dir: str, table_path: str,
     """
     changes = read_table(spark, tables_dir, "friend_changes")
     updated = apply_friend_changes(spark, tables_dir)
-    write_bucketed(updated, table_path, "user_id", buckets, changed_keys=changes.select("user_id"))
+    replace_changed(updated, table_path, "user_id", changes, buckets)
 
 
 def mutual_friends_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,8 +86,7 @@ def write_business_updates(spark: SparkSession, tables_dir: str, table_path: str
     """Merge updates into the bucketed business table, rewriting only touched buckets."""
     updates = read_table(spark, tables_dir, "business_updates")
     current = upsert_business_updates(spark, tables_dir)
-    write_bucketed(current, table_path, "business_id", buckets,
-                   changed_keys=updates.select(F.trim("business_id").alias("business_id")))
+    replace_changed(current, table_path, "business_id", updates.select(F.trim("business_id").alias("business_id")), buckets)
 
 
 def business_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinrank.plans import change_jobs, quality_jobs, rating_jobs, text_jobs
 from kinrank.session import scratch_path
-from kinrank.sources.sinks import read_bucketed
 from kinrank.sources.tables import read_table, table_path
 from kinrank.streaming import reviews as sr
 from kinrank.streaming import tables as stt
@@ -65,9 +64,8 @@ WHERE reviewed_at IS NOT NULL AND received_at <= reviewed_at + INTERVAL 48 HOURS
 def stream_apply_friend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The adjacency table kept current from the friend-change stream."""
     base = scratch_path(spark, "stream-friend-changes")
-    stt.friend_changes_stream(spark, read_table(spark, tables_dir, "friend_lists"),
-                              table_path(tables_dir, "friend_changes"), f"{base}/table", f"{base}/checkpoint")
-    return stt.current_friend_sets(spark, f"{base}/table")
+    stt.friend_changes_stream(spark, table_path(tables_dir, "friend_changes"), f"{base}/decisions", f"{base}/checkpoint")
+    return stt.current_friend_sets(spark, read_table(spark, tables_dir, "friend_lists"), f"{base}/decisions")
 
 
 STREAM_APPLY_FRIEND_CHANGES_SQL = change_jobs.APPLY_FRIEND_CHANGES_SQL
@@ -77,8 +75,8 @@ def stream_friend_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame
     """Friend suggestions kept current from the friend-change stream."""
     base = scratch_path(spark, "stream-friend-suggestions")
     stt.friend_suggestions_stream(spark, read_table(spark, tables_dir, "friend_lists"), table_path(tables_dir, "friend_changes"),
-                                  f"{base}/table", f"{base}/suggestions", f"{base}/checkpoint")
-    return read_bucketed(spark, f"{base}/suggestions")
+                                  f"{base}/decisions", f"{base}/suggestions", f"{base}/checkpoint")
+    return stt.current_suggestions(spark, f"{base}/suggestions")
 
 
 STREAM_FRIEND_SUGGESTIONS_SQL = change_jobs.FRIEND_SUGGESTIONS_AFTER_CHANGES_SQL
@@ -87,9 +85,8 @@ STREAM_FRIEND_SUGGESTIONS_SQL = change_jobs.FRIEND_SUGGESTIONS_AFTER_CHANGES_SQL
 def stream_business_updates_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The business table kept current from the update stream."""
     base = scratch_path(spark, "stream-business-updates")
-    stt.business_updates_stream(spark, read_table(spark, tables_dir, "businesses"),
-                                table_path(tables_dir, "business_updates"), f"{base}/table", f"{base}/checkpoint")
-    return read_bucketed(spark, f"{base}/table")
+    stt.business_updates_stream(spark, table_path(tables_dir, "business_updates"), f"{base}/decisions", f"{base}/checkpoint")
+    return stt.current_businesses(spark, read_table(spark, tables_dir, "businesses"), f"{base}/decisions")
 
 
 STREAM_BUSINESS_UPDATES_UPSERT_SQL = change_jobs.UPSERT_BUSINESS_UPDATES_SQL
@@ -99,8 +96,8 @@ def stream_top_rated_businesses(spark: SparkSession, tables_dir: str) -> DataFra
     """The ten best-rated businesses with details, republished after every batch of reviews."""
     base = scratch_path(spark, "stream-top-rated")
     stt.top_rated_stream(spark, read_table(spark, tables_dir, "businesses"), table_path(tables_dir, "reviews"),
-                         f"{base}/published", f"{base}/checkpoint")
-    return read_bucketed(spark, f"{base}/published")
+                         f"{base}/averages", f"{base}/published", f"{base}/checkpoint")
+    return stt.current_top_rated(spark, f"{base}/published")
 
 
 STREAM_TOP_RATED_BUSINESSES_SQL = rating_jobs.TOP_RATED_BUSINESSES_SQL

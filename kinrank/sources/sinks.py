@@ -1,95 +1,41 @@
-"""Tables that can be rewritten in part while others read them, and after a crash at any point.
+"""Parquet tables of which a write replaces only the parts that changed.
 
-A table is a folder with the Parquet files of each write under
-``rows/version=<n>/bucket=<b>``, buckets being hashes of the key. A write adds
-new files for the buckets it changes and then one small file under
-``versions/<n>`` that lists, for every bucket, the version that holds its
-current rows. Readers follow the newest complete list, so an interrupted write
-leaves the table as it was. Files of older versions stay until someone removes
-them.
+A table is partitioned by a hash of its key. Spark's dynamic partition
+overwrite replaces the partitions that a write has rows for and leaves the
+others alone. Rows that mark a deleted key stay in the table, so that a
+partition is replaced also when nothing else is left in it.
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-
-BUCKET = "bucket"
-
-
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def _names(spark: SparkSession, path: str) -> list[str]:
-    """Names in a folder, none if there is no such folder."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
-
 
-def _newest(spark: SparkSession, path: str) -> dict | None:
-    """Buckets and schema of the newest complete version: ``buckets`` has the number and version of each bucket with rows."""
-    for version in sorted(map(int, _names(spark, f"{path}/versions")), reverse=True):
-        if "_SUCCESS" in _names(spark, f"{path}/versions/{version}"):
-            return json.loads(spark.read.text(f"{path}/versions/{version}").first()[0])
-    return None
+BUCKET, DELETED = "bucket", "deleted"
 
 
-def table_is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a first write of the table has finished."""
-    return _newest(spark, path) is not None
+def replace_changed(rows: DataFrame, path: str, key: str, changed: DataFrame, buckets: int = 64) -> None:
+    """Write ``rows``, the whole new state of a table, as far as it lies in buckets with a key of ``changed``.
 
-
-def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = 64, changed_keys: DataFrame | None = None,
-                   tasks_per_bucket: int = 8) -> None:
-    """Write ``df`` as the table at ``path``, or as the new state of some of its buckets.
-
-    With ``changed_keys`` (a DataFrame holding column ``key``) and an
-    existing table, only the buckets containing a changed key are replaced;
-    ``df`` must hold the complete new state of those buckets (it may hold
-    more, which is filtered away). A bucket that has no rows left becomes empty.
+    Keys in ``changed`` without a row are deleted. A table that is missing, or
+    lacks a bucket since its first write was interrupted, is written in full.
     """
-    spark, path = df.sparkSession, path.rstrip("/")
-    rows, now = df.withColumn(BUCKET, bucket_of(F.col(key), buckets)), _newest(spark, path)
-    current = {}
-    if changed_keys is not None and now:
-        touched = touched_buckets(changed_keys, key, buckets)
-        rows = rows.where(F.col(BUCKET).isin(touched))
-        current = {b: v for b, v in now["buckets"].items() if int(b) not in touched}
-    version = 1 + max((int(n.partition("=")[2]) for n in _names(spark, f"{path}/rows")), default=0)
-    target = f"{path}/rows/version={version}"
-    rows.repartition(F.col(BUCKET), F.pmod(F.xxhash64(*df.columns), F.lit(tasks_per_bucket))).write.partitionBy(BUCKET).parquet(target)
-    current |= {n.partition("=")[2]: version for n in _names(spark, target) if n.startswith(f"{BUCKET}=")}
-    listed = json.dumps({"buckets": current, "schema": json.loads(df.schema.json())})
-    spark.createDataFrame([(listed,)], "value string").coalesce(1).write.text(f"{path}/versions/{version}")
-
-
-def touched_buckets(changed: DataFrame, key: str, buckets: int) -> list[int]:
-    """The numbers of the buckets that hold the keys of ``changed``: at most ``buckets`` values."""
-    return [r[0] for r in changed.select(bucket_of(F.col(key), buckets)).distinct().collect()]
-
-
-def read_bucketed(spark: SparkSession, path: str, only: list[int] | None = None) -> DataFrame:
-    """The current rows of a table, or of the buckets in ``only``; other buckets' files are not opened."""
-    path, now = path.rstrip("/"), _newest(spark, path.rstrip("/"))
-    if now is None:
-        raise FileNotFoundError(f"no complete table at {path}")
-    schema = StructType.fromJson(now["schema"])
-    files = [f"{path}/rows/version={v}/{BUCKET}={b}" for b, v in now["buckets"].items() if only is None or int(b) in only]
-    return spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
-
-
-def upsert_bucketed(rows: DataFrame, path: str, key: str, buckets: int = 64) -> None:
-    """Put ``rows``, one per ``key``, in place of the rows that the table has for these keys."""
-    spark, rows = rows.sparkSession, rows.checkpoint()
-    if table_is_complete(spark, path):
-        current = read_bucketed(spark, path, touched_buckets(rows, key, buckets))
-        state = current.join(rows.select(key), key, "left_anti").unionByName(rows)
-        write_bucketed(state, path, key, buckets, changed_keys=rows)
-    else:
-        write_bucketed(rows, path, key, buckets)
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    changed = changed.select(key).distinct()
+    gone = changed.join(rows.select(key), key, "left_anti").withColumn(DELETED, F.lit(True))
+    state = rows.withColumn(DELETED, F.lit(False)).unionByName(gone, allowMissingColumns=True).withColumn(BUCKET, bucket)
+    try:
+        present = rows.sparkSession.read.parquet(path).select(BUCKET).distinct().count()
+    except AnalysisException:  # there is no table yet
+        present = 0
+    if present == buckets:
+        touched = [r[0] for r in changed.select(bucket).distinct().collect()]  # at most as many as there are buckets
+        state = state.where(F.col(BUCKET).isin(touched))
+    state.repartition(BUCKET, F.pmod(F.xxhash64(*rows.columns), F.lit(8))).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+
+
+def read_replaced(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that :func:`replace_changed` writes."""
+    return spark.read.parquet(path).where(~F.col(DELETED)).drop(BUCKET, DELETED)

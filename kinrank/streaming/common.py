@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,3 +51,26 @@ def read_batches(spark: SparkSession, base: str, schema: T.StructType | None = N
     if schema is not None:
         reader = reader.schema(T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())]))
     return reader.parquet(base)
+
+
+def keep_changes(changes: DataFrame, table: str, checkpoint: str, after: Callable[[SparkSession, int], None] | None = None) -> None:
+    """Add the rows that each micro-batch of ``changes`` updates to ``table``, under the batch's id, until caught up.
+
+    :func:`newest` reads the table's current state. ``after`` is called with a
+    session and the batch's id once its rows are written.
+    """
+    write_batch(changes.sparkSession.createDataFrame([], changes.schema), table, -1)  # so that there is a table to read
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, table, batch_id)
+        if after:
+            after(batch.sparkSession, batch_id)
+
+    run_until_caught_up(changes.writeStream.outputMode("update").foreachBatch(add), checkpoint)
+
+
+def newest(spark: SparkSession, table: str, *key: str) -> DataFrame:
+    """The row of each ``key`` from the last batch that wrote one."""
+    rows = read_batches(spark, table)
+    rest = [c for c in rows.columns if c not in (*key, BATCH)]
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*rest), BATCH).alias("_row")).select(*key, "_row.*")

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrank.functions.rating import exact_star_sum, half_up_mean
 from kinrank.functions.time import DAY_MICROS, utc_date
 from kinrank.operators import ratings as rt
-from kinrank.operators.quality import REVIEW_COLUMNS, micros, one_version_per_review
-from kinrank.session import checkpoint_dir, materialize
+from kinrank.operators.quality import REVIEW_COLUMNS, micros
+from kinrank.session import materialize
 from kinrank.sources import text_lines as tl
-from kinrank.sources.sinks import read_bucketed, table_is_complete, touched_buckets, upsert_bucketed
 from kinrank.sources.tables import LINE_FILE, REVIEWS
 from kinrank.streaming.common import (
+    keep_changes,
+    newest,
     read_batches,
     run_until_caught_up,
     stream_of,
@@ -27,32 +28,25 @@ def _running_sums(reviews: DataFrame, key) -> DataFrame:
         exact_star_sum(F.col("stars")).alias("_total"), F.count(F.lit(1)).alias("_n"))
 
 
-def _publish(table: str, key: str):
-    """Puts the new averages of a batch in place of the old ones in the table of current averages."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(key, half_up_mean(F.col("_total"), F.col("_n")).alias("avg_stars"),
-                           F.col("_n").alias("n_reviews"))
-        upsert_bucketed(out, table, key)
-    return publish
+def _averages(sums: DataFrame, key: str) -> DataFrame:
+    return sums.select(key, half_up_mean(F.col("_total"), F.col("_n")).alias("avg_stars"), F.col("_n").alias("n_reviews"))
 
 
 def business_average_ratings_stream(spark: SparkSession, source: str, results: str, checkpoint: str,
                                     max_files_per_trigger: int | None = None) -> None:
     """Keep every business's exact rounded average current as review files arrive.
 
-    Each micro-batch replaces the averages it changed in the table ``results``,
-    which :func:`current_business_averages` reads.
+    Each micro-batch adds the averages it changed to the table ``results``, of
+    which :func:`current_business_averages` reads the newest.
     """
     r = stream_of(spark, source, REVIEWS, max_files_per_trigger)
     counted = r.select(F.trim("business_id").alias("business_id"), "stars").where(
         F.col("business_id").isNotNull() & F.col("stars").isNotNull())
-    writer = _running_sums(counted, "business_id").writeStream.outputMode("update").foreachBatch(
-        _publish(results, "business_id"))
-    run_until_caught_up(writer, checkpoint)
+    keep_changes(_averages(_running_sums(counted, "business_id"), "business_id"), results, checkpoint)
 
 
 def current_business_averages(spark: SparkSession, results: str, min_reviews: int = 2) -> DataFrame:
-    return read_bucketed(spark, results).where(F.col("n_reviews") >= min_reviews).select("business_id", "avg_stars", "n_reviews")
+    return newest(spark, results, "business_id").where(F.col("n_reviews") >= min_reviews).select("business_id", "avg_stars", "n_reviews")
 
 
 def user_ratings_in_area_stream(spark: SparkSession, source: str, businesses: DataFrame, results: str,
@@ -63,69 +57,71 @@ def user_ratings_in_area_stream(spark: SparkSession, source: str, businesses: Da
         F.col("user_id").isNotNull() & F.col("stars").isNotNull())
     # The business table is fixed for the stream: its matching ids are computed once and kept.
     kept = rt.reviews_of_businesses(r, materialize(rt.area_business_ids(businesses, area)))
-    writer = _running_sums(kept, "user_id").writeStream.outputMode("update").foreachBatch(
-        _publish(results, "user_id"))
-    run_until_caught_up(writer, checkpoint)
+    keep_changes(_averages(_running_sums(kept, "user_id"), "user_id"), results, checkpoint)
 
 
 def current_user_ratings(spark: SparkSession, results: str) -> DataFrame:
-    return read_bucketed(spark, results).select("user_id", "avg_stars")
+    return newest(spark, results, "user_id").select("user_id", "avg_stars")
+
+
+def _first_version() -> Column:
+    """Aggregate: the row received first; of several, that with most stars, then by the other columns, nulls last."""
+    order = [F.col("received_at"), F.col("stars").isNull(), -F.col("stars")]
+    for c in ("user_id", "business_id", "reviewed_at"):
+        order += [F.col(c).isNull(), F.col(c)]
+    return F.min_by(F.struct(*(c for c in REVIEW_COLUMNS if c != "review_id")), F.struct(*(c.alias(f"c{i}") for i, c in enumerate(order))))
 
 
 def dedupe_reviews_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> None:
     """Pass each review on once, as it first arrived; later copies and edits are dropped.
 
-    Reviews come in the order of ``received_at``, but rows with the same time
-    may be spread over files and batches. Rows of the latest time so far are
-    therefore held under ``sink/held`` until a later one arrives; then the best
-    row of each id that is new (stars descending, then user, business and
-    written time ascending, nulls last) goes to ``sink/passed``. The table
-    ``sink/seen`` holds the ids passed on and the batch that did it, so that a
-    replayed batch passes on the same rows again, in place of its first try.
+    The first version of every review id is kept in the state store. Reviews come
+    in the order of ``received_at``, but rows with the same time may be spread
+    over files and batches, so those of the latest time wait under ``sink/held``
+    until a later one arrives. A batch passes on the reviews whose first time lies
+    between the latest time before it, which ``sink/times`` holds, and its own.
     """
-    checkpoint_dir(spark)
-    r, base = stream_of(spark, source, REVIEWS, max_files_per_trigger), sink.rstrip("/")
+    base = sink.rstrip("/")
+    firsts = stream_of(spark, source, REVIEWS, max_files_per_trigger).groupBy("review_id").agg(
+        _first_version().alias("row"), F.max(micros("received_at")).alias("latest"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        held = f"{base}/held/batch_id={batch_id - 1}"
-        rows = (batch.unionByName(session.read.schema(REVIEWS).parquet(held)) if _exists(session, held) else batch).checkpoint()
-        latest = rows.agg(F.max(micros("received_at"))).first()[0]
-        is_latest = F.coalesce(micros("received_at") == F.lit(latest), F.lit(False))
-        best = one_version_per_review(rows.where(~is_latest), newest_first=False).checkpoint()
-        seen = f"{base}/seen"
-        if table_is_complete(session, seen):
-            earlier = read_bucketed(session, seen, touched_buckets(best, "review_id", 64)).where(F.col("batch") < batch_id)
-            best = best.join(earlier, "review_id", "left_anti").select(*REVIEW_COLUMNS).checkpoint()
-        write_batch(best, f"{base}/passed", batch_id)
-        write_batch(rows.where(is_latest), f"{base}/held", batch_id)
-        upsert_bucketed(best.select("review_id", F.lit(batch_id).cast("bigint").alias("batch")), seen, "review_id")
-
-    run_until_caught_up(r.writeStream.foreachBatch(emit), checkpoint)
+        session, before = batch.sparkSession, None
+        latest = batch.agg(F.max("latest")).first()[0]
+        rows = batch.select("review_id", "row.*")
+        if batch_id:
+            before = session.read.parquet(f"{base}/times/batch_id={batch_id - 1}").first()[0]
+            latest = max((t for t in (before, latest) if t is not None), default=None)
+            held = session.read.schema(REVIEWS).parquet(f"{base}/held/batch_id={batch_id - 1}")
+            rows = rows.where(micros("received_at") >= F.lit(before)) if before is not None else rows
+            rows = rows.unionByName(held).groupBy("review_id").agg(_first_version().alias("row")).select("review_id", "row.*")
+        waits = micros("received_at") >= F.lit(latest)
+        write_batch(rows.where(~waits).select(*REVIEW_COLUMNS), f"{base}/passed", batch_id)
+        write_batch(rows.where(waits).select(*REVIEW_COLUMNS), f"{base}/held", batch_id)
+        write_batch(session.createDataFrame([(latest,)], "latest long"), f"{base}/times", batch_id)
+
+    run_until_caught_up(firsts.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
 
 
 def first_versions(spark: SparkSession, sink: str) -> DataFrame:
-    """Every review as first received: those passed on, and the new ones among those still held."""
+    """Every review as first received: those passed on, and those of the last batch that still wait."""
     base = sink.rstrip("/")
-    passed = read_batches(spark, f"{base}/passed", REVIEWS).drop("batch_id")
-    held = read_batches(spark, f"{base}/held", REVIEWS)
-    last = held.where(F.col("batch_id") == held.agg(F.max("batch_id")).first()[0]).drop("batch_id")
-    return passed.unionByName(one_version_per_review(last, newest_first=False).join(
-        passed.select("review_id"), "review_id", "left_anti").select(*REVIEW_COLUMNS))
+    last = read_batches(spark, f"{base}/times").agg(F.max("batch_id")).first()[0]
+    return read_batches(spark, f"{base}/passed", REVIEWS).drop("batch_id").unionByName(
+        spark.read.schema(REVIEWS).parquet(f"{base}/held/batch_id={last}"))
 
 
 def daily_review_counts_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                                max_delay_hours: int = 48, max_files_per_trigger: int | None = None) -> None:
     """Count reviews per writing day, dropping rows received over ``max_delay_hours`` late.
 
-    Running totals per day are streaming state; each batch replaces the days it
-    changed in the table ``out/totals``. Reviews arrive in arrival order, so once
+    Running totals per day are streaming state; each batch adds the days it
+    changed to the table ``out/totals``. Reviews arrive in arrival order, so once
     arrivals pass a day's end by ``max_delay_hours`` no counted row for that day
     can still come: the day is final and is appended to ``out/final``, exactly
     once, under the batch's id.
     """
-    checkpoint_dir(spark)
     r, base = stream_of(spark, source, REVIEWS, max_files_per_trigger), out.rstrip("/")
     delay = micros("received_at") - micros("reviewed_at")
     counted = F.coalesce(delay <= max_delay_hours * 3_600_000_000, F.lit(False))
@@ -135,23 +131,21 @@ def daily_review_counts_stream(spark: SparkSession, source: str, out: str, check
         F.count(F.when(counted, 1)).alias("n_reviews"), F.count(F.when(counted, F.col("stars"))).alias("n_stars_known"),
         F.max(micros("received_at")).alias("latest"))
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        upsert_bucketed(batch, f"{base}/totals", "review_date", buckets=1)
-        days = read_bucketed(session, f"{base}/totals")
+    def finish(session: SparkSession, batch_id: int) -> None:
+        days = newest(session, f"{base}/totals", "review_date")
         end = (F.unix_date("review_date").cast("long") + 1) * DAY_MICROS + max_delay_hours * 3_600_000_000
         final = days.where((F.col("n_reviews") > 0) & (end <= F.lit(days.agg(F.max("latest")).first()[0]))).drop("latest")
-        if _exists(session, f"{base}/final"):
+        if batch_id:
             earlier = read_batches(session, f"{base}/final").where(F.col("batch_id") < batch_id)
             final = final.join(earlier.select("review_date"), "review_date", "left_anti")
         write_batch(final, f"{base}/final", batch_id)
 
-    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
+    keep_changes(totals, f"{base}/totals", checkpoint, finish)
 
 
 def daily_counts(spark: SparkSession, out: str) -> DataFrame:
     """Counts per writing day over everything consumed so far, final or not."""
-    return read_bucketed(spark, f"{out.rstrip('/')}/totals").where("n_reviews > 0").drop("latest")
+    return newest(spark, f"{out.rstrip('/')}/totals", "review_date").where("n_reviews > 0").drop("latest")
 
 
 def finalized_daily_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -159,12 +153,6 @@ def finalized_daily_counts(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out.rstrip('/')}/final").drop("batch_id")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def load_review_lines_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                              max_files_per_trigger: int | None = None) -> None:
     """Parse line files as they land: accepted reviews to ``out/reviews``, rejects to ``out/quarantine``."""

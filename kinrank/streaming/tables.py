@@ -1,4 +1,8 @@
-"""Streaming merges into tables: friend changes, business updates, the published top list."""
+"""Tables kept current from streams: friend listings and suggestions, business details, the top-rated list.
+
+Each micro-batch adds what it decided to a plain Parquet table under its batch
+id; readers take the newest decision of each key and apply it to the snapshot.
+"""
 
 from __future__ import annotations
 
@@ -10,132 +14,103 @@ from pyspark.sql import functions as F
 from kinrank.functions.rating import exact_star_sum, half_up_mean
 from kinrank.operators import changes as ch
 from kinrank.operators import ratings as rt
-from kinrank.operators.friends import friend_edges, listed_users, recommendations_from_edges
+from kinrank.operators.friends import recommendations_from_edges
 from kinrank.session import checkpoint_dir, materialize
-from kinrank.sources.sinks import read_bucketed, table_is_complete, touched_buckets, write_bucketed
 from kinrank.sources.tables import BUSINESS_UPDATES, FRIEND_CHANGES, REVIEWS
-from kinrank.streaming.common import run_until_caught_up, stream_of
-
+from kinrank.streaming.common import keep_changes, newest, read_batches, stream_of, write_batch
 
-def _with_all_users(users: DataFrame, edges: DataFrame) -> DataFrame:
-    """One row per listing, and one with a null friend for each user who lists nobody."""
-    return users.select("user_id").join(edges.select("user_id", "friend_id"), "user_id", "left")
 
+def friend_changes_stream(spark: SparkSession, source: str, decisions: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                          after: Callable[[SparkSession, int], None] | None = None) -> None:
+    """Keep the deciding change of every listing at ``decisions`` as friend-change files arrive.
 
-def friend_changes_stream(spark: SparkSession, friend_lists: DataFrame, source: str, table: str,
-                          checkpoint: str, buckets: int = 64, max_files_per_trigger: int | None = None,
-                          after: Callable[[DataFrame], None] | None = None) -> None:
-    """Keep the adjacency table at ``table`` current as friend-change files arrive.
-
-    The deciding change of every (user, friend) so far -- latest change time,
-    ties by larger change id -- is kept in the streaming state store, so a
-    late, older change never overrides a newer one and redelivered copies
-    change nothing. Each micro-batch applies the decisions it updated to the
-    current sets of the affected users and rewrites only their buckets.
-    ``after`` is called with the decisions of each batch once they are applied.
+    The latest change by time, ties by larger change id, is kept in the state
+    store, so a late, older change never overrides a newer one and redelivered
+    copies change nothing. ``after`` is called once a batch's decisions are written.
     """
-    checkpoint_dir(spark)
-    if not table_is_complete(spark, table):
-        write_bucketed(_with_all_users(listed_users(friend_lists), friend_edges(friend_lists)), table, "user_id", buckets)
     changes = stream_of(spark, source, FRIEND_CHANGES, max_files_per_trigger).where(
         F.col("friend_id").isNotNull() & (F.col("friend_id") != F.col("user_id")) & F.col("action").isin("add", "remove"))
-    decisions = changes.groupBy("user_id", "friend_id").agg(
-        F.max_by("action", F.struct("changed_at", "change_id")).alias("action"))
+    keep_changes(changes.groupBy("user_id", "friend_id").agg(F.max_by("action", F.struct("changed_at", "change_id")).alias("action")),
+                 decisions, checkpoint, after)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint()
-        current = read_bucketed(batch.sparkSession, table, touched_buckets(batch, "user_id", buckets))
-        merged = ch.changed_edges(current.where("friend_id is not null"), batch)
-        users = current.select("user_id").unionByName(batch.select("user_id")).distinct()
-        write_bucketed(_with_all_users(users, merged), table, "user_id", buckets, changed_keys=batch)
-        if after:
-            after(batch)
 
-    run_until_caught_up(decisions.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+def current_friend_sets(spark: SparkSession, friend_lists: DataFrame, decisions: str) -> DataFrame:
+    """``(user_id, friends)``: the snapshot ``friend_lists`` after the decisions of :func:`friend_changes_stream`."""
+    edges, users = ch.with_friend_changes(friend_lists, newest(spark, decisions, "user_id", "friend_id"))
+    return ch.sets_from_edges(users, edges)
 
 
-def friend_suggestions_stream(spark: SparkSession, friend_lists: DataFrame, source: str, table: str, suggestions: str,
+def friend_suggestions_stream(spark: SparkSession, friend_lists: DataFrame, source: str, decisions: str, suggestions: str,
                               checkpoint: str, k: int = 10, max_common_degree: int = 1000,
                               max_files_per_trigger: int | None = None) -> None:
     """Keep the friend suggestions at ``suggestions`` current as friend-change files arrive.
 
-    The listings at ``table`` follow the changes as in
-    :func:`friend_changes_stream`. A changed listing of w by u touches u and all
-    who list w; it can also make u's own list too long or short enough to be a
-    common friend, which touches all who list u. Only their suggestions are
-    computed again and replaced. Everything is derived from the decisions so
-    far and the whole listings, so that a replayed batch changes nothing.
+    A changed listing of w by u touches u and all who list w; it can also make
+    u's own list too long or short enough to be a common friend, which touches
+    all who list u. Only their suggestions are computed again, as one list per
+    user; the first batch publishes everyone's. Everything is derived from the
+    decisions so far, so that a replayed batch changes nothing.
     """
-    def publish(batch: DataFrame) -> None:
-        rows = read_bucketed(batch.sparkSession, table)
-        edges = materialize(rows.where("friend_id is not null"))
-        changed = batch.select(F.explode(F.array("user_id", "friend_id")).alias("friend_id")).distinct()
-        touched = edges.join(changed, "friend_id", "left_semi").select("user_id").unionByName(batch.select("user_id")).distinct().checkpoint()
-        new = recommendations_from_edges(edges, k, max_common_degree, touched)
-        current = read_bucketed(batch.sparkSession, suggestions, touched_buckets(touched, "user_id", 64))
-        state = current.join(touched, "user_id", "left_anti").unionByName(new)
-        write_bucketed(state, suggestions, "user_id", changed_keys=touched)
+    def publish(session: SparkSession, batch_id: int) -> None:
+        edges, _ = ch.with_friend_changes(friend_lists, newest(session, decisions, "user_id", "friend_id"))
+        edges, touched = materialize(edges), None
+        if batch_id:
+            decided = session.read.parquet(f"{decisions}/batch_id={batch_id}")
+            changed = decided.select(F.explode(F.array("user_id", "friend_id")).alias("friend_id")).distinct()
+            touched = edges.join(changed, "friend_id", "left_semi").select("user_id").unionByName(
+                decided.select("user_id")).distinct().checkpoint()
+        found = recommendations_from_edges(edges, k, max_common_degree, touched)
+        lists = found.groupBy("user_id").agg(F.collect_list(F.struct(*(c for c in found.columns if c != "user_id"))).alias("list"))
+        write_batch(touched.join(lists, "user_id", "left") if touched else lists, suggestions, batch_id)
         edges.unpersist()
 
     checkpoint_dir(spark)
-    if not table_is_complete(spark, suggestions):
-        write_bucketed(recommendations_from_edges(materialize(friend_edges(friend_lists)), k, max_common_degree), suggestions, "user_id")
-    friend_changes_stream(spark, friend_lists, source, table, checkpoint, max_files_per_trigger=max_files_per_trigger, after=publish)
+    friend_changes_stream(spark, source, decisions, checkpoint, max_files_per_trigger, publish)
 
 
-def business_updates_stream(spark: SparkSession, businesses: DataFrame, source: str, table: str,
-                            checkpoint: str, buckets: int = 64, max_files_per_trigger: int | None = None) -> None:
-    """Apply business updates and deletions to the table at ``table`` as update files arrive.
+def current_suggestions(spark: SparkSession, suggestions: str) -> DataFrame:
+    """One row per user and suggestion, from the newest list of each user."""
+    return newest(spark, suggestions, "user_id").select("user_id", F.inline("list"))
 
-    The deciding update per id so far (latest update time, ties by larger
-    update id) is streaming state; each batch replaces the rows of the ids it
-    decided and rewrites only their buckets.
-    """
-    checkpoint_dir(spark)
-    if not table_is_complete(spark, table):
-        write_bucketed(rt.distinct_business_rows(businesses), table, "business_id", buckets)
-    updates = stream_of(spark, source, BUSINESS_UPDATES, max_files_per_trigger).withColumn(
-        "business_id", F.trim("business_id"))
-    decisions = updates.groupBy("business_id").agg(
-        F.max_by(F.struct("op", "address", "categories"), F.struct("updated_at", "update_id")).alias("u"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        decided = batch.select("business_id", "u.op", "u.address", "u.categories").checkpoint()
-        current = read_bucketed(batch.sparkSession, table, touched_buckets(decided, "business_id", buckets))
-        kept = current.join(decided.select("business_id"), "business_id", "left_anti")
-        upserts = decided.where(F.col("op") == "upsert").select("business_id", "address", "categories")
-        write_bucketed(kept.unionByName(upserts), table, "business_id", buckets, changed_keys=decided)
+def business_updates_stream(spark: SparkSession, source: str, decisions: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None) -> None:
+    """Keep the deciding update of every business (latest, ties by larger id) at ``decisions`` as update files arrive."""
+    updates = stream_of(spark, source, BUSINESS_UPDATES, max_files_per_trigger)
+    keep_changes(ch.latest_business_updates(updates), decisions, checkpoint)
 
-    run_until_caught_up(decisions.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
+def current_businesses(spark: SparkSession, businesses: DataFrame, decisions: str) -> DataFrame:
+    """The snapshot ``businesses`` after the decisions of :func:`business_updates_stream`."""
+    return ch.with_business_updates(businesses, newest(spark, decisions, "business_id"))
 
-def current_friend_sets(spark: SparkSession, table: str) -> DataFrame:
-    """``(user_id, friends)`` from the listings that :func:`friend_changes_stream` keeps."""
-    rows = read_bucketed(spark, table)
-    return ch.sets_from_edges(rows.select("user_id").distinct(), rows.where("friend_id is not null"))
 
-
-def top_rated_stream(spark: SparkSession, businesses: DataFrame, source: str, published: str, checkpoint: str,
+def top_rated_stream(spark: SparkSession, businesses: DataFrame, source: str, averages: str, published: str, checkpoint: str,
                      k: int = 10, min_reviews: int = 2, max_files_per_trigger: int | None = None) -> None:
     """Republish the top-k businesses with details after every micro-batch of reviews.
 
-    Exact per-business sums live in the state store; each batch receives all
-    current sums (complete mode, one row per business), ranks them with a
-    per-task top k, joins the k winners to the business rows and publishes
-    them as a new version of the table, so that readers always find a list.
+    Each batch adds the averages it changed to ``averages``. The newest of each
+    business are ranked, and the winners published with their details. A winner
+    without a business row is published too, marked as such, so that every
+    batch's list can be told from none.
     """
     r = stream_of(spark, source, REVIEWS, max_files_per_trigger)
     counted = r.select(F.trim("business_id").alias("business_id"), "stars").where(
         F.col("business_id").isNotNull() & F.col("stars").isNotNull())
-    # The business table is fixed for the stream; its distinct rows are computed once and kept.
-    details = materialize(rt.distinct_business_rows(businesses))
-    sums = counted.groupBy("business_id").agg(
-        exact_star_sum(F.col("stars")).alias("_total"), F.count(F.lit(1)).alias("_n"))
+    sums = counted.groupBy("business_id").agg(exact_star_sum(F.col("stars")).alias("total"), F.count(F.lit(1)).alias("n"))
+
+    def publish(session: SparkSession, batch_id: int) -> None:
+        current = newest(session, averages, "business_id").where(F.col("n") >= min_reviews)
+        winners = materialize(rt.top_k_by_rating(current, k))
+        details = rt.with_business_details(winners, businesses).withColumn("known", F.lit(True))
+        write_batch(winners.select("business_id", "avg_stars").join(details, ["business_id", "avg_stars"], "left"), published, batch_id)
+        winners.unpersist()
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        avgs = batch.where(F.col("_n") >= min_reviews).select(
-            "business_id", half_up_mean(F.col("_total"), F.col("_n")).alias("avg_stars"))
-        write_bucketed(rt.with_business_details(rt.top_k_by_rating(avgs, k), details), published, "business_id", 1)
+    keep_changes(sums.select("business_id", half_up_mean(F.col("total"), F.col("n")).alias("avg_stars"), "n"), averages, checkpoint, publish)
 
-    run_until_caught_up(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
+def current_top_rated(spark: SparkSession, published: str) -> DataFrame:
+    """The list that the last batch published."""
+    lists = read_batches(spark, published)
+    last = lists.agg(F.max("batch_id")).first()[0]
+    return lists.where((F.col("batch_id") == last) & F.col("known")).select("business_id", "avg_stars", "address", "categories")

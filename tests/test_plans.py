@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinrank.plans import friend_jobs, rating_jobs
-from kinrank.sources.sinks import read_bucketed, table_is_complete, touched_buckets, upsert_bucketed, write_bucketed
+from kinrank.sources.sinks import read_replaced, replace_changed
 
 
 def plan(df) -> str:
@@ -52,36 +52,29 @@ def test_winners_are_broadcast(spark, small_tables):
     assert "BroadcastHashJoin" in formatted(rating_jobs.top_rated_businesses(spark, small_tables))
 
 
-def test_bucketed_table_rewrites_and_reads_only_touched_buckets(spark, scratch):
-    df = spark.createDataFrame([(i, f"v{i}") for i in range(40)], "k bigint, v string")
-    write_bucketed(df, scratch, "k", buckets=8)
-    changed = spark.createDataFrame([(3,)], "k bigint")
-    write_bucketed(df.selectExpr("k", "IF(k = 3, 'new', v) AS v"), scratch, "k", buckets=8, changed_keys=changed)
-    assert len(glob.glob(f"{scratch}/rows/version=2/bucket=*")) == 1
-    got = {r["k"]: r["v"] for r in read_bucketed(spark, scratch).collect()}
-    assert len(got) == 40 and got[3] == "new" and got[4] == "v4"
-    part = read_bucketed(spark, scratch, touched_buckets(changed, "k", 8))
-    assert all("version=2" in f for f in part.inputFiles()) and part.where("k = 3").count() == 1
+def test_only_changed_buckets_are_replaced(spark, scratch):
+    df, table = spark.createDataFrame([(i, f"v{i}") for i in range(40)], "k bigint, v string"), f"{scratch}/table"
+    replace_changed(df, table, "k", df, buckets=4)
+    before = set(glob.glob(f"{table}/bucket=*/*.parquet"))
+    changed = spark.createDataFrame([(3,), (3,)], "k bigint")
+    replace_changed(df.selectExpr("k", "IF(k = 3, 'new', v) AS v"), table, "k", changed, buckets=4)
+    assert len({os.path.dirname(p) for p in before - set(glob.glob(f"{table}/bucket=*/*.parquet"))}) == 1
+    assert {r["k"]: r["v"] for r in read_replaced(spark, table).collect()} == {i: f"v{i}" for i in range(40)} | {3: "new"}
 
 
-def test_bucketed_table_forgets_the_last_row_of_a_bucket(spark, scratch):
-    df = spark.createDataFrame([("b1", 1), ("b2", 2)], "id string, n int")
-    write_bucketed(df, scratch, "id")
+def test_the_last_row_of_a_bucket_can_be_deleted(spark, scratch):
+    df, table = spark.createDataFrame([("b1", 1), ("b2", 2)], "id string, n int"), f"{scratch}/table"
+    replace_changed(df, table, "id", df, buckets=1)
     for key, left in (("b1", ["b2"]), ("b2", [])):
-        write_bucketed(df.where(F.col("id").isin(left)), scratch, "id", changed_keys=spark.createDataFrame([(key,)], "id string"))
-        assert [r["id"] for r in read_bucketed(spark, scratch).collect()] == left
-
-
-def test_bucketed_table_survives_interrupted_writes(spark, scratch):
-    df = spark.createDataFrame([(i, i) for i in range(20)], "k bigint, v bigint")
-    df.where("k < 5").write.parquet(f"{scratch}/rows/version=1/bucket=0")  # a first write that never finished
-    assert not table_is_complete(spark, scratch)
-    write_bucketed(df, scratch, "k")
-    df.where("k < 5").write.parquet(f"{scratch}/rows/version=3/bucket=0")  # and a later one
-    os.makedirs(f"{scratch}/versions/3")
-    assert read_bucketed(spark, scratch).count() == 20
-    upsert_bucketed(spark.createDataFrame([(1, 100), (99, 1)], "k bigint, v bigint"), scratch, "k")
-    assert {r["k"]: r["v"] for r in read_bucketed(spark, scratch).collect()} == {i: i for i in range(20)} | {1: 100, 99: 1}
+        replace_changed(df.where(F.col("id").isin(left)), table, "id", spark.createDataFrame([(key,)], "id string"), buckets=1)
+        assert [r["id"] for r in read_replaced(spark, table).collect()] == left
+
+
+def test_an_interrupted_first_write_is_completed(spark, scratch):
+    df, table = spark.createDataFrame([(i, i) for i in range(40)], "k bigint, v bigint"), f"{scratch}/table"
+    df.where("k < 5").withColumn("deleted", F.lit(False)).write.parquet(f"{table}/bucket=0")
+    replace_changed(df, table, "k", df.where("k = 1"), buckets=4)
+    assert sorted(r["k"] for r in read_replaced(spark, table).collect()) == list(range(40))
 
 
 @pytest.mark.parametrize("job", [rating_jobs.top_rated_businesses_per_area, friend_jobs.friend_recommendations])

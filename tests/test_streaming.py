@@ -17,7 +17,6 @@ from kinrank.operators import quality as q
 from kinrank.operators import ratings as rt
 from kinrank.operators.friends import recommendations_from_edges
 from kinrank.sources import text_lines as tl
-from kinrank.sources.sinks import read_bucketed
 from kinrank.sources.tables import BUSINESS_UPDATES, FRIEND_CHANGES, LINE_FILE, REVIEWS
 from kinrank.streaming import reviews as sr
 from kinrank.streaming import tables as stt
@@ -97,21 +96,23 @@ def test_dedupe_emits_each_id_once(spark):
 def test_dedupe_decides_among_all_rows_of_one_time(spark):
     rows = [("r1", "u", "b", 2.0, ts(0), ts(1)), ("r1", "u", "b", 5.0, ts(0), ts(1)), ("r1", "u", "b", 4.0, ts(0), ts(1)),
             ("r2", "u", "b", 1.0, ts(0), ts(2)), ("r1", "u", "b", 3.0, ts(0), ts(3)), ("r2", "u", "b", 3.0, ts(0), ts(3)),
-            ("r3", "u", "b", 3.0, ts(0), ts(3)), ("r3", "u", "b", 4.0, ts(0), ts(3))]
-    work = run_in_two_starts(spark, rows, REVIEWS, [1, 2, 4, 7], lambda src, w: sr.dedupe_reviews_stream(
+            ("r3", "u", "b", 3.0, ts(0), ts(3)), (None, "u", "b", 2.0, ts(0), ts(3)), (None, "u", "b", 1.0, ts(0), ts(4)),
+            ("r3", "u", "b", 4.0, ts(0), ts(4)), (None, "u", "b", 4.0, ts(0), ts(5))]
+    work = run_in_two_starts(spark, rows, REVIEWS, [1, 2, 4, 7, 8, 10], lambda src, w: sr.dedupe_reviews_stream(
         spark, src, f"{w}/sink", f"{w}/ck", max_files_per_trigger=1))
     got = {r["review_id"]: r["stars"] for r in sr.first_versions(spark, f"{work}/sink").collect()}
-    assert got == {"r1": 5.0, "r2": 1.0, "r3": 4.0}
-    assert {r["review_id"] for r in read_batches(spark, f"{work}/sink/passed").collect()} == {"r1", "r2"}
+    assert got == {"r1": 5.0, "r2": 1.0, "r3": 3.0, None: 2.0}
+    assert sr.first_versions(spark, f"{work}/sink").count() == 4
+    assert {r["review_id"] for r in read_batches(spark, f"{work}/sink/passed").collect()} == {"r1", "r2", "r3", None}
 
 
 def test_suggestions_follow_the_changes(spark):
     rows = [(i, [j for j in range(12) if j != i and (i + j) % 3]) for i in range(12)]
     lists = spark.createDataFrame(rows, "user_id bigint, friends array<bigint>")
     work = run_in_two_starts(spark, CHANGE_ROWS, FRIEND_CHANGES, [2, 5], lambda src, w: stt.friend_suggestions_stream(
-        spark, lists, src, f"{w}/table", f"{w}/suggestions", f"{w}/ck", max_common_degree=7, max_files_per_trigger=1))
+        spark, lists, src, f"{w}/decisions", f"{w}/suggestions", f"{w}/ck", max_common_degree=7, max_files_per_trigger=1))
     edges, _ = ch.apply_friend_changes(lists, spark.createDataFrame(CHANGE_ROWS, FRIEND_CHANGES))
-    assert rows_of(read_bucketed(spark, f"{work}/suggestions")) == rows_of(recommendations_from_edges(edges, max_common_degree=7))
+    assert rows_of(stt.current_suggestions(spark, f"{work}/suggestions")) == rows_of(recommendations_from_edges(edges, max_common_degree=7))
 
 
 def test_daily_counts_finalize_each_day_once(spark):
@@ -147,10 +148,10 @@ CHANGE_ROWS = [
 def test_friend_changes_stream_equals_batch(spark):
     lists = spark.createDataFrame([(1, [2, 3]), (2, [1]), (3, [1]), (4, [])], "user_id bigint, friends array<bigint>")
     work = run_in_two_starts(spark, CHANGE_ROWS, FRIEND_CHANGES, [3, 6], lambda src, w: stt.friend_changes_stream(
-        spark, lists, src, f"{w}/table", f"{w}/ck", buckets=4, max_files_per_trigger=1))
+        spark, src, f"{w}/decisions", f"{w}/ck", max_files_per_trigger=1))
     edges, users = ch.apply_friend_changes(lists, spark.createDataFrame(CHANGE_ROWS, FRIEND_CHANGES))
     expected = ch.sets_from_edges(users, edges)
-    assert rows_of(stt.current_friend_sets(spark, f"{work}/table")) == rows_of(expected)
+    assert rows_of(stt.current_friend_sets(spark, lists, f"{work}/decisions")) == rows_of(expected)
     assert rows_of(expected) == [(1, (3, 9)), (2, (1,)), (3, (1,)), (4, ()), (9, ())]
 
 
@@ -169,19 +170,19 @@ def test_business_updates_stream_equals_batch(spark):
     businesses = spark.createDataFrame(BUSINESS_ROWS + [(" b2", "2 Oak AveIthaca", None), ("b4", "4 Rd", None)],
                                        "business_id string, address string, categories string")
     work = run_in_two_starts(spark, UPDATE_ROWS, BUSINESS_UPDATES, [2, 4], lambda src, w: stt.business_updates_stream(
-        spark, businesses, src, f"{w}/table", f"{w}/ck", buckets=4, max_files_per_trigger=1))
+        spark, src, f"{w}/decisions", f"{w}/ck", max_files_per_trigger=1))
     expected = ch.apply_business_updates(businesses, spark.createDataFrame(UPDATE_ROWS, BUSINESS_UPDATES))
-    assert rows_of(read_bucketed(spark, f"{work}/table")) == rows_of(expected)
+    assert rows_of(stt.current_businesses(spark, businesses, f"{work}/decisions")) == rows_of(expected)
     assert rows_of(expected) == [("b1", "new addr", "List(a)"), ("b4", "4 Rd", None), ("b9", "9 Main", None)]
 
 
 def test_top_rated_stream_publishes_current_top(spark):
     businesses = spark.createDataFrame(BUSINESS_ROWS, "business_id string, address string, categories string")
     work = run_in_two_starts(spark, REVIEW_ROWS, REVIEWS, [5], lambda src, w: stt.top_rated_stream(
-        spark, businesses, src, f"{w}/published", f"{w}/ck", k=2, max_files_per_trigger=1))
+        spark, businesses, src, f"{w}/averages", f"{w}/published", f"{w}/ck", k=2, max_files_per_trigger=1))
     batch = spark.createDataFrame(REVIEW_ROWS, REVIEWS)
     expected = rt.with_business_details(rt.top_k_by_rating(rt.business_averages(batch, 2), 2), businesses)
-    assert rows_of(read_bucketed(spark, f"{work}/published")) == rows_of(expected)
+    assert rows_of(stt.current_top_rated(spark, f"{work}/published")) == rows_of(expected)
 
 
 def test_review_lines_stream(spark):

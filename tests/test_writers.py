@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinrank.plans import change_jobs, friend_jobs, quality_jobs, rating_jobs
 from kinrank.sources import results
-from kinrank.sources.sinks import read_bucketed
+from kinrank.sources.sinks import read_replaced
 from tests.helpers import rows_of
 
 
@@ -26,10 +26,10 @@ def test_review_validation_split(spark, small_tables, scratch):
 def test_friend_changes_table_rerun_is_stable(spark, small_tables, scratch):
     table = f"{scratch}/adjacency"
     change_jobs.write_friend_changes(spark, small_tables, table, buckets=16)
-    first = rows_of(read_bucketed(spark, table))
+    first = rows_of(read_replaced(spark, table))
     stamps = {p: os.path.getmtime(p) for p in glob.glob(f"{table}/bucket=*/*.parquet")}
     change_jobs.write_friend_changes(spark, small_tables, table, buckets=16)
-    assert rows_of(read_bucketed(spark, table)) == first
+    assert rows_of(read_replaced(spark, table)) == first
     assert first == rows_of(change_jobs.apply_friend_changes(spark, small_tables))
     assert len(glob.glob(f"{table}/bucket=*")) == len({p.split("/bucket=")[1].split("/")[0] for p in stamps})
 
@@ -38,7 +38,7 @@ def test_business_updates_table_rerun_is_stable(spark, small_tables, scratch):
     table = f"{scratch}/businesses"
     change_jobs.write_business_updates(spark, small_tables, table, buckets=8)
     change_jobs.write_business_updates(spark, small_tables, table, buckets=8)
-    assert rows_of(read_bucketed(spark, table)) == rows_of(change_jobs.upsert_business_updates(spark, small_tables))
+    assert rows_of(read_replaced(spark, table)) == rows_of(change_jobs.upsert_business_updates(spark, small_tables))
 
 
 def test_history_and_dedupe_tables(spark, small_tables, scratch):
