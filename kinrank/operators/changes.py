@@ -109,3 +109,22 @@ def business_history(updates: DataFrame) -> DataFrame:
         "business_id", "update_id", "op", "address", "categories",
         F.col("updated_at").alias("valid_from"), valid_to.alias("valid_to"),
         F.coalesce(~same, F.lit(True)).alias("is_current"))
+
+
+def timely_changes(changes: DataFrame, max_delay: str = "48 hours") -> DataFrame:
+    """Changes between two different users that were received at most ``max_delay`` after they were made."""
+    return changes.where((F.col("friend_id") != F.col("user_id")) & (
+        F.col("received_at") <= F.col("changed_at") + F.expr(f"INTERVAL {max_delay}"))).drop("received_at")
+
+
+def with_mirror(changes: DataFrame, answers: DataFrame, within: str = "30 days") -> DataFrame:
+    """Each change with ``mirrored_at``: when the other user first took the same step, at most ``within`` later.
+
+    Copies of a change give one row. Both tables may be streams with a watermark
+    on ``changed_at``; a change is then returned once no answer to it can still come.
+    """
+    answers = answers.select(F.col("user_id").alias("by"), F.col("friend_id").alias("to"), F.col("action").alias("step"),
+                             F.col("changed_at").alias("answered_at"))
+    met = changes.join(answers, F.expr(
+        f"user_id = to AND friend_id = by AND action = step AND answered_at BETWEEN changed_at AND changed_at + INTERVAL {within}"), "left_outer")
+    return met.groupBy("change_id", "user_id", "friend_id", "action", "changed_at").agg(F.min("answered_at").alias("mirrored_at"))

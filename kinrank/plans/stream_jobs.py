@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinrank.plans import change_jobs, quality_jobs, rating_jobs, text_jobs
 from kinrank.session import scratch_path
 from kinrank.sources.tables import read_table, table_path
+from kinrank.streaming import mirrors
 from kinrank.streaming import reviews as sr
 from kinrank.streaming import tables as stt
 
@@ -103,6 +104,23 @@ def stream_top_rated_businesses(spark: SparkSession, tables_dir: str) -> DataFra
 STREAM_TOP_RATED_BUSINESSES_SQL = rating_jobs.TOP_RATED_BUSINESSES_SQL
 
 
+def stream_mirrored_friend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friend changes with the time at which the other user answered with the same step, if within 30 days."""
+    base = scratch_path(spark, "stream-mirrored-changes")
+    mirrors.mirrored_changes_stream(spark, table_path(tables_dir, "friend_changes"), f"{base}/settled", f"{base}/checkpoint")
+    return mirrors.mirrored_changes(spark, read_table(spark, tables_dir, "friend_changes"), f"{base}/settled")
+
+
+STREAM_MIRRORED_FRIEND_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT change_id, user_id, friend_id, action, changed_at FROM friend_changes
+           WHERE friend_id != user_id AND received_at <= changed_at + INTERVAL 48 HOUR)
+SELECT x.*, min(y.changed_at) AS mirrored_at
+FROM c x LEFT JOIN c y ON y.user_id = x.friend_id AND y.friend_id = x.user_id AND y.action = x.action
+                      AND y.changed_at BETWEEN x.changed_at AND x.changed_at + INTERVAL 30 DAY
+GROUP BY ALL
+"""
+
+
 def stream_load_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review lines parsed as they land; the accepted rows."""
     base = scratch_path(spark, "stream-review-lines")

@@ -18,6 +18,7 @@ from kinrank.operators import ratings as rt
 from kinrank.operators.friends import recommendations_from_edges
 from kinrank.sources import text_lines as tl
 from kinrank.sources.tables import BUSINESS_UPDATES, FRIEND_CHANGES, LINE_FILE, REVIEWS
+from kinrank.streaming import mirrors
 from kinrank.streaming import reviews as sr
 from kinrank.streaming import tables as stt
 from kinrank.streaming.common import read_batches
@@ -155,6 +156,21 @@ def test_friend_changes_stream_equals_batch(spark):
     assert rows_of(expected) == [(1, (3, 9)), (2, (1,)), (3, (1,)), (4, ()), (9, ())]
 
 
+def test_changes_are_settled_once_and_in_time(spark):
+    day = 24
+    rows = [(1, 1, 2, "add", ts(0), ts(1)), (2, 2, 1, "add", ts(10 * day), ts(10 * day)), (2, 2, 1, "add", ts(10 * day), ts(10 * day + 1)),
+            (3, 2, 1, "add", ts(9 * day), ts(10 * day + 2)), (4, 3, 4, "add", ts(11 * day), ts(14 * day)),  # late by three days
+            (5, 4, 3, "remove", ts(15 * day), ts(15 * day)), (6, 3, 4, "remove", ts(45 * day), ts(45 * day)),
+            (7, 5, 6, "add", ts(50 * day), ts(50 * day)), (8, 6, 5, "add", ts(81 * day), ts(81 * day)), (9, 6, None, "add", ts(82 * day), ts(82 * day))]
+    work = run_in_two_starts(spark, rows, FRIEND_CHANGES, [1, 3, 6, 8, 9], lambda src, w: mirrors.mirrored_changes_stream(
+        spark, src, f"{w}/settled", f"{w}/ck", max_files_per_trigger=1))
+    settled = {r["change_id"]: r["mirrored_at"] for r in read_batches(spark, f"{work}/settled").collect()}
+    assert (settled[1], settled[2], settled[5]) == (ts(9 * day), None, ts(45 * day)) and 8 not in settled
+    found = mirrors.mirrored_changes(spark, spark.createDataFrame(rows, FRIEND_CHANGES), f"{work}/settled").collect()
+    assert sorted((r["change_id"], r["mirrored_at"]) for r in found if r["mirrored_at"]) == [(1, ts(9 * day)), (5, ts(45 * day))]
+    assert sorted(r["change_id"] for r in found) == [1, 2, 3, 5, 6, 7, 8]
+
+
 UPDATE_ROWS = [
     (1, "b1", "upsert", "new addr", "List(a)", ts(5), ts(6)),
     (2, "b2", "delete", None, None, ts(5), ts(7)),
