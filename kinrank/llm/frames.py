@@ -33,6 +33,11 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def row_hash(df: DataFrame, *more: Column) -> Column:
+    """A hash of ``more`` and all columns of ``df``; what cannot be hashed itself, such as a map at any depth, is hashed as JSON."""
+    return F.xxhash64(*more, *(F.to_json(F.struct(column(c))) if "map<" in kind or "variant" in kind else column(c) for c, kind in df.dtypes))
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once per row, however often ``use`` refers to it.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +13,11 @@ from kinrank.llm.frames import column, map_texts
 UNDETERMINED = "und"
 #: Bytes read in one go; the network starts afresh in each window.
 WINDOW = 64
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether ``text`` has a letter of any script; signs such as ½ and ② are none."""
+    return any(map(str.isalpha, text))
 
 
 def held_out(id_col: str = "doc_id", folds: int = 5) -> Column:
@@ -177,7 +180,7 @@ def predict_languages(docs: DataFrame, labeller: ByteLabeller | None, keep: list
     def start():
         def predict(texts):
             lang, score = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-            rows = [i for i, t in enumerate(texts) if labeller and t and _LETTER.search(t.decode("utf-8", "replace"))]
+            rows = [i for i, t in enumerate(texts) if labeller and t and has_letter(t.decode("utf-8", "replace"))]
             if rows:
                 shares = labeller.pooled([texts[i] for i in rows])
                 for i, best, p in zip(rows, shares.argmax(axis=1), shares.max(axis=1), strict=True):

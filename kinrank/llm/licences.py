@@ -1,4 +1,4 @@
-"""Licence notices in whole texts: each line and paragraph against templates, by the word pairs they share."""
+"""Licence notices in whole texts: each line, sentence and paragraph against templates, by the word pairs they share."""
 
 from __future__ import annotations
 
@@ -43,6 +43,9 @@ NOTICE_FORMS = (
 
 #: Passages of the licences themselves and of the headers that they ask for.
 LICENCE_PASSAGES = (
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+     "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+     "any later version."),
     ("All-rights-reserved", "All rights reserved."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
      "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
@@ -53,6 +56,12 @@ LICENCE_PASSAGES = (
      "that the following conditions are met:"),
     ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
      "promote products derived from this software without specific prior written permission."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+     "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and "
+     "transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is "
+     "furnished to do so, all subject to the following:"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+     "which is available at https://www.eclipse.org/legal/epl-2.0/"),
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
      "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
      "later version."),
@@ -61,6 +70,12 @@ LICENCE_PASSAGES = (
      "later version."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
      "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any "
+     "later version."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+     "later version."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
      "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
      "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
@@ -68,9 +83,16 @@ LICENCE_PASSAGES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
      "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+     "alter it and redistribute it freely, subject to the following restrictions:"),
 )
 
 
+#: Lines without a letter or digit, such as blank ones and those of a comment that hold only its mark.
+BETWEEN_PARAGRAPHS = "\n(?:[^A-Za-z0-9\n\x80-\U0010FFFF]*\n)+"
+BETWEEN_SENTENCES = f"(?<=[.!?:;])[ \t\r\n]+(?=[^a-z])|{BETWEEN_PARAGRAPHS}"
+
+
 def licence_templates() -> list[tuple[str, str]]:
     """All templates as (licence, text): passages, and every notice form with every name and identifier."""
     return [*LICENCE_PASSAGES, *((licence, form.format(name)) for licence, names in LICENCE_NAMES.items()
@@ -105,10 +127,12 @@ def _pairs(text: Column) -> Column:
 
 
 def find_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = None, threshold: float = 0.8) -> DataFrame:
-    """``(doc_id, part, number, licence, score, notice)``: each line or paragraph that reads like a licence notice.
+    """``(doc_id, part, number, licence, score, notice)``: each part of a text that reads like a licence notice.
 
-    ``part`` is ``line``, or ``paragraph`` for several lines between blank ones,
-    numbered from 0 within the text. ``score`` is the Dice coefficient of the
+    ``part`` is ``line``, ``paragraph`` for several lines between those without
+    words, or ``sentence`` for what ends with a full stop, colon or such a line
+    and is no whole line or paragraph; each is numbered from 0 within the text. Thus notices
+    are found that stand in a comment or beside other text. ``score`` is the Dice coefficient of the
     different word pairs of notice and template, at least ``threshold``; only
     templates whose size allows it are compared, and the best one counts, on a
     tie the last by name. Null and empty texts have no row, repeated rows each
@@ -126,8 +150,11 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     def parts(name: str, pattern: str) -> Column:
         return F.transform(F.split("text", pattern, -1), lambda t, i: F.struct(F.lit(name).alias("part"), i.alias("number"), t.alias("notice")))
 
-    lines, paragraphs = parts("line", "\n"), F.filter(parts("paragraph", "\n[^\\S\n]*\n"), lambda p: F.contains(F.trim(p["notice"]), F.lit("\n")))
-    marked = docs.select("doc_id", "text").where(F.lower("text").rlike(markers)).select("doc_id", F.inline(F.concat(lines, paragraphs)))
+    lines, paragraphs = parts("line", "\n"), F.filter(parts("paragraph", BETWEEN_PARAGRAPHS), lambda p: F.contains(F.trim(p["notice"]), F.lit("\n")))
+    sentences = F.filter(parts("sentence", BETWEEN_SENTENCES), lambda s: F.lower(s["notice"]).rlike(markers) & ~F.array_contains(
+        F.concat(F.split("text", "\n"), F.split("text", BETWEEN_PARAGRAPHS)), s["notice"]))
+    marked = docs.select("doc_id", "text").where(F.lower("text").rlike(markers)).select("doc_id", F.inline(F.concat(lines, paragraphs, sentences)))
+
     def best(own: Column) -> Column:
         size = F.size(own)
         close = F.filter(table, lambda t: (t["size"] >= size * bound) & (size >= t["size"] * bound))

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from kinrank.llm.frames import WORD_PATTERN, column, free_name
+from kinrank.llm.frames import WORD_PATTERN, column, free_name, row_hash
 from kinrank.session import checkpoint_dir
 
 #: Cost per word of taking a document for the first, second and third time. They rise, so that no document repeats
@@ -97,6 +97,31 @@ def cheapest_flow(capacity: list[int], members: list[list[int]], quota: list[int
     return given
 
 
+def flow_by_part(capacity: list[int], members: list[list[int]], quota: list[int]) -> list[dict[int, int]]:
+    """What :func:`cheapest_flow` gives, solved apart for each set of sources that overlap, directly or through others."""
+    root = list(range(len(quota)))
+
+    def find(s: int) -> int:
+        while root[s] != s:
+            root[s] = s = root[root[s]]
+        return s
+
+    for own in members:
+        for s in own[1:]:
+            root[find(s)] = find(own[0])
+    groups: dict[int, list[int]] = {}
+    for g, own in enumerate(members):
+        groups.setdefault(find(own[0]), []).append(g)
+    given: list[dict[int, int]] = [{} for _ in capacity]
+    for part in groups.values():
+        sources = sorted({s for g in part for s in members[g]})
+        place = {s: i for i, s in enumerate(sources)}
+        flow = cheapest_flow([capacity[g] for g in part], [[place[s] for s in members[g]] for g in part], [quota[s] for s in sources])
+        for g, to in zip(part, flow, strict=True):
+            given[g] = {sources[i]: words for i, words in to.items()}
+    return given
+
+
 def _reached(sums: DataFrame, wanted: DataFrame) -> list[Row]:
     """``(pattern, part, rest)``: the part in which a pattern's words, summed part by part, pass those wanted of it.
 
@@ -126,7 +151,7 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, seed: int = 11,
     spark = docs.sparkSession
     names = F.array_sort(F.array_distinct(sources))
     pattern = F.to_json(F.when(F.size(names) > 0, names).otherwise(F.array(F.lit(None).cast("string"))), {"ignoreNullFields": "false"})
-    draw = F.xxhash64(F.lit(seed), *(column(c) for c, kind in docs.dtypes if not kind.startswith("map")))
+    draw = row_hash(docs, F.lit(seed))
     sized = docs.withColumn(into, F.struct(pattern.alias("pattern"), draw.alias("draw"), size.cast("long").alias("size")))
     # Two digits of the hash: sums by the first find the part to look into, sums by the second the place in it.
     first, second = F.col("draw").bitwiseAND(0xFFF).cast("int"), F.shiftright("draw", 12).bitwiseAND(0xFFFF).cast("int")
@@ -140,7 +165,8 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, seed: int = 11,
             sizes[s] = sizes.get(s, 0) + words
     targets = source_targets(sizes, sum(words for _, words in patterns), weights)
     order = list(targets)
-    given = cheapest_flow([words for _, words in patterns], [[order.index(s) for s in own] for own in members],
+    place = {s: i for i, s in enumerate(order)}
+    given = flow_by_part([words for _, words in patterns], [[place[s] for s in own] for own in members],
                           [round(targets[s]) for s in order])
     plan = {p: [*divmod(sum(to.values()), words)] if words else [0, 0] for (p, words), to in zip(patterns, given, strict=True)}
 

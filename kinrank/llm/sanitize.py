@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.llm.frames import column, free_name, once
+from kinrank.llm.frames import column, free_name, once, row_hash
 from kinrank.session import checkpoint_dir
 
 #: Patterns by kind. Repeats never give back what they took, and a match starts only where a run of its characters
@@ -72,7 +72,7 @@ def _of_kind(spans: Column, kind: str) -> Column:
 
 def with_patterns(docs: DataFrame, text: Column, into: str) -> DataFrame:
     """``docs`` and a column ``into`` with the valid matches of every kind, by start and then kind."""
-    names = {kind: f"{into}_{kind}" for kind in PATTERNS}
+    names = {kind: free_name(docs, f"{into}_{kind}") for kind in PATTERNS}
     nothing = F.array().cast("array<string>")
 
     def matches(kind: str) -> Column:
@@ -168,7 +168,7 @@ def find_personal_data(docs: DataFrame, into: str, text_col: str = "text", words
     a document without a protected value keeps all its words.
     """
     text, key, general, remove = column(text_col).cast("string"), *(free_name(docs, c) for c in ("row_key", "general", "remove"))
-    row_key = F.xxhash64(*(column(c) for c, kind in docs.dtypes if not kind.startswith("map")), F.length(text))
+    row_key = row_hash(docs, F.length(text))
     words_of = revealing_words(docs, text_col, row_key, words, threshold, contexts).withColumnsRenamed(
         {"row_key": key, "general": general, "remove": remove}).checkpoint()
     chars = words_of.agg(F.sum(F.length(general) + F.length(remove) + 16)).first()[0] or 0

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.llm.frames import column, free_name, map_texts, meeting_cells
+from kinrank.llm.frames import column, free_name, map_texts, meeting_cells, row_hash
 from kinrank.operators.components import component_roots
 from kinrank.session import checkpoint_dir
 
@@ -145,7 +145,7 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     id, the one whose columns hash lowest stays; of rows equal in all columns one.
     """
     checkpoint_dir(docs.sparkSession)
-    row = F.xxhash64(*(column(c) for c, kind in docs.dtypes if not kind.startswith("map")))
+    row = row_hash(docs)
     # Row hashes stand for ids, so that rows with equal or missing ids are told apart.
     keys = docs.select(column(id_col).alias("id"), column(text_col).alias("text"), row.alias("row"))
     groups = near_duplicates(keys.select(F.struct("id", "row").alias("id"), "text"), "id", "text", **options)

@@ -35,6 +35,15 @@ def test_documents_without_any_label_stay(spark, data_root):
     assert kept.count() == sum(any(c.isalpha() for c in r["text"] or "") for r in docs.collect()) > 0
 
 
+def test_any_extra_column_is_carried_along(spark, data_root):
+    tables = f"{data_root}/odd"
+    docs = spark.read.parquet(f"{tables}/documents.parquet").limit(60).withColumns({
+        "spans_email": F.lit("x"), "maps": F.array(F.create_map(F.lit("a"), "doc_id")), "within": F.struct(F.create_map(F.lit("a"), "doc_id").alias("m"))})
+    for _, stage in STAGES[:-1]:
+        out = stage(spark, docs, tables)
+        assert out.columns == docs.columns and out.where("maps[0]['a'] = doc_id AND within.m['a'] = doc_id").count() > 20
+
+
 def test_whole_run_without_rows(spark, data_root, tmp_path):
     spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert run(spark, str(tmp_path)).count() == 0

@@ -1,9 +1,11 @@
 """Source mix: targets worked by hand, flows over overlapping sources, and totals near their targets."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from kinrank.llm.mixing import cheapest_flow, mix_sources, source_mix, source_targets
+from kinrank.llm.mixing import cheapest_flow, flow_by_part, mix_sources, source_mix, source_targets
 
 
 def test_targets_share_all_words_and_stop_at_three_times_a_source():
@@ -52,3 +54,21 @@ def test_overlapping_sources_and_odd_rows(spark):
 
 def test_no_rows(spark):
     assert source_mix(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_ten_thousand_sources(spark):
+    rows = [(i, f"s{i % 10_000}", "word " * (5 + i % 3)) for i in range(60_000)]
+    mixed = source_mix(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    off = mixed.groupBy("source_size", "target", F.col("doc_id") % 10_000).agg(F.abs(F.sum("taken") - F.first("target")).alias("off"))
+    assert off.agg(F.max("off")).first()[0] <= 4  # within half a document
+
+
+def test_sources_that_do_not_overlap_are_solved_apart():
+    rng = random.Random(7)
+    for _ in range(60):
+        quota = [rng.randrange(30) for _ in range(6)]
+        members = [sorted(rng.sample(range(6), rng.choice([1, 1, 2]))) for _ in range(6)]
+        capacity = [rng.randrange(1, 12) for _ in members]
+        whole, apart = (solve(capacity, members, quota) for solve in (cheapest_flow, flow_by_part))
+        cost = [sum(max(0, sum(g.values()) - c) + 2 * max(0, sum(g.values()) - 2 * c) for g, c in zip(x, capacity)) for x in (whole, apart)]
+        assert cost[0] == cost[1] and sum(map(sum, map(dict.values, whole))) == sum(map(sum, map(dict.values, apart)))
