@@ -32,19 +32,19 @@ def in_a_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near-copies."""
+    """One document of each group of near-copies. All texts without words, null ones included, are one group."""
     return keep_one_of_each(docs)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents, with personal data and the words that reveal it masked in their texts."""
+    """All documents, with personal data and the words that reveal it masked in their texts; null texts stay null."""
     spans = free_name(docs, "spans")
     clean = find_personal_data(docs, spans).withColumn("text", masked(F.col("text"), column(spans))).drop(spans)
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents as often as the mix takes them, so that every source comes near its target share."""
+    """Documents as often as the mix takes them, so that every source comes near its target share; null texts and others without words go."""
     mix = free_name(docs, "mix")
     mixed, _ = mix_sources(docs, F.array("source"), word_count(F.col("text")), into=mix)
     again = free_name(mixed, "again")
@@ -52,7 +52,7 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def as_piece_ids(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The piece ids of every document, with its id, language and source."""
+    """The piece ids of every document, with its id, language and source; a null text has none."""
     return encode_documents(docs, load_pieces(), ["doc_id", "lang", "source"])
 
 
