@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinrank.operators import fair_ratings as fair
 from kinrank.operators import prediction as pr
 from kinrank.operators import sketches as sk
 from kinrank.sources.tables import read_table
@@ -32,3 +33,8 @@ def similar_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted stars of the last quarter's reviews from a bias model fitted on earlier ones."""
     return pr.predict_last_quarter(read_table(spark, tables_dir, "reviews"))
+
+
+def bias_adjusted_business_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business ratings corrected for how strict or generous each reviewer is."""
+    return fair.adjusted_ratings(fair.rated_reviews(read_table(spark, tables_dir, "reviews")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinrank.operators import backbone as bb
 from kinrank.operators import iterative as it
 from kinrank.operators import reach as rc
 from kinrank.operators import triangles as tr
@@ -113,3 +114,8 @@ def label_propagation_communities(spark: SparkSession, tables_dir: str) -> DataF
 def friend_chains_of_requested_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shortest chain of friends that connects the two users of each requested pair."""
     return it.friend_chains(_lists(spark, tables_dir), normalize_pairs(read_table(spark, tables_dir, "pair_requests")))
+
+
+def friendship_backbone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest friendships that still hold every group of users together."""
+    return bb.friendship_backbone(_lists(spark, tables_dir))

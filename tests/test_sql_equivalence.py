@@ -11,7 +11,8 @@ from tests.helpers import rows_of
 
 
 BATCH_MODULES = ["kinrank.plans.friend_jobs", "kinrank.plans.rating_jobs", "kinrank.plans.text_jobs",
-                 "kinrank.plans.quality_jobs", "kinrank.plans.change_jobs", "kinrank.plans.graph_jobs", "kinrank.plans.review_jobs"]
+                 "kinrank.plans.quality_jobs", "kinrank.plans.change_jobs", "kinrank.plans.graph_jobs", "kinrank.plans.review_jobs",
+                 "kinrank.plans.publishing_jobs"]
 STREAM_MODULES = ["kinrank.plans.stream_jobs"]
 
 
