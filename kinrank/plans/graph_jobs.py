@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kinrank.operators import backbone as bb
+from kinrank.operators import communities as cm
 from kinrank.operators import iterative as it
 from kinrank.operators import reach as rc
 from kinrank.operators import triangles as tr
@@ -119,3 +120,8 @@ def friend_chains_of_requested_pairs(spark: SparkSession, tables_dir: str) -> Da
 def friendship_backbone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strongest friendships that still hold every group of users together."""
     return bb.friendship_backbone(_lists(spark, tables_dir))
+
+
+def friend_communities_by_modularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities with many friendships inside and few between them."""
+    return cm.communities_by_modularity(_lists(spark, tables_dir))
