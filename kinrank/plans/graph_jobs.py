@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kinrank.operators import backbone as bb
+from kinrank.operators import betweenness as bw
 from kinrank.operators import communities as cm
 from kinrank.operators import iterative as it
 from kinrank.operators import reach as rc
@@ -125,3 +126,8 @@ def friendship_backbone(spark: SparkSession, tables_dir: str) -> DataFrame:
 def friend_communities_by_modularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Communities with many friendships inside and few between them."""
     return cm.communities_by_modularity(_lists(spark, tables_dir))
+
+
+def approx_user_betweenness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each user connects others: the estimated share of shortest friend chains that run through them."""
+    return bw.user_betweenness(_lists(spark, tables_dir))
