@@ -14,6 +14,10 @@ CASES = [
     ("http://a.net/free", "a.net", "/free", None, "allow"), ("http://a.net/free-free", "a.net", "/free-free", None, "allow"),
     ("http://a.net/free/BETS", "a.net", "/free/BETS", None, "block"), ("x://" + "a/" * 50_000, "a", "/" + "a/" * 49_999, None, "allow"),
     ("http://İ.net/é?q=xxx", "İ.net", "/é", None, "block"),
+    *((f"http://a.net{path}", "a.net", path, None, "allow") for path in (
+        "/adult-education", "/courses/Adult_Learning/2", "/same-sex-marriage", "/time-slots", "/gratis", "/sussex/middlesex", "/paris")),
+    *((f"http://a.net{path}", "a.net", path, None, "block") for path in (
+        "/adult-education/adult", "/adult-educational", "/sportwetten", "/apuestas-hoy", "/kredit-kostenlos", "/pas-cher/gratuit")),
 ]
 
 
