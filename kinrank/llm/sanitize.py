@@ -132,23 +132,29 @@ def revealing_words(docs: DataFrame, text_col: str, row_key: Column, words: int,
     values = protected.select("row_key", "text", F.xxhash64("text").alias("text_hash"), F.explode("spans").alias("span")).select(
         "row_key", "text_hash", F.concat_ws(":", "span.kind", F.lower("span.value")).alias("value"),
         F.array_distinct(_near(F.col("text"), F.col("span"), words)).alias("near")).distinct().checkpoint()
-    often = values.groupBy("value", "text_hash").agg(F.lit(1).alias("x")).groupBy("value").agg(F.count("x").alias("n")).where(
-        F.col("n") >= contexts).select("value")
     total = F.broadcast(docs.agg(F.count(F.lit(1)).alias("n_docs")))  # one row
-    per_value = values.groupBy("value", "row_key").agg(F.lit(1).alias("x")).groupBy("value").agg(F.count("x").alias("n_value"))
-    rows = values.join(often, "value", "left_semi").groupBy("row_key").agg(F.collect_set("value").alias("values")).checkpoint()
+    rarity = F.greatest(F.col("n_docs"), F.col("n_value") + 1) / F.col("n_value")
+    # A word in more than ``most`` documents cannot reach the threshold, even if all documents of the value have it.
+    per_value = values.groupBy("value", "row_key").agg(F.lit(1).alias("x")).groupBy("value").agg(F.count("x").alias("n_value")).crossJoin(
+        total).select("value", "n_value", rarity.alias("rarity"), (F.col("n_value") * rarity ** (1 - threshold) * (1 + 1e-9)).alias("most"))
+    per_word = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(
+        F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_word")).checkpoint()
+    often = values.groupBy("value", "text_hash").agg(F.lit(1).alias("x")).groupBy("value").agg(F.count("x").alias("n")).where(
+        F.col("n") >= contexts).join(per_value, "value").select("value", "most")
+    rows = values.join(often, "value").groupBy("row_key").agg(
+        F.collect_set(F.struct("value", "most")).alias("values"), F.max("most").alias("most")).checkpoint()
+    # Only words that are rare enough meet the values of their text.
     words_of = protected.join(rows, "row_key").dropDuplicates(["row_key"]).select(
-        "values", F.explode(_surrounded(_without(F.col("text"), F.col("spans")), words)).alias("at"))
+        "values", "most", F.explode(_surrounded(_without(F.col("text"), F.col("spans")), words)).alias("at")).select(
+        "values", "most", "at.*").join(per_word, "word").where("n_word <= most").select(
+        "word", "near", "first", "n_word", F.inline("values")).where("n_word <= most")
     beside = values.select("value", "near", F.explode("near").alias("word")).groupBy("value", "word", "near").agg(F.count(F.lit(1)).alias("n"))
-    anywhere = words_of.select(F.explode("values").alias("value"), "at.*").groupBy("value", "word", "near").agg(F.sum("first").alias("n"))
+    anywhere = words_of.groupBy("value", "word", "near").agg(F.sum("first").alias("n"))
     enough = [found.groupBy("value", "word").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("n_contexts")).where(
         F.col("n_contexts") >= contexts).drop("n_contexts") for found in (beside, anywhere)]
     pairs = enough[0].unionByName(enough[1]).groupBy("value", "word").agg(F.max("n_both").alias("n_both"))
-    per_word = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
-    share = 1 + F.log(F.least(F.col("n_both") / F.col("n_word"), F.lit(1.0))) / F.log(
-        F.greatest(F.col("n_docs"), F.col("n_value") + 1) / F.col("n_value"))
-    revealing = pairs.join(per_word, "word").join(per_value, "value").crossJoin(total).select(
+    share = 1 + F.log(F.least(F.col("n_both") / F.col("n_word"), F.lit(1.0))) / F.log("rarity")
+    revealing = pairs.join(per_word, "word").join(per_value, "value").select(
         "value", "word", share.alias("share")).where(F.col("share") >= threshold)
     return values.select("row_key", "value").join(revealing, "value").groupBy("row_key", "word").agg(
         F.max("share").alias("share")).groupBy("row_key").agg(*(

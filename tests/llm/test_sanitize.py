@@ -1,7 +1,10 @@
 """Personal data: spans against plain regular expressions, and words that reveal a value."""
 
 import hashlib
+import math
+import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,5 +109,61 @@ def test_names_far_from_the_value_are_found(spark):
         assert {s["value"] for s in r["found"]} == ({"Quillon", "Xu", "q.m@x.example"} if r["doc_id"] < 100 else set())
 
 
+def hints(texts: list[str], words: int = 5, threshold: float = 0.8, contexts: int = 3) -> list[set[tuple[str, str]]]:
+    """The revealing words of each of some different texts with their kind, by counting every word against every value."""
+    def split(text: str) -> list[str]:
+        return re.findall("[a-z]{2,}", text.lower())
+
+    spans = [expected(t) for t in texts]
+    own = [{f"{kind}:{t[a:b].lower()}" for a, _, b, kind in found} for t, found in zip(texts, spans, strict=True)]
+    n_value, n_word = Counter(v for vs in own for v in vs), Counter(w for t in texts for w in set(split(t)))
+    beside, anywhere = defaultdict(set), defaultdict(set)
+    for i, (text, found) in enumerate(zip(texts, spans, strict=True)):
+        rest, at = [], 0
+        for start, _, end, kind in found:
+            near = tuple(dict.fromkeys(split(text[max(start - 200, 0):start])[::-1][:words] + split(text[end:end + 200])[:words]))
+            for w in near:
+                beside[f"{kind}:{text[start:end].lower()}", w].add((i, near))
+            rest.append(text[at:start])
+            at = end
+        all_words = split("\n".join([*rest, text[at:]]))
+        for v in own[i]:
+            for k, w in enumerate(all_words) if n_value[v] >= contexts else ():
+                anywhere[v, w].add((i, tuple(all_words[max(k - words, 0):k + words + 1])))
+    share = defaultdict(float)
+    for pairs, count in ((beside, len), (anywhere, lambda seen: len({i for i, _ in seen}))):
+        for (v, w), seen in pairs.items():
+            if len({near for _, near in seen}) >= contexts:
+                part = 1 + math.log(min(count(seen) / n_word[w], 1)) / math.log(max(len(texts), n_value[v] + 1) / n_value[v])
+                share[v, w] = max(share[v, w], part)
+    out = []
+    for text, found, vs in zip(texts, spans, own, strict=True):
+        free = [m for m in re.finditer("[a-z]{2,}", text.lower()) if all(m.end() <= a or b <= m.start() for a, _, b, _ in found)]
+        best = {m[0]: max((share[v, m[0]] for v in vs), default=0) for m in free}
+        out.append({("remove" if s >= 1 else "general", w) for w, s in best.items() if s >= threshold})
+    return out
+
+
+def test_revealing_words_equal_a_full_count(spark):
+    # Invented: each person has an address and a nickname, which others rarely mention.
+    rng = random.Random(3)
+    common = [a + b for a in ("ka", "lo", "mi", "nu", "re") for b in ("ras", "tev", "pol", "dun", "sig", "wex")]
+    people = [("brisko", "b@x.example"), ("tolwin", "+1 212 555 0100"), ("farnel", "f.f@y.example"), ("ozmira", "10.1.2.3")]
+    texts = []
+    for i in range(150):
+        parts = rng.choices(common, k=40)
+        for name, value in rng.sample(people, rng.choice([0, 0, 1, 2])):
+            parts[rng.randrange(40)], parts[rng.randrange(40)] = f" {value} ;", name
+        if i % 50 == 0:
+            parts[0] = "farnel"
+        texts.append(" ".join(parts))
+    assert len(set(texts)) == len(texts)
+    want = hints(texts)
+    assert {kind for found in want for kind, _ in found} == {"general", "remove"}
+    rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "found").collect()
+    for r in rows:
+        assert {(s["kind"], s["value"]) for s in r["found"] if s["kind_no"] > 3} == want[r["doc_id"]], r["text"]
+
+
 def test_no_rows(spark):
     assert span_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
