@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from kinrank.operators.affinity import reviewed_together
+from kinrank.operators import review_times
 from kinrank.operators.review_times import coordinated_reviewers, rating_at_writing, review_bursts, steady_periods
 from kinrank.sources.tables import REVIEWS
 
@@ -43,6 +44,17 @@ def test_one_business_with_most_reviews(spark):
     assert found == {pair: n for pair, n in met.items() if n >= 2}
 
 
+def test_pairs_are_formed_away_from_the_busiest_business(spark, monkeypatch):
+    rows = [(f"r{u}", f"u{u:02}", "hot", 4.0, START + timedelta(minutes=u), START) for u in range(40)]
+    rows += [(f"s{u}", f"u{u:02}", f"b{u // 2}", 4.0, START + timedelta(days=1, minutes=u), START) for u in range(40)]
+    formed, whole = [], review_times._coincidences
+    monkeypatch.setattr(review_times, "_coincidences", lambda *a: formed.append(whole(*a)) or formed[-1])
+    found = coordinated_reviewers(table(spark, rows)).collect()
+    assert sorted(map(tuple, found)) == [
+        (f"u{u:02}", f"u{u + 1:02}", 2, START + timedelta(minutes=u), START + timedelta(days=1, minutes=u + 1)) for u in range(0, 40, 2)]
+    assert sum(f.count() for f in formed) == 20
+
+
 def cheapest_division(days: dict[date, list[float]]) -> list[tuple]:
     """By trying every division."""
     order = sorted(days)
