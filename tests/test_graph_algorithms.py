@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kinrank.operators import friends as fr
 from kinrank.operators import iterative as it
 from kinrank.operators import reach as rc
 from kinrank.operators import sketches as sk
 from kinrank.operators import triangles as tr
+from kinrank.sources.tables import FRIEND_LISTS
 from tests.helpers import rows_of
 
 
@@ -196,6 +198,16 @@ def test_two_hop_reach(graph):
     assert [(a, b, float(c)) for a, b, c in expected] == approx
 
 
+def test_a_long_friend_set_is_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(fr, "ROWS_PER_SET", 10)
+    ids = list(range(1, 101))
+    edges = fr.friend_pair_edges(spark.createDataFrame([(0, ids), (1, [0])], FRIEND_LISTS)).withColumn("task", F.spark_partition_id())
+    got = edges.collect()
+    assert sorted((r.user_a, r.user_b, r.owner_id) for r in got) == [(0, i, 0) for i in ids]
+    assert all(r.owner_friends == ids for r in got)
+    assert len({r.task for r in got}) > 1
+
+
 def test_similar_lists_find_planted_pairs(spark):
     base = list(range(100, 120))
     rows = [(1, base), (2, base[:-2] + [500, 501]), (3, base[:10] + list(range(600, 610))), (4, list(range(700, 710)))]
