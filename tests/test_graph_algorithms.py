@@ -208,6 +208,20 @@ def test_a_long_friend_set_is_written_by_several_tasks(spark, monkeypatch):
     assert len({r.task for r in got}) > 1
 
 
+def test_a_long_friend_set_is_not_moved_once_per_friend(spark, monkeypatch):
+    moved, whole = [], fr._with_friend_sets
+    monkeypatch.setattr(fr, "_with_friend_sets", lambda rows, *a: moved.append(rows) or whole(rows, *a))
+    ids = list(range(1, 101))
+    lists = spark.createDataFrame([(50, [i for i in ids if i != 50]), *((i, [50, 7]) for i in ids if i != 50)], FRIEND_LISTS)
+    got = {(r.user_a, r.user_b): (r.friends_a, r.friends_b) for r in fr.reciprocal_pairs_with_lists(lists).collect()}
+    for i in ids:
+        if i != 50:
+            sides = [(i, sorted({50, 7} - {i})), (50, [x for x in ids if x != 50])]
+            assert got[min(i, 50), max(i, 50)] == tuple(friends for _, friends in sorted(sides))
+    assert len(got) == 99
+    assert moved[-1].agg(F.max(F.size("short"))).first()[0] == 2
+
+
 def test_similar_lists_find_planted_pairs(spark):
     base = list(range(100, 120))
     rows = [(1, base), (2, base[:-2] + [500, 501]), (3, base[:10] + list(range(600, 610))), (4, list(range(700, 710)))]
