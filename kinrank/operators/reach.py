@@ -9,24 +9,42 @@ from kinrank.operators.friends import friend_edges, friendships, listed_users, o
 from kinrank.session import materialize
 
 
-def two_hop_reach(friend_lists: DataFrame) -> DataFrame:
+def two_hop_reach(friend_lists: DataFrame, n_hubs: int = 12) -> DataFrame:
     """``(user_id, n_one_hop, n_two_hop)``, exact.
 
-    Paths u -> w -> x are joined on the middle id w, then (u, x) pairs are
-    deduplicated with a partial aggregation. The work is the number of
-    two-hop paths, which a very popular middle id dominates; see
-    :func:`approx_two_hop_reach` for the bounded-size alternative.
+    Everybody who lists a hub, an id with many listers and a long list, reaches
+    the whole of that list. The ``n_hubs`` ids with most paths through them
+    have a bit each: a user has the bits of the hubs they list, an id those of
+    the hubs that list it. How many ids share a bit with a user is worked out
+    once per set of bits. Paths u -> w -> x are formed through the other
+    middle ids only, and count where u and x share no bit. At most
+    ``2 ** n_hubs`` sets of bits are compared with as many.
     """
     edges = materialize(friend_edges(friend_lists))
-    first = edges.select(F.col("user_id").alias("u"), F.col("friend_id").alias("w"))
-    second = edges.select(F.col("user_id").alias("w"), F.col("friend_id").alias("x"))
-    two = first.join(second, "w").select("u", "x").where(F.col("x") != F.col("u"))
-    reach = first.select("u", F.col("w").alias("x")).unionByName(two).distinct()
-    counts = reach.groupBy(F.col("u").alias("user_id")).agg(F.count(F.lit(1)).alias("n_two_hop"))
-    deg = out_degrees(edges)
-    return (listed_users(friend_lists).join(deg, "user_id", "left").join(counts, "user_id", "left")
+    deg = materialize(out_degrees(edges))
+    listers = edges.groupBy(F.col("friend_id").alias("user_id")).agg(F.count(F.lit(1)).alias("n_listers"))
+    top = deg.join(listers, "user_id").orderBy(F.desc(F.col("n_friends") * F.col("n_listers")), "user_id").limit(n_hubs)
+    hubs = F.broadcast(materialize(top.select(
+        F.col("user_id").alias("hub"), F.expr("shiftleft(1L, cast(row_number() OVER (ORDER BY user_id) AS int) - 1)").alias("bit"))))
+    lists = materialize(edges.join(hubs, F.col("friend_id") == F.col("hub")).groupBy("user_id").agg(F.bit_or("bit").alias("hubs")))
+    listed = materialize(edges.join(hubs, F.col("user_id") == F.col("hub")).groupBy("friend_id").agg(F.bit_or("bit").alias("listed_by")))
+    shares = F.col("hubs").bitwiseAND(F.col("listed_by")) != 0
+    sizes = listed.groupBy("listed_by").agg(F.count(F.lit(1)).alias("n"))
+    through_hubs = lists.select("hubs").distinct().join(F.broadcast(sizes), shares).groupBy("hubs").agg(F.sum("n").alias("n_through"))
+
+    marked = materialize(edges.join(lists, "user_id", "left").join(listed, "friend_id", "left").select(
+        "user_id", "friend_id", F.coalesce("hubs", F.lit(0)).alias("hubs"), F.coalesce("listed_by", F.lit(0)).alias("listed_by")))
+    first = marked.select(F.col("user_id").alias("u"), "hubs", F.col("friend_id").alias("w"))
+    second = marked.select(F.col("user_id").alias("w"), F.col("friend_id").alias("x"), "listed_by")
+    two = first.join(hubs, F.col("w") == F.col("hub"), "left_anti").join(second, "w").where((F.col("x") != F.col("u")) & ~shares)
+    one = marked.where(~shares).select(F.col("user_id").alias("u"), F.col("friend_id").alias("x"))
+    counts = one.unionByName(two.select("u", "x")).distinct().groupBy(F.col("u").alias("user_id")).agg(F.count(F.lit(1)).alias("n_other"))
+    # Users whom a hub lists back share a bit with themselves.
+    shared = lists.join(through_hubs, "hubs", "left").join(listed.withColumnRenamed("friend_id", "user_id"), "user_id", "left").select(
+        "user_id", (F.coalesce("n_through", F.lit(0)) - F.when(shares, 1).otherwise(0)).alias("n_shared"))
+    return (listed_users(friend_lists).join(deg, "user_id", "left").join(counts, "user_id", "left").join(shared, "user_id", "left")
             .select("user_id", F.coalesce("n_friends", F.lit(0)).alias("n_one_hop"),
-                    F.coalesce("n_two_hop", F.lit(0)).alias("n_two_hop")))
+                    (F.coalesce("n_other", F.lit(0)) + F.coalesce("n_shared", F.lit(0))).alias("n_two_hop")))
 
 
 def approx_two_hop_reach(friend_lists: DataFrame, lg_k: int = 12) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import collections
 import itertools
+import random
 
 import numpy as np
 import pytest
@@ -198,6 +199,14 @@ def test_two_hop_reach(graph):
     assert [(a, b, float(c)) for a, b, c in expected] == approx
 
 
+@pytest.mark.parametrize("n_hubs", [0, 2, 12])
+def test_two_hop_reach_through_hubs(spark, n_hubs):
+    rng = random.Random(n_hubs)
+    sets = {u: {v for v in range(70) if v != u and rng.random() < (0.6 if u < 4 or v < 4 else 0.02)} for u in range(60)}
+    got = rc.two_hop_reach(spark.createDataFrame([(u, sorted(f)) for u, f in sets.items()], FRIEND_LISTS), n_hubs)
+    assert rows_of(got) == [(u, len(f), len(f.union(*(sets.get(v, ()) for v in f)) - {u})) for u, f in sets.items()]
+
+
 def test_a_long_friend_set_is_written_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(fr, "ROWS_PER_SET", 10)
     ids = list(range(1, 101))
