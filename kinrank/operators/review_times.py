@@ -7,6 +7,8 @@ step is worked out there, and only one row per business and step is put in order
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -141,28 +143,56 @@ def coordinated_reviewers(reviews: DataFrame, window_micros: int = 6 * HOUR, min
         F.col("n_businesses") >= min_businesses)
 
 
-def _steady(days: pd.DataFrame, penalty: float) -> pd.DataFrame:
-    """The periods of one business, whose ``days`` have the number, sum and sum of squares of their stars."""
-    days = days.sort_values("day", ignore_index=True)
-    n, total, squares = (np.concatenate([[0], np.cumsum(days[c].to_numpy(float))]) for c in ("n", "total", "squares"))
-    size = len(days)
+def _cheapest_periods(n: np.ndarray, total: np.ndarray, squares: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
+    """For each day of each business, where the period that begins there ends.
+
+    A row holds the running sums of a business, whose ``sizes`` days stand at
+    the right. Longer histories come first.
+    """
+    width = n.shape[1] - 1
     # What the days from each one on cost at least, how many periods that takes, and the day after the first of these.
-    cost, periods, end = np.zeros(size + 1), np.zeros(size + 1, int), np.zeros(size + 1, int)
-    for at in range(size - 1, -1, -1):
-        apart = squares[at + 1:] - squares[at] - (total[at + 1:] - total[at]) ** 2 / (n[at + 1:] - n[at])
-        whole = apart + penalty + cost[at + 1:]
-        least = whole.min()
-        equal = np.flatnonzero(whole <= least + 1e-9 * (1 + least))  # sums of doubles may differ in the last digits
-        first = equal[periods[at + 1 + equal].argmin()] + at + 1
-        cost[at], periods[at], end[at] = least, periods[first] + 1, first
-    starts = [0]
-    while end[starts[-1]] < size:
-        starts.append(end[starts[-1]])
-    ends = np.array([*starts[1:], size])
-    count = n[ends] - n[starts]
-    return pd.DataFrame({
-        "business_id": days["business_id"][0], "period": np.arange(1, len(starts) + 1), "first_day": days["day"][starts].to_numpy(),
-        "last_day": days["day"][ends - 1].to_numpy(), "n_reviews": count.astype(int), "avg_stars": 3 + (total[ends] - total[starts]) / count})
+    cost, periods, end = np.zeros(n.shape), np.zeros(n.shape, int), np.zeros(n.shape, int)
+    for at in range(width - 1, -1, -1):
+        rows, later = slice(np.searchsorted(-sizes, at - width, side="right")), slice(at + 1, None)
+        apart = squares[rows, later] - squares[rows, at, None] - (total[rows, later] - total[rows, at, None]) ** 2 / (
+            n[rows, later] - n[rows, at, None])
+        whole = apart + penalty + cost[rows, later]
+        least = whole.min(axis=1)
+        equal = whole <= (least + 1e-9 * (1 + least))[:, None]  # sums of doubles may differ in the last digits
+        first = np.where(equal, periods[rows, later], width + 1).argmin(axis=1) + at + 1
+        cost[rows, at], periods[rows, at], end[rows, at] = least, periods[np.arange(len(first)), first] + 1, first
+    return end
+
+
+def _steady(batches: Iterator[pd.DataFrame], penalty: float) -> Iterator[pd.DataFrame]:
+    """The periods of businesses, whose rows list the days and the number, sum and sum of squares of their stars.
+
+    Businesses with histories of similar length are worked on together.
+    """
+    for batch in batches:
+        sizes = batch["day"].str.len().to_numpy(int)
+        order = np.argsort(-sizes, kind="stable")
+        batch, sizes, begin = batch.iloc[order], sizes[order], 0
+        while begin < len(sizes):
+            width = sizes[begin]
+            stop = min(np.searchsorted(-sizes, -0.75 * width, side="right"), begin + max(1, 500_000 // width))
+            some, size = batch.iloc[begin:stop], sizes[begin:stop]
+            filled = np.arange(width) >= width - size[:, None]
+            table = {c: np.zeros(filled.shape) for c in ("day", "n", "total", "squares")}
+            for c, values in table.items():
+                values[filled] = np.concatenate(some[c].to_list())
+            n, total, squares = (np.pad(table[c].cumsum(axis=1), ((0, 0), (1, 0))) for c in ("n", "total", "squares"))
+            end = _cheapest_periods(n, total, squares, size, penalty)
+            row, at, period = np.arange(len(size)), width - size, 1
+            while len(row):
+                to = end[row, at]
+                count = n[row, to] - n[row, at]
+                yield pd.DataFrame({
+                    "business_id": some["business_id"].to_numpy()[row], "period": period, "first_day": table["day"][row, at].astype(int),
+                    "last_day": table["day"][row, to - 1].astype(int), "n_reviews": count.astype(int),
+                    "avg_stars": 3 + (total[row, to] - total[row, at]) / count})
+                row, at, period = row[to < width], to[to < width], period + 1
+            begin = stop
 
 
 def steady_periods(reviews: DataFrame, penalty: float = 10.0) -> DataFrame:
@@ -178,6 +208,10 @@ def steady_periods(reviews: DataFrame, penalty: float = 10.0) -> DataFrame:
     days = reviews.where(F.col("stars").between(1, 5) & F.col("business_id").isNotNull() & F.col("reviewed_at").isNotNull()).groupBy(
         F.trim("business_id").alias("business_id"), utc_date(F.col("reviewed_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(stars).alias("total"), F.sum(stars * stars).alias("squares"))
-    return days.groupBy("business_id").applyInPandas(
-        lambda group: _steady(group, penalty),
-        "business_id string, period long, first_day date, last_day date, n_reviews long, avg_stars double")
+    histories = days.groupBy("business_id").agg(F.sort_array(F.collect_list(F.struct(
+        F.unix_date("day").alias("day"), "n", "total", "squares"))).alias("days")).select(
+        "business_id", *(F.col(f"days.{c}").alias(c) for c in ("day", "n", "total", "squares")))
+    periods = histories.mapInPandas(
+        lambda batches: _steady(batches, penalty),
+        "business_id string, period long, first_day int, last_day int, n_reviews long, avg_stars double")
+    return periods.withColumns({c: F.date_from_unix_date(c) for c in ("first_day", "last_day")})

@@ -5,11 +5,12 @@ import random
 from collections import Counter
 from datetime import date, datetime, timedelta
 
+import pandas as pd
 import pytest
 
 from kinrank.operators.affinity import reviewed_together
 from kinrank.operators import review_times
-from kinrank.operators.review_times import coordinated_reviewers, rating_at_writing, review_bursts, steady_periods
+from kinrank.operators.review_times import _steady, coordinated_reviewers, rating_at_writing, review_bursts, steady_periods
 from kinrank.sources.tables import REVIEWS
 
 START = datetime(2024, 2, 28, 22, 30)
@@ -100,3 +101,18 @@ def test_no_rows(spark):
     empty = table(spark, [])
     for job in (rating_at_writing, review_bursts, coordinated_reviewers, steady_periods, reviewed_together):
         assert job(empty).count() == 0
+
+
+def test_histories_of_many_businesses_are_cut_in_few_calls(spark):
+    """Made-up businesses whose histories differ in length: all of a batch are cut together, each as if it were alone."""
+    rng = random.Random(9)
+    sizes = [1, 2, 3, 30, 31, 200] * 20
+    frame = pd.DataFrame({
+        "business_id": [f"b{i}" for i in range(len(sizes))], "day": [list(range(size)) for size in sizes], "n": [[1] * size for size in sizes],
+        "total": [[float(rng.choice((-2, 2)) if day // 25 % 2 else 0) for day in range(size)] for size in sizes]})
+    frame["squares"] = [[x * x for x in stars] for stars in frame["total"]]
+    together = list(_steady([frame], 10.0))
+    alone = pd.concat([part for i in range(len(sizes)) for part in _steady([frame.iloc[[i]]], 10.0)])
+    key = ["business_id", "period"]
+    pd.testing.assert_frame_equal(pd.concat(together).sort_values(key, ignore_index=True), alone.sort_values(key, ignore_index=True))
+    assert len(together) < len(sizes) and alone["period"].max() > 1
