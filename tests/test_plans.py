@@ -2,6 +2,7 @@
 
 import glob
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,3 +100,15 @@ def test_ranking_and_history_run_without_python(spark, small_tables):
         for bad in ("BatchEvalPython", "ArrowEvalPython", "PythonRDD", "MapInPandas"):
             assert bad not in text
         assert "Window" in text or "BroadcastHashJoin" in text
+
+
+def test_more_pairs_are_counted_in_more_tasks(spark, monkeypatch):
+    """A made-up group of 60 users who all list each other: about 60 * 60 * 60 pairs with a common friend."""
+    from kinrank.operators import friends
+
+    monkeypatch.setattr(friends, "PAIRS_PER_TASK", 10_000, raising=False)
+    lists = spark.createDataFrame([(u, list(range(61))) for u in range(60)], "user_id bigint, friends array<bigint>")
+    found = friends.friend_recommendations(lists)
+    tasks = re.findall(r"hashpartitioning\(user_id[^)]*, (\d+)\), REPARTITION_BY_NUM", plan(found))
+    assert tasks and int(tasks[0]) >= 20
+    assert found.count() == 0
