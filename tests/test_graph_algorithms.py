@@ -127,6 +127,21 @@ def test_personalized_pagerank(graph):
     assert max(abs(got[x] - exact[x]) / exact[x] for x in got) < 1e-3
 
 
+def test_ranks_of_returned_listings_need_few_exchanges(spark, monkeypatch):
+    rng = random.Random(3)
+    sets = {u: set() for u in range(60)}
+    for u, v in (rng.sample(range(60), 2) for _ in range(150)):
+        sets[u].add(v)
+        sets[v].add(u)
+    lists = spark.createDataFrame([(u, sorted(s)) for u, s in sets.items()], "user_id bigint, friends array<bigint>")
+    rounds, with_state = [], it.Links.with_state
+    monkeypatch.setattr(it.Links, "with_state", lambda *a, **b: rounds.append(1) or with_state(*a, **b))
+    exact = _power(sets, lambda x: 1.0 / 60)
+    got = {r["user_id"]: r["rank"] for r in it.pagerank(lists).collect()}
+    assert max(abs(got[x] - exact[x]) / exact[x] for x in exact) < 1e-3
+    assert len(rounds) <= 26
+
+
 def test_label_propagation_stays_inside_components(graph):
     comp = {r["user_id"]: r["component_id"] for r in it.connected_components(graph).collect()}
     labels = {r["user_id"]: r["community_id"] for r in it.label_propagation(graph).collect()}
