@@ -142,6 +142,15 @@ def test_ranks_of_returned_listings_need_few_exchanges(spark, monkeypatch):
     assert len(rounds) <= 26
 
 
+def test_ranks_of_listings_that_go_one_way(spark):
+    ring = {u: {(u + 1) % 4} for u in range(4)} | {4: {0}, 5: {0, 1}}
+    lists = spark.createDataFrame([(u, sorted(s)) for u, s in ring.items()], "user_id bigint, friends array<bigint>")
+    exact = _power(ring, lambda x: 1.0 if x == 4 else 0.0)
+    got = {r["user_id"]: r["score"] for r in it.personalized_pagerank(lists, 4).collect()}
+    assert set(got) == {x for x, p in exact.items() if p > 0}
+    assert max(abs(got[x] - exact[x]) / exact[x] for x in got) < 1e-3
+
+
 def test_label_propagation_stays_inside_components(graph):
     comp = {r["user_id"]: r["component_id"] for r in it.connected_components(graph).collect()}
     labels = {r["user_id"]: r["community_id"] for r in it.label_propagation(graph).collect()}
