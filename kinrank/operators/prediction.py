@@ -3,8 +3,9 @@
 The model is the baseline predictor of collaborative filtering (Koren, 2008):
 stars ~ mu + b_user + b_business, each bias shrunk toward zero by a
 pseudo-count chosen on a time-based validation split of the training rows. Biases are fitted by alternating closed-form updates, each a
-grouped aggregation and a join, so training is a few shuffles over the
-reviews whatever their number.
+grouped aggregation and a join. The reviews are dealt out once by user and once
+by business; from then on only sums and biases are moved, for all pseudo-counts
+at once.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.functions.time import utc_date, utc_midnight
+from kinrank.operators.iterative import Links
 from kinrank.operators.quality import one_version_per_review
 from kinrank.session import checkpoint_dir
 
@@ -33,29 +35,40 @@ def split_by_time(usable: DataFrame, test_from: str = TEST_FROM) -> tuple[DataFr
     return usable.where(F.col("reviewed_at") < cut), usable.where(F.col("reviewed_at") >= cut)
 
 
-def fit_biases(train: DataFrame, rounds: int = 3, user_reg: float | None = 25.0,
-               business_reg: float = 1.0) -> tuple[float, DataFrame, DataFrame]:
-    """Return ``(mu, user_bias, business_bias)`` fitted on ``train``.
+#: Pseudo-counts ``(user_reg, business_reg)``; without the first, users have no bias.
+Setting = tuple[float | None, float]
 
-    ``user_reg=None`` fits business biases only.
+
+def fit_biases(train: DataFrame, settings: list[Setting], rounds: int = 3) -> tuple[float, DataFrame | None, DataFrame]:
+    """Return ``(mu, user_bias, business_bias)`` fitted on ``train``, with columns ``bu0``, ``bi0`` and so on for each of ``settings``.
+
+    ``user_bias`` is None if no setting has any.
     """
     checkpoint_dir(train.sparkSession)
-    t = train.select("user_id", "business_id", "stars").checkpoint()
-    mu = t.agg(F.avg("stars")).first()[0]
-    bu = t.select("user_id").distinct().withColumn("bu", F.lit(0.0))
-    bi = None
-    for _ in range(rounds if user_reg is not None else 1):
-        resid = t.join(bu, "user_id").select("business_id", (F.col("stars") - mu - F.col("bu")).alias("e"))
-        bi = resid.groupBy("business_id").agg((F.sum("e") / (F.count(F.lit(1)) + business_reg)).alias("bi")).checkpoint()
-        if user_reg is None:
-            break
-        resid = t.join(bi, "business_id").select("user_id", (F.col("stars") - mu - F.col("bi")).alias("e"))
-        bu = resid.groupBy("user_id").agg((F.sum("e") / (F.count(F.lit(1)) + user_reg)).alias("bu")).checkpoint()
+    mu = train.agg(F.avg("stars")).first()[0]
+    with_users = [i for i, (user_reg, _) in enumerate(settings) if user_reg is not None]
+
+    def business_biases(rated: DataFrame, users: list[int]) -> DataFrame:
+        left = [F.col("stars") - mu - (F.col(f"bu{i}") if i in users else 0.0) for i in range(len(settings))]
+        return rated.groupBy("business_id").agg(*(
+            (F.sum(e) / (F.count(F.lit(1)) + reg)).alias(f"bi{i}") for i, (e, (_, reg)) in enumerate(zip(left, settings)))).checkpoint()
+
+    if not with_users:
+        return mu, None, business_biases(train, [])
+    by_user = train.select(F.col("user_id").alias("src"), F.col("business_id").alias("dst"), "stars")
+    by_business = train.select(F.col("business_id").alias("src"), F.col("user_id").alias("dst"), "stars")
+    with Links(by_user) as reviewed, Links(by_business) as reviewers:
+        bi = business_biases(reviewed.rows.withColumnRenamed("dst", "business_id"), [])
+        for turn in range(rounds):
+            if turn:
+                bi = business_biases(reviewed.with_state(bu).withColumnRenamed("dst", "business_id"), with_users)
+            bu = reviewers.with_state(bi.withColumnRenamed("business_id", "user_id")).groupBy(F.col("dst").alias("user_id")).agg(*(
+                (F.sum(F.col("stars") - mu - F.col(f"bi{i}")) / (F.count(F.lit(1)) + settings[i][0])).alias(f"bu{i}") for i in with_users)).checkpoint()
     return mu, bu, bi
 
 
 # Candidate (user_reg, business_reg) settings tried on the validation split.
-REGULARIZATION_GRID = [(None, 1.0), (None, 5.0), (50.0, 1.0), (10.0, 3.0)]
+REGULARIZATION_GRID: list[Setting] = [(None, 1.0), (None, 5.0), (50.0, 1.0), (10.0, 3.0)]
 
 
 def rmse(truth: DataFrame, predicted: DataFrame) -> float:
@@ -63,37 +76,31 @@ def rmse(truth: DataFrame, predicted: DataFrame) -> float:
     return err.agg(F.sqrt(F.avg(F.col("e") * F.col("e")))).first()[0]
 
 
-def choose_regularization(train: DataFrame, validation_months: int = 3) -> tuple[float | None, float]:
+def choose_regularization(train: DataFrame, validation_months: int = 3) -> Setting:
     """Pick the grid setting with the lowest error on the last months of the training period."""
-    checkpoint_dir(train.sparkSession)
     last = train.agg(utc_date(F.max("reviewed_at"))).first()[0]
     cut = utc_midnight(F.add_months(F.lit(last).cast("date"), -validation_months))
-    fit_part, val_part = train.where(F.col("reviewed_at") < cut), train.where(F.col("reviewed_at") >= cut)
-    val_part = val_part.checkpoint()
-    scores = []
-    for user_reg, business_reg in REGULARIZATION_GRID:
-        mu, bu, bi = fit_biases(fit_part, user_reg=user_reg, business_reg=business_reg)
-        error = rmse(val_part, predict(val_part, mu, bu, bi))
-        scores.append((float("inf") if error is None else error, user_reg, business_reg))
-    _, user_reg, business_reg = min(scores, key=lambda s: s[0])  # without reviews to learn from, the first setting
-    return user_reg, business_reg
+    fitted = fit_biases(train.where(F.col("reviewed_at") < cut), REGULARIZATION_GRID)
+    off = [F.col("stars") - F.col(f"predicted{i}") for i in range(len(REGULARIZATION_GRID))]
+    errors = predict(train.where(F.col("reviewed_at") >= cut), *fitted, len(off)).agg(*(F.sqrt(F.avg(e * e)) for e in off)).first()
+    # Without reviews to learn from, the first setting.
+    return min(zip(errors, REGULARIZATION_GRID), key=lambda s: float("inf") if s[0] is None else s[0])[1]
 
 
-def predict(rows: DataFrame, mu: float, bu: DataFrame, bi: DataFrame) -> DataFrame:
-    """``(review_id, predicted_stars)`` clipped to 1..5; unknown users or businesses get no bias."""
-    p = rows.join(bu, "user_id", "left").join(bi, "business_id", "left")
-    score = F.lit(mu) + F.coalesce("bu", F.lit(0.0)) + F.coalesce("bi", F.lit(0.0))
-    return p.select("review_id", F.least(F.lit(5.0), F.greatest(F.lit(1.0), score)).alias("predicted_stars"))
+def predict(rows: DataFrame, mu: float, bu: DataFrame | None, bi: DataFrame, settings: int = 1) -> DataFrame:
+    """``rows`` with ``predicted0`` and so on for each setting, clipped to 1..5; unknown users or businesses get no bias."""
+    known = (rows if bu is None else rows.join(bu, "user_id", "left")).join(bi, "business_id", "left")
+    for i in range(settings):
+        biases = [F.coalesce(c, F.lit(0.0)) for c in (f"bu{i}", f"bi{i}") if c in known.columns]
+        known = known.withColumn(f"predicted{i}", F.least(F.lit(5.0), F.greatest(F.lit(1.0), sum(biases, F.lit(mu)))))
+    return known
 
 
 def predict_last_quarter(reviews: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
     """Fit on reviews written before ``test_from`` and predict those written from it on."""
     checkpoint_dir(reviews.sparkSession)
-    train, test = split_by_time(usable_reviews(reviews), test_from)
-    train = train.checkpoint()
-    user_reg, business_reg = choose_regularization(train)
-    mu, bu, bi = fit_biases(train, user_reg=user_reg, business_reg=business_reg)
-    return predict(test, mu, bu, bi)
+    train, test = split_by_time(usable_reviews(reviews).drop("received_at").checkpoint(), test_from)
+    return predict(test, *fit_biases(train, [choose_regularization(train)])).select("review_id", F.col("predicted0").alias("predicted_stars"))
 
 
 def business_mean_baseline(reviews: DataFrame, test_from: str = TEST_FROM) -> DataFrame:

@@ -22,7 +22,7 @@ def _asc_nulls_last(col: str) -> list[Column]:
 
 
 def review_version_key(newest_first: bool) -> Column:
-    """A comparable struct ordering versions of one review for ``min_by``.
+    """A comparable struct ordering versions of one review, the wanted one first.
 
     Received time first (newest or oldest first), then stars descending, then
     user, business and written time ascending, nulls last in each.
@@ -38,12 +38,13 @@ def review_version_key(newest_first: bool) -> Column:
 def one_version_per_review(reviews: DataFrame, newest_first: bool = True) -> DataFrame:
     """One row per ``review_id``: the latest (or earliest) received, ties broken deterministically.
 
-    ``min_by`` is an ordinary aggregate, so each task reduces its own copies
-    before the shuffle.
+    The least version key is an ordinary aggregate, so each task reduces its
+    own copies before the shuffle. The key holds all that a row says, so that
+    nothing is moved beside it but the time of receipt in its own type.
     """
-    best = reviews.groupBy("review_id").agg(
-        F.min_by(F.struct(*REVIEW_COLUMNS), review_version_key(newest_first)).alias("r"))
-    return best.select("r.*")
+    best = reviews.groupBy("review_id").agg(F.min(F.struct(review_version_key(newest_first).alias("key"), "received_at")).alias("r"))
+    return best.select("review_id", "r.key.user_id", "r.key.business_id", (-F.col("r.key.neg_stars")).alias("stars"),
+                       "r.key.reviewed_at", "r.received_at")
 
 
 def review_failure_reason(known_business: Column) -> Column:

@@ -295,3 +295,17 @@ def test_rating_prediction_beats_business_means(spark, mid_tables):
     predicted = pr.predict_last_quarter(reviews)
     assert predicted.count() == test.count()
     assert pr.rmse(test, predicted) <= 1.02 * pr.rmse(test, pr.business_mean_baseline(reviews))
+
+
+def test_biases_fitted_together_equal_those_fitted_alone(spark):
+    from kinrank.operators.prediction import fit_biases
+
+    rows = [(f"u{i % 7}", f"b{i * i % 5}", float(1 + i * 3 % 5)) for i in range(60)]
+    train = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    settings = [(None, 1.0), (10.0, 3.0), (50.0, 1.0)]
+    mu, bu, bi = fit_biases(train, settings)
+    assert bu.columns == ["user_id", "bu1", "bu2"]
+    for i, setting in enumerate(settings):
+        alone = fit_biases(train, [setting])
+        assert alone[0] == mu and rows_of(alone[2]) == rows_of(bi.select("business_id", f"bi{i}"))
+        assert alone[1] is None if i == 0 else rows_of(alone[1]) == rows_of(bu.select("user_id", f"bu{i}"))
