@@ -87,31 +87,42 @@ def heavy_hitters(reviews: DataFrame, min_share: float = 0.01, max_error: float
         F.col("share_estimate") >= min_share - max_error)
 
 
+def alike_candidates(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``(user_a, user_b, d_a, d_b)`` that may overlap at least ``threshold``, with the sizes of their sets.
+
+    ``members`` are listings ``(user_id, friend_id, n_friends)``. Two such sets
+    share at least a ``threshold`` part of each, so that each set's rarest ids,
+    one more than it may lack, already have an id in common. Only these are
+    joined: an id that half of all users list brings nobody together unless it
+    is among the rarest of both. Nor do two sets meet at an id after which too
+    few are left in one of them: all they share comes from the rarest id in
+    common on.
+    """
+    listed = members.groupBy("friend_id").agg(F.count(F.lit(1)).alias("n_listing"))
+    order = F.row_number().over(Window.partitionBy("user_id").orderBy("n_listing", "friend_id"))
+    rare = materialize(members.join(listed.where("n_listing > 1"), "friend_id", "left").withColumn(
+        "n_listing", F.coalesce("n_listing", F.lit(1))).withColumn("place", order).where(
+        (F.col("place") <= F.col("n_friends") - F.ceil(F.col("n_friends") * threshold) + 1) & (F.col("n_listing") > 1)).select(
+        "friend_id", "user_id", "n_friends", "place"))
+    left = rare.select("friend_id", F.col("user_id").alias("user_a"), F.col("n_friends").alias("d_a"), F.col("place").alias("place_a"))
+    right = rare.select("friend_id", F.col("user_id").alias("user_b"), F.col("n_friends").alias("d_b"), F.col("place").alias("place_b"))
+    most_shared = F.least(F.col("d_a") - F.col("place_a"), F.col("d_b") - F.col("place_b")) + 1
+    enough = most_shared * (1 + threshold) >= (F.col("d_a") + F.col("d_b")) * threshold - 1e-6
+    return left.join(right, "friend_id").where((F.col("user_a") < F.col("user_b")) & enough).select("user_a", "user_b", "d_a", "d_b").distinct()
+
+
 def similar_friend_sets(friend_lists: DataFrame, min_friends: int = 5, threshold: float = 0.5) -> DataFrame:
     """``(user_a, user_b, jaccard)`` for all pairs whose friend sets overlap at least ``threshold``.
 
-    Two such sets share at least a ``threshold`` part of each, so that each
-    set's rarest ids, one more than it may lack, already have an id in common.
-    Only these are joined: an id that half of all users list brings nobody
-    together unless it is among the rarest of both. Candidates of compatible
-    size then get their exact Jaccard index with the degree-ordered
-    intersection.
+    The pairs of :func:`alike_candidates` get their exact Jaccard index with
+    the degree-ordered intersection. Those that share less than the smallest
+    sets would have to are dropped before their sizes are looked up.
     """
     edges = materialize(friend_edges(friend_lists))
     degrees = out_degrees(edges)
     members = edges.join(degrees.where(F.col("n_friends") >= min_friends), "user_id")
-    listed = members.groupBy("friend_id").agg(F.count(F.lit(1)).alias("n_listing"))
-    order = F.row_number().over(Window.partitionBy("user_id").orderBy("n_listing", "friend_id"))
-    rare = members.join(listed.where("n_listing > 1"), "friend_id", "left").withColumn(
-        "n_listing", F.coalesce("n_listing", F.lit(1))).withColumn("place", order).where(
-        (F.col("place") <= F.col("n_friends") - F.ceil(F.col("n_friends") * threshold) + 1) & (F.col("n_listing") > 1))
-    left = rare.select("friend_id", F.col("user_id").alias("user_a"), F.col("n_friends").alias("size_a"))
-    right = rare.select("friend_id", F.col("user_id").alias("user_b"), F.col("n_friends").alias("size_b"))
-    candidates = left.join(right, "friend_id").where(
-        (F.col("user_a") < F.col("user_b")) & (F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold)).select(
-        "user_a", "user_b").distinct()
-    inter = shared_ids(candidates, members.select("user_id", "friend_id"), degrees).groupBy("user_a", "user_b").agg(
-        F.count(F.lit(1)).alias("n"))
+    inter = shared_ids(alike_candidates(members, threshold), members.select("user_id", "friend_id")).groupBy("user_a", "user_b").agg(
+        F.count(F.lit(1)).alias("n")).where(F.col("n") * (1 + threshold) >= 2 * min_friends * threshold - 1e-6)
     da = degrees.select(F.col("user_id").alias("user_a"), F.col("n_friends").alias("d_a"))
     db = degrees.select(F.col("user_id").alias("user_b"), F.col("n_friends").alias("d_b"))
     scored = inter.join(da, "user_a").join(db, "user_b").select(

@@ -32,3 +32,10 @@ def test_pairs_of_the_sample_lists(spark, small_tables):
     for u, friends in lists.collect():
         sets.setdefault(u, set()).update(f for f in friends or () if f is not None and f != u)
     assert {(a, b): pytest.approx(j) for a, b, j in rows_of(sk.similar_friend_sets(lists))} == brute_force(sets, 0.5)
+
+
+def test_sets_that_meet_too_late_are_no_candidates(spark):
+    common = [100, *range(200, 205)]  # too little for half of all ids of two users
+    sets = {1: [11, 12, 13, 14, *common], 2: [21, 22, 23, 24, *common], 3: [11, 12, 13, 14, *common]}
+    members = spark.createDataFrame([(u, v, len(ids)) for u, ids in sets.items() for v in ids], "user_id bigint, friend_id bigint, n_friends bigint")
+    assert list(map(tuple, sk.alike_candidates(members, 0.5).collect())) == [(1, 3, 10, 10)]
