@@ -112,3 +112,16 @@ def test_more_pairs_are_counted_in_more_tasks(spark, monkeypatch):
     tasks = re.findall(r"hashpartitioning\(user_id[^)]*, (\d+)\), REPARTITION_BY_NUM", plan(found))
     assert tasks and int(tasks[0]) >= 20
     assert found.count() == 0
+
+
+def test_more_pairs_are_made_in_more_tasks(spark, monkeypatch):
+    """A made-up id 0 listed by 300 users who also list a neighbour: most pairs meet through that one id."""
+    from kinrank.operators import friends
+
+    lists = spark.createDataFrame([(u, [0, u % 300 + 1, None, u]) for u in range(1, 301)] + [(1, None)], "user_id bigint, friends array<bigint>")
+    expected = sorted(friends.friend_recommendations(lists).collect())
+    monkeypatch.setattr(friends, "PAIRS_MADE_PER_TASK", 4_000, raising=False)
+    found = friends.friend_recommendations(lists)
+    assert sorted(found.collect()) == expected and len(expected) == 3_000
+    tasks = re.findall(r"hashpartitioning\(w[^)]*slice[^)]*, (\d+)\), REPARTITION_BY_NUM", plan(found))
+    assert tasks and int(tasks[0]) == 23

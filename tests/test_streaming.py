@@ -110,8 +110,10 @@ def test_dedupe_decides_among_all_rows_of_one_time(spark):
 def test_suggestions_follow_the_changes(spark):
     rows = [(i, [j for j in range(12) if j != i and (i + j) % 3]) for i in range(12)]
     lists = spark.createDataFrame(rows, "user_id bigint, friends array<bigint>")
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
     work = run_in_two_starts(spark, CHANGE_ROWS, FRIEND_CHANGES, [2, 5], lambda src, w: stt.friend_suggestions_stream(
         spark, lists, src, f"{w}/decisions", f"{w}/suggestions", f"{w}/ck", max_common_degree=7, max_files_per_trigger=1))
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept  # batches release what they persist
     edges, _ = ch.apply_friend_changes(lists, spark.createDataFrame(CHANGE_ROWS, FRIEND_CHANGES))
     assert rows_of(stt.current_suggestions(spark, f"{work}/suggestions")) == rows_of(recommendations_from_edges(edges, max_common_degree=7))
 
