closest_friend_by_mutual_count: count shared ids once, not twice

Symptom: the query shuffled 750 MB for 0.01 GB of input.
Evidence: two pairs of stages did the same work: each wrote 18.3 million rows (240 MB) and looked them up, because every pair of friends was turned into two rows by a union, and each side of it counted the shared ids anew.
Fix: both rows of a pair are made from one count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1289 -> 978 s, shuffle 9.74 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 1.79 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6206 -> 3869 s, shuffle 58.77 -> 34.95 GB, spill 0.28 -> 0.28 GB, read 14.82 -> 10.61 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1311 -> 1022 s, shuffle 9.74 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 1.79 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -280,9 +280,9 @@ def jaccard_of_friendships(edges: DataFrame) -> DataFrame:
 
 def closest_friends(edges: DataFrame) -> DataFrame:
     """Per user, the friend sharing the most ids (ties by smaller id): ``(user_id, friend_id, n_mutual)``."""
-    o = friendship_overlap(edges)
-    both = o.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("friend_id"), "n_mutual").union(
-        o.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("friend_id"), "n_mutual"))
+    ends = [F.struct(F.col(x).alias("user_id"), F.col(y).alias("friend_id")) for x, y in (("user_a", "user_b"), ("user_b", "user_a"))]
+    # Each pair is turned into two rows; a union of both directions would count the shared ids twice.
+    both = friendship_overlap(edges).select(F.inline(F.array(*ends)), "n_mutual")
     best = both.groupBy("user_id").agg(
         F.max_by(F.struct("friend_id", "n_mutual"), F.struct(F.col("n_mutual"), -F.col("friend_id"))).alias("b"))
     return best.select("user_id", F.col("b.friend_id").alias("friend_id"), F.col("b.n_mutual").cast("bigint").alias("n_mutual"))

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from kinrank.operators import friends
 from kinrank.plans import friend_jobs, rating_jobs
 from kinrank.sources.sinks import read_replaced, replace_changed
 
@@ -104,8 +105,6 @@ def test_ranking_and_history_run_without_python(spark, small_tables):
 
 def test_more_pairs_are_counted_in_more_tasks(spark, monkeypatch):
     """A made-up group of 60 users who all list each other: about 60 * 60 * 60 pairs with a common friend."""
-    from kinrank.operators import friends
-
     monkeypatch.setattr(friends, "PAIRS_PER_TASK", 10_000, raising=False)
     lists = spark.createDataFrame([(u, list(range(61))) for u in range(60)], "user_id bigint, friends array<bigint>")
     found = friends.friend_recommendations(lists)
@@ -116,8 +115,6 @@ def test_more_pairs_are_counted_in_more_tasks(spark, monkeypatch):
 
 def test_more_pairs_are_made_in_more_tasks(spark, monkeypatch):
     """A made-up id 0 listed by 300 users who also list a neighbour: most pairs meet through that one id."""
-    from kinrank.operators import friends
-
     lists = spark.createDataFrame([(u, [0, u % 300 + 1, None, u]) for u in range(1, 301)] + [(1, None)], "user_id bigint, friends array<bigint>")
     expected = sorted(friends.friend_recommendations(lists).collect())
     monkeypatch.setattr(friends, "PAIRS_MADE_PER_TASK", 4_000, raising=False)
@@ -125,3 +122,12 @@ def test_more_pairs_are_made_in_more_tasks(spark, monkeypatch):
     assert sorted(found.collect()) == expected and len(expected) == 3_000
     tasks = re.findall(r"hashpartitioning\(w[^)]*slice[^)]*, (\d+)\), REPARTITION_BY_NUM", plan(found))
     assert tasks and int(tasks[0]) == 23
+
+
+def test_closest_friends_count_shared_ids_once(spark):
+    """Made-up lists: 1, 2 and 3 are friends, 4 is a friend of 1 only, 5 is not listed back."""
+    lists = spark.createDataFrame([(1, [2, 3]), (1, [4, None, 1]), (2, [1, 3]), (3, [1, 2, 2]), (4, [1]), (5, [1]), (6, None)],
+                                  "user_id bigint, friends array<bigint>")
+    found = friends.closest_friends(friends.friend_edges(lists))
+    assert formatted(found).count("Join type: LeftSemi") == 1
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 1), (2, 1, 1), (3, 1, 1), (4, 1, 0)]
