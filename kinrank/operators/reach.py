two_hop_reach_counts: count paths in tasks that grow in number, not in size

Symptom: with many users, the tasks that form and count the paths of two hops ran out of memory and spilled to disk.
Evidence: on 0.01 GB of input, 38.7 million paths were formed in 24 tasks and counted in 12, holding up to 302 MB and 260 MB. Each task first looked for repeated paths among its own, and found hardly any.
Fix: paths go straight to the task that counts those of their user. The number of tasks follows the number of paths, and an id with very many paths is shared among tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1800 -> 1523 s, shuffle 5.78 -> 4.77 GB, spill 2.97 -> 0.00 GB, read 1.88 -> 1.79 GB, longest task 71 -> 7 s, peak JVM execution memory of a task 1476 -> 268 MB; at 6 GB of input CPU 10989 -> 7424 s, shuffle 43.21 -> 33.41 GB, spill 17.44 -> 0.27 GB, read 10.30 -> 10.79 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 1141 -> 638 MB; with hot keys, at 1 GB of input CPU 2204 -> 1627 s, shuffle 5.78 -> 4.77 GB, spill 2.97 -> 0.00 GB, read 1.88 -> 1.79 GB, longest task 73 -> 7 s, peak JVM execution memory of a task 1476 -> 268 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.operators.friends import friend_edges, friendships, listed_users, out_degrees
+from kinrank.operators.friends import FRIENDS_PER_PART, friend_edges, friendships, listed_users, out_degrees, pairs_through
 from kinrank.session import materialize
 
 
@@ -18,12 +18,15 @@ def two_hop_reach(friend_lists: DataFrame, n_hubs: int = 12) -> DataFrame:
     the hubs that list it. How many ids share a bit with a user is worked out
     once per set of bits. Paths u -> w -> x are formed through the other
     middle ids only, and count where u and x share no bit. At most
-    ``2 ** n_hubs`` sets of bits are compared with as many.
+    ``2 ** n_hubs`` sets of bits are compared with as many. All paths to an id
+    from an ordinary user end in one task, and the number of tasks grows with
+    the paths, which bounds the memory of each.
     """
     edges = materialize(friend_edges(friend_lists))
     deg = materialize(out_degrees(edges))
     listers = edges.groupBy(F.col("friend_id").alias("user_id")).agg(F.count(F.lit(1)).alias("n_listers"))
-    top = deg.join(listers, "user_id").orderBy(F.desc(F.col("n_friends") * F.col("n_listers")), "user_id").limit(n_hubs)
+    n_paths = materialize(deg.join(listers, "user_id").select("user_id", (F.col("n_friends") * F.col("n_listers")).alias("n")))
+    top = n_paths.orderBy(F.desc("n"), "user_id").limit(n_hubs)
     hubs = F.broadcast(materialize(top.select(
         F.col("user_id").alias("hub"), F.expr("shiftleft(1L, cast(row_number() OVER (ORDER BY user_id) AS int) - 1)").alias("bit"))))
     lists = materialize(edges.join(hubs, F.col("friend_id") == F.col("hub")).groupBy("user_id").agg(F.bit_or("bit").alias("hubs")))
@@ -32,13 +35,18 @@ def two_hop_reach(friend_lists: DataFrame, n_hubs: int = 12) -> DataFrame:
     sizes = listed.groupBy("listed_by").agg(F.count(F.lit(1)).alias("n"))
     through_hubs = lists.select("hubs").distinct().join(F.broadcast(sizes), shares).groupBy("hubs").agg(F.sum("n").alias("n_through"))
 
-    marked = materialize(edges.join(lists, "user_id", "left").join(listed, "friend_id", "left").select(
-        "user_id", "friend_id", F.coalesce("hubs", F.lit(0)).alias("hubs"), F.coalesce("listed_by", F.lit(0)).alias("listed_by")))
-    first = marked.select(F.col("user_id").alias("u"), "hubs", F.col("friend_id").alias("w"))
+    users = deg.join(lists, "user_id", "left").select(
+        "user_id", F.coalesce("hubs", F.lit(0)).alias("hubs"), F.ceil(F.col("n_friends") / FRIENDS_PER_PART).alias("parts"))
+    marked = materialize(edges.join(users, "user_id").join(listed, "friend_id", "left").select(
+        "user_id", "friend_id", "hubs", "parts", F.coalesce("listed_by", F.lit(0)).alias("listed_by")))
+    first = marked.select(F.col("user_id").alias("u"), "hubs", "parts", F.col("friend_id").alias("w"))
     second = marked.select(F.col("user_id").alias("w"), F.col("friend_id").alias("x"), "listed_by")
-    two = first.join(hubs, F.col("w") == F.col("hub"), "left_anti").join(second, "w").where((F.col("x") != F.col("u")) & ~shares)
-    one = marked.where(~shares).select(F.col("user_id").alias("u"), F.col("friend_id").alias("x"))
-    counts = one.unionByName(two.select("u", "x")).distinct().groupBy(F.col("u").alias("user_id")).agg(F.count(F.lit(1)).alias("n_other"))
+    not_hub = F.col("w") == F.col("hub"), "left_anti"
+    two, tasks = pairs_through(first.join(hubs, *not_hub), second, "w", n_paths.select(F.col("user_id").alias("w"), "n").join(hubs, *not_hub))
+    one = marked.where(~shares).select(F.col("user_id").alias("u"), F.col("friend_id").alias("x"), "parts")
+    reached = one.unionByName(two.where((F.col("x") != F.col("u")) & ~shares).select("u", "x", "parts")).select(
+        "u", "x", F.pmod(F.xxhash64("x"), "parts").alias("part")).repartition(tasks, "u", "part")
+    counts = reached.distinct().groupBy(F.col("u").alias("user_id")).agg(F.count(F.lit(1)).alias("n_other"))
     # Users whom a hub lists back share a bit with themselves.
     shared = lists.join(through_hubs, "hubs", "left").join(listed.withColumnRenamed("friend_id", "user_id"), "user_id", "left").select(
         "user_id", (F.coalesce("n_through", F.lit(0)) - F.when(shares, 1).otherwise(0)).alias("n_shared"))

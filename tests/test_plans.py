@@ -131,3 +131,19 @@ def test_closest_friends_count_shared_ids_once(spark):
     found = friends.closest_friends(friends.friend_edges(lists))
     assert formatted(found).count("Join type: LeftSemi") == 1
     assert sorted(map(tuple, found.collect())) == [(1, 2, 1), (2, 1, 1), (3, 1, 1), (4, 1, 0)]
+
+
+def test_more_paths_are_counted_in_more_tasks(spark, monkeypatch):
+    """Made-up lists: 60 users list each other and 0, whose own list is longest; rows come twice and hold nulls."""
+    from kinrank.operators import reach
+
+    sets = {u: {v for v in range(61) if v != u} for u in range(1, 60)} | {0: set(range(1, 200))}
+    lists = spark.createDataFrame([(u, [None, u, *f]) for u, f in sets.items()] * 2 + [(77, None)], "user_id bigint, friends array<bigint>")
+    for name, n in (("PAIRS_PER_TASK", 10_000), ("PAIRS_MADE_PER_TASK", 2_000)):
+        monkeypatch.setattr(friends, name, n, raising=False)
+    monkeypatch.setattr(reach, "FRIENDS_PER_PART", 50, raising=False)
+    found = reach.two_hop_reach(lists, n_hubs=0)
+    assert sorted(map(tuple, found.collect())) == [
+        (u, len(f), len(f.union(*(sets.get(v, ()) for v in f)) - {u})) for u, f in sorted(sets.items())] + [(77, 0, 0)]
+    tasks = re.findall(r"hashpartitioning\(u#[^)]*part#[^)]*, (\d+)\), REPARTITION_BY_NUM", plan(found))
+    assert tasks and int(tasks[0]) >= 20
