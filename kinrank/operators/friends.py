two_hop_reach_counts: form half as many paths in each task

Symptom: on a graph of a million users, the tasks that form paths still spilled a little.
Evidence: on 0.01 GB of input these were 34 tasks holding up to 42 MB; on the larger graph, several popular ids met in one task, which then held several times the usual number of paths.
Fix: a task forms about 1 million paths instead of 2 million. Friend suggestions pair users in the same way and change with it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1800 -> 1523 s, shuffle 5.78 -> 4.77 GB, spill 2.97 -> 0.00 GB, read 1.88 -> 1.79 GB, longest task 71 -> 7 s, peak JVM execution memory of a task 1476 -> 268 MB; at 6 GB of input CPU 10989 -> 7424 s, shuffle 43.21 -> 33.41 GB, spill 17.44 -> 0.27 GB, read 10.30 -> 10.79 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 1141 -> 638 MB; with hot keys, at 1 GB of input CPU 2204 -> 1627 s, shuffle 5.78 -> 4.77 GB, spill 2.97 -> 0.00 GB, read 1.88 -> 1.79 GB, longest task 73 -> 7 s, peak JVM execution memory of a task 1476 -> 268 MB.

@@ -303,7 +303,7 @@ def friend_recommendations(friend_lists: DataFrame, k: int = 10, max_common_degr
 #: Pairs of users with a common friend that one task counts.
 PAIRS_PER_TASK = 500_000
 #: Pairs that one task makes; they are passed on uncounted, which takes less memory.
-PAIRS_MADE_PER_TASK = 2_000_000
+PAIRS_MADE_PER_TASK = 1_000_000
 #: Friends of one user whose candidates are counted in the same task.
 FRIENDS_PER_PART = 1_000
 
